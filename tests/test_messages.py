@@ -69,7 +69,10 @@ def test_quality_report_sums_to_messages(spark):
 
 
 def _bits(x):
-    return struct.pack(">d", x) if isinstance(x, float) else x
+    """Exact bits of a double; every NaN is one value, since JSON has a single NaN token."""
+    if isinstance(x, float):
+        return "nan" if math.isnan(x) else struct.pack(">d", x)
+    return x
 
 
 def _roundtrip(spark, rows):
