@@ -31,8 +31,13 @@ _NUMBER_FIELDS = ("t", "x", "s", "v")
 
 
 def _number_text(c: Column) -> Column:
-    """JSON text of a double: shortest round-trip digits, NaN/Infinity tokens, or null."""
-    return F.coalesce(c.cast("string"), F.lit("null"))
+    """JSON text of a double: round-trip digits, NaN/Infinity tokens, or null.
+
+    Negative zero is written with an exponent (``-0.0E0``) so that a parser
+    reading plain decimals as exact decimals still keeps its sign.
+    """
+    text = c.cast("string")
+    return F.coalesce(F.when(text == "-0.0", F.lit("-0.0E0")).otherwise(text), F.lit("null"))
 
 
 def encode_value() -> Column:
