@@ -93,9 +93,8 @@ def check_order(rows, order):
         for idx, desc, nulls_last in order:
             a, b = prev[idx], cur[idx]
             if (a is None) != (b is None):
-                c = (1 if a is None else -1) if not nulls_last else (-1 if a is None else 1)
-                c = -c if desc else c
-                assert c <= 0 if not desc else c >= 0, (prev, cur)
+                # Nulls first puts a null before a value; nulls last puts it after, either direction.
+                assert (b is None) == nulls_last, (prev, cur)
                 break
             c = _cmp(a, b)
             if c == 0 and a != b:
