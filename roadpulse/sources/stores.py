@@ -10,6 +10,7 @@ duplicating them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.operators.statslog import dedup_log_keys
@@ -17,14 +18,16 @@ from roadpulse.operators.statslog import dedup_log_keys
 LOG_COLUMNS = ["run_id", "batch_id", "time", "link", "vcount", "vspeed"]
 
 
-def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique: bool = False) -> None:
     """Upsert statistics rows into the log at ``path``, one partition per (run_id, batch_id).
 
     Rows of one (run_id, batch_id) replace whatever that batch wrote before;
     other batches are left untouched. Running it twice with the same input
-    leaves the table unchanged.
+    leaves the table unchanged. Pass ``unique=True`` when the rows are
+    already one per (run_id, batch_id, time, link), as a micro-batch of an
+    update-mode aggregate is, to skip the deduplicating aggregate.
     """
-    batch = dedup_log_keys(rows).select(*LOG_COLUMNS)
+    batch = (rows if unique else dedup_log_keys(rows)).select(*LOG_COLUMNS)
     (
         batch.repartition("run_id", "batch_id")
         .write.mode("overwrite")
@@ -48,3 +51,45 @@ def write_compacted(compacted: DataFrame, path: str, fmt: str = "parquet") -> No
 
 def read_raw_store(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.schema(schemas.POSITION).format(fmt).load(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def upsert_bucketed(
+    spark: SparkSession,
+    updates: DataFrame,
+    path: str,
+    key: list[str],
+    merge,
+    buckets: int = 64,
+    fmt: str = "parquet",
+) -> None:
+    """Merge ``updates`` into the table at ``path``, rewriting only the buckets they touch.
+
+    The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
+    ``merge(old, new)`` receives the stored rows of the touched buckets and
+    the updates (both with ``bucket``) and returns the rows those buckets
+    should hold; they replace the buckets by dynamic partition overwrite.
+    The touched-bucket list has at most ``buckets`` rows, so it is
+    broadcast to prune the read to those partitions.
+    """
+    new = updates.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    if path_exists(spark, path):
+        touched = F.broadcast(new.select("bucket").distinct())
+        old = spark.read.format(fmt).load(path).join(touched, "bucket", "left_semi")
+        rows = merge(old.select(*new.columns), new)
+    else:
+        rows = merge(None, new)
+    (
+        rows.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .format(fmt)
+        .save(path)
+    )
