@@ -2,10 +2,14 @@
 
 Both are iterative relaxations expressed as DataFrame joins and grouped
 minima, repeated to a fixed point: each step joins the current labels to
-the (broadcast, size-checked) edge list and keeps the least label per node.
-Every few steps the labels are checkpointed to the session's checkpoint
-folder, which cuts the growing lineage and lets a lost executor be
-recovered from the last saved step rather than from the beginning.
+the (broadcast, size-checked) edge list and keeps the least label per node,
+flagging the nodes whose label went down. A step refers to its input
+labels several times, so the logical plan grows geometrically with the
+number of unsaved steps; every second step the labels are therefore
+checkpointed to the session's checkpoint folder, which cuts the plan and
+the lineage and lets a lost executor be recovered from the last saved step
+rather than from the beginning. The loop stops after a step that lowered
+no label.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.session import bounded_broadcast
 
-STEPS_PER_CHECK = 4
+STEPS_PER_CHECK = 2
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -29,24 +33,64 @@ def _saved(df: DataFrame) -> DataFrame:
     return saved
 
 
-def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 10_000) -> DataFrame:
-    """Apply ``step`` until the labels stop changing; ``labels`` is (node, label) with one row per node."""
+def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 100_000) -> DataFrame:
+    """Apply ``step`` until a step lowers no label.
+
+    ``labels`` is (node, label, changed) with one row per node; ``step`` maps
+    it to the same shape, ``changed`` marking the nodes whose label it lowered.
+    """
     current = _saved(labels)
     for _ in range(max_rounds):
         nxt = current
         for _ in range(STEPS_PER_CHECK):
             nxt = step(nxt)
         nxt = _saved(nxt)
-        before = current.select(F.col("node").alias("_node"), F.col("label").alias("_before"))
-        changed = nxt.join(before, nxt["node"].eqNullSafe(before["_node"]), "full_outer").where(
-            ~F.col("label").eqNullSafe(F.col("_before")) | F.col("node").isNull() | F.col("_node").isNull()
-        )
-        if changed.isEmpty():
-            return nxt
+        if nxt.where(F.col("changed")).isEmpty():
+            return nxt.select("node", "label")
         current = nxt
     raise RuntimeError("labels did not converge")
 
 
+def _lowered(candidates: DataFrame) -> DataFrame:
+    """Least candidate label per node; ``changed`` when it is below the node's own (``own``) label.
+
+    ``candidates`` is (node, label, own) where ``own`` is set on the node's own row only.
+    """
+    return (
+        candidates.groupBy("node")
+        .agg(F.min("label").alias("label"), F.min("own").alias("own"))
+        .select("node", "label", F.coalesce(F.col("label") < F.col("own"), F.lit(True)).alias("changed"))
+    )
+
+
+def _min_label_step(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """One step of least-label propagation along ``edges`` (src, dst), with pointer jumping.
+
+    A node's label is the least name known to reach it (along ``edges``).
+    Labels flow from src to dst; besides, a node labelled ``c`` takes the
+    label of node ``c``, since whatever reaches ``c`` reaches the node too.
+    The jump halves the remaining distance, so the number of steps grows with
+    the logarithm of the path lengths rather than with the lengths.
+    """
+
+    def step(labels: DataFrame) -> DataFrame:
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        pushed = labels.join(edges, labels["node"] == edges["src"]).select(
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")
+        )
+        via = labels.select(F.col("node").alias("_via"), F.col("label").alias("_far"))
+        jumped = labels.join(via, labels["label"] == via["_via"]).select(
+            "node", F.col("_far").alias("label"), F.lit(None).cast("string").alias("own")
+        )
+        return _lowered(own.unionByName(pushed).unionByName(jumped))
+
+    return step
+
+
+def _own_names(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
+
+
 def edges_of(road_links: DataFrame) -> DataFrame:
     return road_links.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull()).select(
         F.col("from_node").alias("src"), F.col("to_node").alias("dst")
@@ -61,51 +105,65 @@ def nodes_of(road_links: DataFrame) -> DataFrame:
 def strongly_connected(road_links: DataFrame) -> DataFrame:
     """Per node: ``component`` (least node name in its strongly connected part) and its ``size``.
 
-    Forward-backward colouring: every node starts with its own name as
-    colour; colours flow along edges keeping the minimum, so a node's colour
-    is the least name among the nodes that reach it. A node whose colour is
-    its own name is a root; the nodes of that colour that reach the root
-    (found by flowing marks backwards within the colour) form the root's
-    component, named by the root, which is the least name in it. Assigned
-    nodes are removed and the rest coloured again until none remain.
+    Forward-backward colouring. Nodes with no edge in from, or none out to,
+    the remaining nodes are parts of their own and are set aside first. On
+    the rest, every node's colour becomes the least name among the nodes
+    that reach it. The nodes of one colour that reach the colour's own node
+    (its root, the least name of that colour) form the root's component:
+    they are found by least-label propagation backwards along the edges that
+    stay within a colour, a node reaching its root exactly when the least
+    name it reaches within its colour is the root. Assigned nodes are removed
+    and the rest coloured again until none remain.
     """
     remaining = _saved(nodes_of(road_links))
-    edges = edges_of(road_links)
+    edges = _saved(edges_of(road_links))
     parts = []
     while not remaining.isEmpty():
         live = bounded_broadcast(remaining)
-        e = bounded_broadcast(
+        e = _saved(
             edges.join(live.withColumnRenamed("node", "src"), "src", "left_semi").join(
                 live.withColumnRenamed("node", "dst"), "dst", "left_semi"
             )
         )
-
-        def forward(labels: DataFrame, e=e) -> DataFrame:
-            pushed = labels.join(e, labels["node"] == e["src"]).select(F.col("dst").alias("node"), "label")
-            # The node named by a colour reaches this node, so whatever reaches it does too.
-            via = labels.select(F.col("node").alias("_via"), F.col("label").alias("_far"))
-            jumped = labels.join(via, labels["label"] == via["_via"]).select("node", F.col("_far").alias("label"))
-            return labels.unionByName(pushed).unionByName(jumped).groupBy("node").agg(F.min("label").alias("label"))
-
-        colour = _fixpoint(remaining.select("node", F.col("node").alias("label")), forward)
-
-        def backward(marks: DataFrame, e=e, colour=colour) -> DataFrame:
-            # label is the colour of a marked node (it reaches its root), null if unmarked
-            pulled = (
-                marks.where(F.col("label").isNotNull())
-                .join(e, marks["node"] == e["dst"])
-                .select(F.col("src").alias("node"), F.col("label").alias("mark"))
-                .join(colour.withColumnRenamed("label", "mark"), ["node", "mark"], "left_semi")
-            )
-            return (
-                marks.join(pulled.groupBy("node").agg(F.min("mark").alias("mark")), "node", "left")
-                .select("node", F.coalesce("label", "mark").alias("label"))
+        e = bounded_broadcast(e)
+        # A node without an edge in or without an edge out lies on no cycle.
+        cyclic = remaining.join(e.select(F.col("src").alias("node")), "node", "left_semi").join(
+            e.select(F.col("dst").alias("node")), "node", "left_semi"
+        )
+        alone = _saved(remaining.join(cyclic, "node", "left_anti"))
+        parts.append(alone.select("node", F.col("node").alias("component")))
+        cyclic = _saved(cyclic)
+        if cyclic.isEmpty():
+            break
+        live = bounded_broadcast(cyclic)
+        e = bounded_broadcast(
+            _saved(
+                e.join(live.withColumnRenamed("node", "src"), "src", "left_semi").join(
+                    live.withColumnRenamed("node", "dst"), "dst", "left_semi"
+                )
             )
+        )
 
-        roots = colour.select("node", F.when(F.col("node") == F.col("label"), F.col("label")).alias("label"))
-        marked = _saved(_fixpoint(roots, backward).where(F.col("label").isNotNull()))
+        colour = _saved(_fixpoint(_own_names(cyclic), _min_label_step(e)))
+        src_colour = colour.select(F.col("node").alias("src"), F.col("label").alias("_sc"))
+        dst_colour = colour.select(F.col("node").alias("dst"), F.col("label").alias("_dc"))
+        # Edges within one colour, reversed: labels then flow from a node to those that reach it.
+        within = bounded_broadcast(
+            _saved(
+                e.join(src_colour, "src")
+                .join(dst_colour, "dst")
+                .where(F.col("_sc") == F.col("_dc"))
+                .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+            )
+        )
+        reaches = _fixpoint(_own_names(cyclic), _min_label_step(within))
+        marked = _saved(
+            reaches.join(colour.withColumnRenamed("label", "colour"), "node")
+            .where(F.col("label") == F.col("colour"))
+            .select("node", "label")
+        )
         parts.append(marked.select("node", F.col("label").alias("component")))
-        remaining = _saved(remaining.join(marked, "node", "left_anti"))
+        remaining = _saved(cyclic.join(marked, "node", "left_anti"))
     comp = parts[0]
     for p in parts[1:]:
         comp = comp.unionByName(p)
@@ -116,16 +174,25 @@ def strongly_connected(road_links: DataFrame) -> DataFrame:
 def shortest_times(edges: DataFrame, source: str) -> DataFrame:
     """Least total weight from ``source`` to every reachable node (Bellman-Ford over DataFrames).
 
-    ``edges`` has columns src, dst, weight with non-negative weights.
+    ``edges`` has columns src, dst, weight with non-negative weights. Only
+    the nodes whose time went down in the last step push along their edges,
+    so a step costs the size of that frontier, not of the whole network.
     """
-    e = bounded_broadcast(edges.select("src", "dst", "weight"))
-    start = edges.sparkSession.createDataFrame([(source, 0.0)], "node string, label double")
+    e = bounded_broadcast(_saved(edges.select("src", "dst", "weight").where(F.col("weight").isNotNull())))
+    start = edges.sparkSession.createDataFrame([(source, 0.0, True)], "node string, label double, changed boolean")
 
     def relax(dist: DataFrame) -> DataFrame:
-        pushed = dist.join(e, dist["node"] == e["src"]).select(
-            F.col("dst").alias("node"), (F.col("label") + F.col("weight")).alias("label")
+        own = dist.select("node", "label", F.col("label").alias("own"))
+        pushed = (
+            dist.where(F.col("changed"))
+            .join(e, dist["node"] == e["src"])
+            .select(
+                F.col("dst").alias("node"),
+                (F.col("label") + F.col("weight")).alias("label"),
+                F.lit(None).cast("double").alias("own"),
+            )
         )
-        return dist.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
+        return _lowered(own.unionByName(pushed))
 
     return _fixpoint(start, relax).select("node", F.col("label").alias("travel_time"))
 
