@@ -259,6 +259,44 @@ GROUP BY ws, link
 """
 
 
+def windowed_link_speed_range(moving: DataFrame, width: float = 30.0) -> DataFrame:
+    """Records and least, greatest and mean speed per link in tumbling windows of simulation time.
+
+    Windows are those of ``windowed_link_speed``; all four aggregates are
+    partial, so a link seen at every instant is reduced before the shuffle.
+    """
+    w = float(width)
+    start = (F.floor(F.col("t") / w) * w).cast("double")
+    return (
+        moving.withColumn("window_start", start)
+        .groupBy("window_start", "link")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.min("v").alias("min_speed"),
+            F.max("v").alias("max_speed"),
+            F.avg("v").alias("avg_speed"),
+        )
+        .select(
+            "window_start",
+            (F.col("window_start") + w).alias("window_end"),
+            "link",
+            "records",
+            "min_speed",
+            "max_speed",
+            "avg_speed",
+        )
+    )
+
+
+LINK_SPEED_RANGE_30S_SQL = """
+SELECT ws AS window_start, ws + 30.0 AS window_end, link, count(*) AS records,
+       min(v) AS min_speed, max(v) AS max_speed, avg(v) AS avg_speed
+FROM (SELECT *, CAST(floor(t / 30.0) * 30.0 AS DOUBLE) AS ws FROM trajectories
+      WHERE v > 0 AND NOT isnan(v)) m
+GROUP BY ws, link
+"""
+
+
 def hourly_rollup_totals(moving: DataFrame) -> DataFrame:
     """Records and mean speed per (hour, link), per hour and overall, in one pass.
 

@@ -194,3 +194,42 @@ WITH b AS (SELECT run_id, batch_id, time, link, count(*) AS n FROM stats_revisio
 SELECT r.run_id, batches, log_rows, keys, revised_keys, retried_batches, null_key_rows, first_time, last_time
 FROM r JOIN kk USING (run_id) JOIN rb USING (run_id)
 """
+
+
+def revision_changes(log: DataFrame) -> DataFrame:
+    """Per statistic (run_id, time, link): its first and last revision and how count and speed moved.
+
+    Retried copies of one batch are folded first (as the idempotent upsert
+    does), so ``revisions`` counts distinct batches. The log is shuffled once
+    on the statistic key; folding copies and picking the first and last
+    revision both run within that partitioning. A statistic has at most one
+    revision per micro-batch, so no group outgrows the number of batches.
+    """
+    copies = dedup_log_keys(log.repartition(*STAT_KEY))
+    # min_by/max_by keep fixed-width buffers, so this level stays a hash aggregate.
+    first = {c: F.min_by(c, "batch_id") for c in ("vcount", "vspeed")}
+    last = {c: F.max_by(c, "batch_id") for c in ("vcount", "vspeed")}
+    return copies.groupBy(*STAT_KEY).agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        first["vcount"].alias("first_vcount"),
+        last["vcount"].alias("last_vcount"),
+        (last["vcount"] - first["vcount"]).alias("vcount_change"),
+        first["vspeed"].alias("first_vspeed"),
+        last["vspeed"].alias("last_vspeed"),
+        (last["vspeed"] - first["vspeed"]).alias("vspeed_change"),
+    )
+
+
+REVISION_CHANGES_SQL = f"""
+WITH d AS ({IDEMPOTENT_STATS_LOG_SQL}),
+ o AS (SELECT *, row_number() OVER (PARTITION BY run_id, time, link ORDER BY batch_id) AS ra,
+                 row_number() OVER (PARTITION BY run_id, time, link ORDER BY batch_id DESC) AS rd FROM d)
+SELECT run_id, time, link, count(*) AS revisions, min(batch_id) AS first_batch, max(batch_id) AS last_batch,
+       max(vcount) FILTER (WHERE ra = 1) AS first_vcount, max(vcount) FILTER (WHERE rd = 1) AS last_vcount,
+       max(vcount) FILTER (WHERE rd = 1) - max(vcount) FILTER (WHERE ra = 1) AS vcount_change,
+       max(vspeed) FILTER (WHERE ra = 1) AS first_vspeed, max(vspeed) FILTER (WHERE rd = 1) AS last_vspeed,
+       max(vspeed) FILTER (WHERE rd = 1) - max(vspeed) FILTER (WHERE ra = 1) AS vspeed_change
+FROM o GROUP BY run_id, time, link
+"""

@@ -67,3 +67,7 @@ def revision_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return statslog.stats_log_run_summary(stats_log(spark, data_dir))
+
+
+def stats_log_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statslog.revision_changes(stats_log(spark, data_dir))

@@ -71,6 +71,10 @@ def windowed_link_speed_30s(spark: SparkSession, data_dir: str, width: float = 3
     return linkstats.windowed_link_speed(moving_positions(spark, data_dir), width)
 
 
+def link_speed_range_30s(spark: SparkSession, data_dir: str, width: float = 30.0) -> DataFrame:
+    return linkstats.windowed_link_speed_range(moving_positions(spark, data_dir), width)
+
+
 def hourly_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkstats.hourly_rollup_totals(moving_positions(spark, data_dir))
 

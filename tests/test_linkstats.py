@@ -18,6 +18,7 @@ CASES = [
     (jobs.timeline, linkstats.TIMELINE_SQL, False),
     (jobs.moving_per_tick, linkstats.MOVING_PER_TICK_SQL, False),
     (jobs.windowed_link_speed_30s, linkstats.WINDOWED_LINK_SPEED_30S_SQL, False),
+    (jobs.link_speed_range_30s, linkstats.LINK_SPEED_RANGE_30S_SQL, False),
     (jobs.hourly_rollup_totals, linkstats.HOURLY_ROLLUP_TOTALS_SQL, False),
     (jobs.speed_histogram_per_link, linkstats.SPEED_HISTOGRAM_PER_LINK_SQL, False),
     (jobs.distinct_vehicles_per_link, linkstats.DISTINCT_VEHICLES_PER_LINK_SQL, False),

@@ -19,6 +19,7 @@ CASES = [
     (jobs.latest_stats, statslog.LATEST_STATS_SQL, None),
     (jobs.revision_overcount, statslog.REVISION_OVERCOUNT_SQL, None),
     (jobs.stats_log_run_summary, statslog.STATS_LOG_RUN_SUMMARY_SQL, None),
+    (jobs.stats_log_revision_diff, statslog.REVISION_CHANGES_SQL, None),
 ]
 
 
@@ -66,6 +67,16 @@ def test_raw_log_double_counts(spark):
     assert raw["A"] == 9 and cur["A"] == 4
 
 
+def test_revision_changes_fold_retries(spark):
+    log = spark.createDataFrame(_log_rows(), STATS_LOG)
+    got = {(r.time, r.link): r for r in statslog.revision_changes(log).collect()}
+    a = got[(5.0, "A")]
+    assert (a.revisions, a.first_batch, a.last_batch, a.vcount_change, a.vspeed_change) == (2, 0, 1, 1, -10.0)
+    b = got[(5.0, "B")]
+    assert (b.revisions, b.vcount_change, b.vspeed_change) == (1, 0, 0.0)
+    assert got[(None, None)].vspeed_change is None and len(got) == 4
+
+
 def test_empty_log_is_not_found(spark, scratch):
     path = os.path.join(scratch, "empty")
     os.makedirs(path)
