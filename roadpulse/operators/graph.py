@@ -5,8 +5,8 @@ minima, repeated to a fixed point: each step joins the current labels to
 the (broadcast, size-checked) edge list and keeps the least label per node,
 flagging the nodes whose label went down. A step refers to its input
 labels several times, so the logical plan grows geometrically with the
-number of unsaved steps; every second step the labels are therefore
-checkpointed to the session's checkpoint folder, which cuts the plan and
+number of unsaved steps; every few steps (fewer the more often a step
+refers to its input) the labels are therefore checkpointed to the session's checkpoint folder, which cuts the plan and
 the lineage and lets a lost executor be recovered from the last saved step
 rather than from the beginning. The loop stops after a step that lowered
 no label.
@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 
 from roadpulse.session import bounded_broadcast
 
-STEPS_PER_CHECK = 2
+# Steps between checkpoints: a plan holds refs**steps copies of the saved labels.
+LABEL_STEPS_PER_CHECK = 3
+RELAX_STEPS_PER_CHECK = 4
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -33,7 +35,9 @@ def _saved(df: DataFrame) -> DataFrame:
     return saved
 
 
-def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], max_rounds: int = 100_000) -> DataFrame:
+def _fixpoint(
+    labels: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_check: int, max_rounds: int = 100_000
+) -> DataFrame:
     """Apply ``step`` until a step lowers no label.
 
     ``labels`` is (node, label, changed) with one row per node; ``step`` maps
@@ -42,7 +46,7 @@ def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], max_rou
     current = _saved(labels)
     for _ in range(max_rounds):
         nxt = current
-        for _ in range(STEPS_PER_CHECK):
+        for _ in range(steps_per_check):
             nxt = step(nxt)
         nxt = _saved(nxt)
         if nxt.where(F.col("changed")).isEmpty():
@@ -144,7 +148,7 @@ def strongly_connected(road_links: DataFrame) -> DataFrame:
             )
         )
 
-        colour = _saved(_fixpoint(_own_names(cyclic), _min_label_step(e)))
+        colour = _fixpoint(_own_names(cyclic), _min_label_step(e), LABEL_STEPS_PER_CHECK)
         src_colour = colour.select(F.col("node").alias("src"), F.col("label").alias("_sc"))
         dst_colour = colour.select(F.col("node").alias("dst"), F.col("label").alias("_dc"))
         # Edges within one colour, reversed: labels then flow from a node to those that reach it.
@@ -156,7 +160,7 @@ def strongly_connected(road_links: DataFrame) -> DataFrame:
                 .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
             )
         )
-        reaches = _fixpoint(_own_names(cyclic), _min_label_step(within))
+        reaches = _fixpoint(_own_names(cyclic), _min_label_step(within), LABEL_STEPS_PER_CHECK)
         marked = _saved(
             reaches.join(colour.withColumnRenamed("label", "colour"), "node")
             .where(F.col("label") == F.col("colour"))
@@ -194,7 +198,7 @@ def shortest_times(edges: DataFrame, source: str) -> DataFrame:
         )
         return _lowered(own.unionByName(pushed))
 
-    return _fixpoint(start, relax).select("node", F.col("label").alias("travel_time"))
+    return _fixpoint(start, relax, RELAX_STEPS_PER_CHECK).select("node", F.col("label").alias("travel_time"))
 
 
 def link_weights(road_links: DataFrame, traversal_times: DataFrame) -> DataFrame:
