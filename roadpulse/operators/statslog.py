@@ -200,12 +200,11 @@ def revision_changes(log: DataFrame) -> DataFrame:
     """Per statistic (run_id, time, link): its first and last revision and how count and speed moved.
 
     Retried copies of one batch are folded first (as the idempotent upsert
-    does), so ``revisions`` counts distinct batches. The log is shuffled once
-    on the statistic key; folding copies and picking the first and last
-    revision both run within that partitioning. A statistic has at most one
-    revision per micro-batch, so no group outgrows the number of batches.
+    does), so ``revisions`` counts distinct batches. Both levels are partial
+    aggregates, so a key written many times (a retried batch, or the null
+    key of garbage rows) is folded on the map side before each shuffle.
     """
-    copies = dedup_log_keys(log.repartition(*STAT_KEY))
+    copies = dedup_log_keys(log)
     # min_by/max_by keep fixed-width buffers, so this level stays a hash aggregate.
     first = {c: F.min_by(c, "batch_id") for c in ("vcount", "vspeed")}
     last = {c: F.max_by(c, "batch_id") for c in ("vcount", "vspeed")}

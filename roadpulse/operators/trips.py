@@ -2,11 +2,11 @@
 
 Everything here starts from ``vehicle_runs``: the distinct rows of each
 vehicle, hash-partitioned by ``name`` once and sorted by ``t`` inside one
-window pass. A vehicle holds at most one row per instant, so a partition
-of the window is bounded by the run length over the time step, however
-large the table grows. All later steps (per-run and per-vehicle
-aggregates) reuse that partitioning, so the whole family costs a single
-shuffle of the positions.
+window pass. A vehicle holds at most one distinct row per instant, so a
+partition of the window is bounded by the run length over the time step,
+however large the table grows. All later steps (per-run and per-vehicle
+aggregates) reuse that partitioning, so the whole family costs two
+shuffles of the positions: one folding repeated rows, one by vehicle.
 """
 
 from __future__ import annotations
@@ -25,8 +25,13 @@ def _by_vehicle(end: int | None = None):
 
 
 def distinct_by_vehicle(positions: DataFrame) -> DataFrame:
-    """Exact repeats removed, partitioned by ``name`` so per-vehicle steps need no further shuffle."""
-    return positions.repartition("name").distinct()
+    """Exact repeats removed, then partitioned by ``name`` so per-vehicle steps need no further shuffle.
+
+    The distinct runs first, as a partial aggregate, so copies of a row are
+    folded on the map side: however many copies one vehicle's rows have,
+    only its distinct rows reach its partition.
+    """
+    return positions.distinct().repartition("name")
 
 
 def vehicle_runs(positions: DataFrame) -> DataFrame:

@@ -28,8 +28,10 @@ def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique:
     update-mode aggregate is, to skip the deduplicating aggregate.
     """
     batch = (rows if unique else dedup_log_keys(rows)).select(*LOG_COLUMNS)
+    # Rebalance groups each batch's rows into few files, and lets adaptive
+    # execution split a batch far larger than the rest across several tasks.
     (
-        batch.repartition("run_id", "batch_id")
+        batch.hint("rebalance", "run_id", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id", "batch_id")
@@ -86,7 +88,7 @@ def upsert_bucketed(
     else:
         rows = merge(None, new)
     (
-        rows.repartition("bucket")
+        rows.hint("rebalance", "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
