@@ -50,9 +50,22 @@ def _segment(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(34)) % np.uint64(SEGMENTS)
 
 
-def seen_twice(texts: DataFrame, units: Units, filter_bits: int = FILTER_BITS) -> np.ndarray:
+def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` the filter made by :func:`seen_twice` may hold; it misses none."""
+    part = _segment(hashes).astype(np.int64)
+    hit = np.ones(len(hashes), bool)
+    for p in _bits(hashes, bits.shape[1] * 8):
+        hit &= (bits[part, p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1 == 1
+    return hit
+
+
+def seen_twice(
+    texts: DataFrame, units: Units, filter_bits: int = FILTER_BITS, within: bool = False
+) -> np.ndarray:
     """A packed Bloom filter, one row per segment, of units that two documents hold.
 
+    With ``within``, also of those that stand twice in one document.
+
     ``texts`` has ``doc_id`` and the text's bytes. Each task sends the hashes
     of its units, once each, in packed blobs; each segment is then filled by one
     task that holds its two bit arrays and reads the blobs as a stream.
@@ -71,7 +84,8 @@ def seen_twice(texts: DataFrame, units: Units, filter_bits: int = FILTER_BITS) -
                     yield s, values[mine & (counts == 1)].tobytes(), values[mine & (counts > 1)].tobytes()
 
         for _, text in rows:
-            held += {xxhash.xxh3_64_intdigest(u) for u in units(text or b"")}
+            found = units(text or b"")
+            held += map(xxhash.xxh3_64_intdigest, found if within else set(found))
             if len(held) >= HASHES_AT_ONCE:
                 yield from blobs()
                 held = []
@@ -115,12 +129,7 @@ def surplus_units(docs: DataFrame, units: Units, filter_bits: int = FILTER_BITS)
 
         def tell(held):
             owners, digests, low = zip(*held)
-            h = np.array(low, np.uint64)
-            part = _segment(h).astype(np.int64)
-            hit = np.ones(len(h), bool)
-            for p in _bits(h, bits.shape[1] * 8):
-                hit &= (bits[part, p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1 == 1
-            for i in np.flatnonzero(hit):
+            for i in np.flatnonzero(maybe_repeated(bits, np.array(low, np.uint64))):
                 yield owners[i], signed(low[i]), signed(xxhash.xxh64_intdigest(digests[i], 7))
 
         held = []
