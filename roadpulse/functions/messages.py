@@ -16,11 +16,12 @@ from pyspark.sql import types as T
 
 from roadpulse import schemas
 
-CORRUPT = "_corrupt"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true", "mode": "PERMISSIVE"}
-_VARIANT_POSITION = T.StructType(
-    [T.StructField(f, T.VariantType()) for f in schemas.POSITION_COLUMNS] + [T.StructField(CORRUPT, T.StringType())]
-)
+_PARSE_OPTIONS = {
+    "columnNameOfCorruptRecord": "corrupt",
+    "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
+    "mode": "PERMISSIVE",
+}
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
@@ -65,9 +66,30 @@ def text_of(value: str | Column = "value") -> Column:
     return F.when(F.is_valid_utf8(s), s)
 
 
-def parse(value: str | Column = "value") -> Column:
-    """Struct of nine VARIANT fields plus ``_corrupt`` (filled when the text is not one JSON object)."""
-    return F.from_json(text_of(value), _VARIANT_POSITION, _PARSE_OPTIONS)
+def _wrapped(text: Column, head: str, kind: str, tail: str) -> Column:
+    """``text`` parsed as the value ``m`` of an object made by ``head`` and ``tail``, or null.
+
+    The parser stops at the end of the first value it reads, so ``tail`` closes with
+    a field ``z`` that is missed when the text ends early or goes on too long.
+    """
+    schema = f"m {kind}, z INT, corrupt STRING"
+    whole = F.from_json(F.concat(F.lit(head), text, F.lit(tail)), schema, _PARSE_OPTIONS)
+    sound = F.filter(F.array(whole), lambda w: w["corrupt"].isNull() & (w["z"] == 1))
+    return F.get(sound, F.lit(0))["m"]
+
+
+def parse(value: str | Column = "value", fields: list[str] | tuple[str, ...] = tuple(schemas.POSITION_COLUMNS)) -> Column:
+    """Struct of the VARIANT ``fields``, or null when the text is not exactly one JSON object.
+
+    White space around the object does not matter; text after it, a second object
+    and single quotes do.
+    """
+    text = text_of(value)
+    variants = ", ".join(f"{f}: VARIANT" for f in fields)
+    found = _wrapped(text, '{"m":', f"STRUCT<{variants}>", ',"z":1}')
+    # '{...},"m":{...}' would go on the wrapper, but is no list of one object
+    alone = F.size(_wrapped(text, '{"m":[', "ARRAY<STRUCT<t: VARIANT>>", '],"z":1}')) == 1
+    return F.when(~text.rlike(r'\}\s*,\s*"[mz]"\s*:') | alone, found)
 
 
 def kind(field: Column) -> Column:
@@ -95,18 +117,13 @@ def fits(name: str, field: Column) -> Column:
     return _is_number(k)
 
 
-def _is_object_text(value: Column) -> Column:
-    t = F.trim(text_of(value))
-    return t.startswith("{") & t.endswith("}")
-
-
 def typed_field(name: str, field: Column, value: Column) -> Column:
     """The field cast to its position type when it fits, else null."""
     target = schemas.POSITION[name].dataType
     if name == "name":
         k = kind(field)
         # A number is kept as the text it was written with.
-        raw = F.from_json(text_of(value), "name STRING", {"allowNonNumericNumbers": "true"})["name"]
+        raw = F.regexp_extract(text_of(value), r'"name"\s*:\s*([-+.\w]+)', 1)
         return F.when(k == "STRING", field.cast("string")).when(_is_number(k), raw)
     return F.when(fits(name, field), F.try_variant_get(field, "$", target.simpleString()))
 
@@ -119,8 +136,7 @@ def decoded_columns(value: str | Column = "value", parsed: str = "_p") -> list[C
     """
     v = F.col(value) if isinstance(value, str) else value
     p = F.col(parsed)
-    usable = p.isNotNull() & p[CORRUPT].isNull() & _is_object_text(v)
-    return [F.when(usable, typed_field(f, p[f], v)).alias(f) for f in schemas.POSITION_COLUMNS]
+    return [F.when(p.isNotNull(), typed_field(f, p[f], v)).alias(f) for f in schemas.POSITION_COLUMNS]
 
 
 STATUSES = ("empty", "malformed", "type", "missing", "ok")
@@ -140,7 +156,7 @@ def status(value: str | Column = "value", parsed: str = "_p") -> Column:
 
     return (
         F.when(v.isNull() | (F.length(v) == 0), "empty")
-        .when(text_of(v).isNull() | p.isNull() | p[CORRUPT].isNotNull() | ~_is_object_text(v), "malformed")
+        .when(p.isNull(), "malformed")
         .when(any_unfit, "type")
         .when(absent("t") | absent("link"), "missing")
         .otherwise("ok")

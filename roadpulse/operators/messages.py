@@ -92,8 +92,8 @@ def late_message_report(messages: DataFrame, lag: float = 30.0, block: int = OFF
     the (few) block numbers of each partition gives what earlier blocks had
     delivered, and a window inside each block adds the rest.
     """
-    parsed = messages.select("partition", "offset", msg.parse("value").alias("_p"), "value")
-    t = F.when(F.col("_p").isNotNull() & F.col(f"_p.{msg.CORRUPT}").isNull(), msg.typed_field("t", F.col("_p.t"), F.col("value")))
+    parsed = messages.select("partition", "offset", msg.parse("value", ["t"]).alias("_p"), "value")
+    t = msg.typed_field("t", F.col("_p.t"), F.col("value"))
     rows = parsed.select(
         "partition", "offset", F.when(~F.isnan(t), t).alias("t"), F.floor(F.col("offset") / block).alias("block")
     ).where(F.col("t").isNotNull())

@@ -120,3 +120,37 @@ def test_sample_positions_is_sub_multiset(spark):
     got = jobs.sample_positions(spark, d, 50)
     assert got.count() == 50
     assert got.exceptAll(jobs.raw_store(spark, d)).count() == 0
+
+
+# Made-up message texts: white space, joined objects, trailing text, quotes and number spellings.
+@pytest.mark.parametrize(
+    "text, name",
+    [
+        ('{"name": "7", "t": 5.0}\n', "7"),
+        ('\t {"name": "7"} ', "7"),
+        ('{"name": 1.50}', "1.50"),
+        ('{"name": 1e2}', "1e2"),
+        ('{"name": NaN}', "NaN"),
+        ('{"name": -12}', "-12"),
+        ('{"a": {"b": 1}, "m": 5, "name": "7"}', "7"),
+        ('{"name": "7"}{"name": "8"}', None),
+        ('{"name": "7"} junk}', None),
+        ('{"name": "7"},"z":1}', None),
+        ('{"name": "7"},"m":{"name": "8"}', None),
+        ("{'name': '7'}", None),
+        ('[{"name": "7"}]', None),
+        ('{"name": "7"', None),
+        ('5', None),
+    ],
+)
+def test_decodes_exactly_one_object(spark, text, name):
+    df = spark.createDataFrame([(0, 0, bytearray(text.encode()))], "partition int, offset long, value binary")
+    assert messages.decode_positions(df).first()["name"] == name
+    status = messages.quarantine_bad_messages(df).first()["status"]
+    assert (status == "malformed") == (name is None)
+
+
+def test_text_after_an_object_does_not_count_as_late(spark):
+    rows = [(0, 0, '{"t":500,"link":"A"} xyz'), (0, 1, '{"t":10,"link":"A"}')]
+    df = spark.createDataFrame([(p, o, bytearray(v.encode())) for p, o, v in rows], "partition int, offset long, value binary")
+    assert messages.late_message_report(df).count() == 0
