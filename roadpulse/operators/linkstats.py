@@ -370,17 +370,17 @@ FROM trajectories WHERE v > 0 AND NOT isnan(v) AND link IS NOT NULL GROUP BY 1,
 """
 
 
-def approx_distinct_vehicles_per_link(moving: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct vehicles per (hour, link).
+def approx_distinct_vehicles_per_link(moving: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct vehicles per (hour, link).
 
     Fixed-size sketches merge on the map side, so memory per group stays
-    bounded however many vehicles pass a link. ``rsd`` 0.01 keeps the
-    estimate within a few percent.
+    bounded however many vehicles pass a link. 2 ** ``lg_k`` registers keep the
+    estimate within a few percent; small groups are counted nearly exactly.
     """
     return (
         moving.where(F.col("link").isNotNull())
         .groupBy(hour_of("t").alias("hour"), "link")
-        .agg(F.approx_count_distinct("name", rsd).cast("double").alias("vehicles_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", F.lit(lg_k))).cast("double").alias("vehicles_estimate"))
     )
 
 

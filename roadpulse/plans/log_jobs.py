@@ -41,7 +41,7 @@ def congestion_from_stats_log(spark: SparkSession, data_dir: str, k: int = 5) ->
 
 
 def avg_speed_from_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statslog.avg_speed_from_log(stats_log(spark, data_dir))
+    return statslog.avg_speed_from_log(reports.require_rows(stats_log(spark, data_dir), "statistics"))
 
 
 def congestion_from_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:

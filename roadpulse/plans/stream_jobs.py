@@ -24,11 +24,10 @@ from roadpulse.streaming import pipeline, replay, views
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 
-# Instants released per trigger by the replay jobs: one hour of 5-second
-# instants, released as fast as the cluster allows (no pacing). The replay
-# operator itself defaults to one instant per one-second trigger.
-REPLAY_TICKS_PER_BATCH = 720
-REPLAY_INTERVAL = 0.0
+# Batches that the replay jobs release per trigger: one hour of 5-second instants.
+# The jobs are not paced, since a recorded day would take a day; pass an interval
+# and one batch per trigger to replay at a steady pace.
+REPLAY_BATCHES_PER_TRIGGER = 720
 
 
 def _topic(data_dir: str) -> str:
@@ -84,19 +83,25 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.current_link_stats(spark, st)
 
 
-def stream_replay(spark: SparkSession, data_dir: str, ticks_per_batch: int = REPLAY_TICKS_PER_BATCH, interval: float = REPLAY_INTERVAL) -> DataFrame:
+def stream_replay(
+    spark: SparkSession, data_dir: str, ticks_per_batch: int = 1, interval: float = 0.0, batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER
+) -> DataFrame:
     """Replay the trajectory export as a stream; returns every released row with its batch and tick."""
     work = new_work_dir(spark, "replay")
-    replay.replay(spark, positions(spark, data_dir), f"{work}/out", work, ticks_per_batch, interval)
+    replay.replay(spark, positions(spark, data_dir), f"{work}/out", work, ticks_per_batch, interval, batches_per_trigger=batches_per_trigger)
     return replay.read_replay(spark, f"{work}/out")
 
 
 def replay_trajectories_to_topic(
-    spark: SparkSession, data_dir: str, ticks_per_batch: int = REPLAY_TICKS_PER_BATCH, interval: float = REPLAY_INTERVAL
+    spark: SparkSession, data_dir: str, ticks_per_batch: int = 1, interval: float = 0.0,
+    batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER,
 ) -> DataFrame:
     """Publish the moving trajectory rows as JSON messages, snapshot by snapshot; returns tick and value."""
     work = new_work_dir(spark, "publish")
-    replay.replay(spark, positions(spark, data_dir), f"{work}/topic", work, ticks_per_batch, interval, encode=True)
+    replay.replay(
+        spark, positions(spark, data_dir), f"{work}/topic", work, ticks_per_batch, interval,
+        encode=True, batches_per_trigger=batches_per_trigger,
+    )
     return replay.read_published(spark, f"{work}/topic")
 
 
@@ -168,9 +173,9 @@ SELECT link, avg(vcount) AS avg_density, avg(vspeed) AS avg_speed, max(vcount) A
 FROM ({STREAM_LINK_STATS_SQL}) s GROUP BY link ORDER BY avg_density DESC, link ASC NULLS FIRST LIMIT 5
 """
 
-STREAM_REPLAY_SQL = f"""
+STREAM_REPLAY_SQL = """
 WITH k AS (SELECT row_number() OVER (ORDER BY t) AS tick, t FROM (SELECT DISTINCT t FROM trajectories WHERE t IS NOT NULL) d)
-SELECT CAST((tick - 1) // {REPLAY_TICKS_PER_BATCH} AS BIGINT) AS batch_id, CAST(tick AS BIGINT) AS tick,
+SELECT CAST(tick - 1 AS BIGINT) AS batch_id, CAST(tick AS BIGINT) AS tick,
        name, dn, orig, dest, p.t, link, x, s, v
 FROM trajectories p JOIN k ON p.t = k.t WHERE v > 0 AND NOT isnan(v)
 """

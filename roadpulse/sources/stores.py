@@ -21,13 +21,19 @@ LOG_COLUMNS = ["run_id", "batch_id", "time", "link", "vcount", "vspeed"]
 def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique: bool = False) -> None:
     """Upsert statistics rows into the log at ``path``, one partition per (run_id, batch_id).
 
-    Rows of one (run_id, batch_id) replace whatever that batch wrote before;
-    other batches are left untouched. Running it twice with the same input
-    leaves the table unchanged. Pass ``unique=True`` when the rows are
-    already one per (run_id, batch_id, time, link), as a micro-batch of an
-    update-mode aggregate is, to skip the deduplicating aggregate.
+    A row replaces the stored one of its (run_id, batch_id, time, link); all
+    other rows stay. Running it twice with the same input leaves the table
+    unchanged. Pass ``unique=True`` when the rows are whole batches with one row
+    per key, as a micro-batch of an update-mode aggregate is: they then replace
+    their batches without a look at what is stored.
     """
     batch = (rows if unique else dedup_log_keys(rows)).select(*LOG_COLUMNS)
+    if not unique and path_exists(rows.sparkSession, path):
+        stored = read_log(rows.sparkSession, path, fmt)
+        touched = stored.join(batch.select("run_id", "batch_id").distinct(), ["run_id", "batch_id"], "left_semi")
+        new = batch.alias("new")
+        same = [touched[c].eqNullSafe(F.col(f"new.{c}")) for c in LOG_COLUMNS[:4]]
+        batch = touched.join(new, same, "left_anti").select(*LOG_COLUMNS).unionByName(batch)
     # Rebalance groups each batch's rows into few files, and lets adaptive
     # execution split a batch far larger than the rest across several tasks.
     (
@@ -76,14 +82,16 @@ def upsert_bucketed(
     The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
     ``merge(old, new)`` receives the stored rows of the touched buckets and
     the updates (both with ``bucket``) and returns the rows those buckets
-    should hold; they replace the buckets by dynamic partition overwrite.
+    should hold; they replace the buckets by dynamic partition overwrite, which
+    leaves a bucket without new rows as it is. So ``merge`` must mark rows as
+    gone rather than leave a bucket that had rows empty.
     The touched-bucket list has at most ``buckets`` rows, so it is
     broadcast to prune the read to those partitions.
     """
     new = updates.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
     if path_exists(spark, path):
         touched = F.broadcast(new.select("bucket").distinct())
-        old = spark.read.format(fmt).load(path).join(touched, "bucket", "left_semi")
+        old = spark.read.schema(new.schema).format(fmt).load(path).join(touched, "bucket", "left_semi")
         rows = merge(old.select(*new.columns), new)
     else:
         rows = merge(None, new)

@@ -7,9 +7,9 @@ once, range-partitioned and sorted by tick, so that each trigger reads only
 the row groups of its own ticks through Parquet min/max pruning instead
 of rescanning the table.
 
-A ``rate-micro-batch`` source drives the triggers: micro-batch ``b``
-releases ticks ``b * k + 1 .. (b + 1) * k``. Its output partition is
-overwritten by a retried batch, so a restart neither loses nor repeats a
+A ``rate-micro-batch`` source drives the triggers. Each releases one batch of
+ticks, or several where the caller asks for that; its output partition is
+overwritten by a retried trigger, so a restart neither loses nor repeats a
 snapshot. The stream does not end by itself; the job stops it once the
 batch holding the last tick has committed.
 """
@@ -21,13 +21,14 @@ import math
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
 from roadpulse.functions.messages import encode_value
 from roadpulse.operators import linkstats
 from roadpulse.session import bounded_broadcast
+from roadpulse.streaming.topic import publish
 
 log = logging.getLogger(__name__)
 
@@ -64,17 +65,23 @@ def replay(
     topic: str = "traffic.positions",
     report: Callable[[list[tuple[float, int]]], None] | None = _log_sent,
     timeout: float | None = None,
+    batches_per_trigger: int = 1,
+    fmt: str = "parquet",
+    options: dict | None = None,
 ) -> int:
-    """Release the moving rows of ``ticks_per_batch`` instants per trigger, one trigger per ``interval`` each.
-
-    Rows go to ``out_path`` partitioned by ``batch_id``: position columns
-    with their tick, or, with ``encode``, keyless JSON messages of a file
-    topic plus the tick. ``report`` receives the sent count of every
-    instant of a batch that sent any. Returns the number of batches.
+    """Release the moving rows of ``ticks_per_batch`` instants at a time, one ``interval`` for each instant.
+
+    Rows go to ``out_path``: position columns with their batch and tick, or, with
+    ``encode``, keyless JSON messages of a file topic plus the tick. With
+    ``encode`` and ``fmt="kafka"`` they go to the Kafka topic that ``options``
+    reach. A trigger costs much more than a batch, so an unpaced replay may
+    release ``batches_per_trigger`` batches at once; their rows are the same, but
+    a reader then sees them together. ``report`` receives the sent count of every
+    instant of a batch that sent any. Returns the number of triggers.
     """
     if "t" not in positions.columns:
         raise ValueError("source lacks required column t")
-    k = int(ticks_per_batch)
+    k = int(ticks_per_batch) * int(batches_per_trigger)
     staged = f"{work_dir}/staged"
     n_ticks = stage_moving_by_tick(positions, staged)
     n_batches = math.ceil(n_ticks / k) if n_ticks else 0
@@ -84,13 +91,17 @@ def replay(
         if lo > n_ticks:
             return
         rows = spark.read.parquet(staged).where(F.col("tick").between(lo, hi))
-        out = _batch_rows(rows, batch_id, encode, topic)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_path)
-        )
+        if encode and fmt == "kafka":
+            publish(rows.select(encode_value().alias("value")), None, topic, fmt, options)
+        else:
+            out = _messages_with_tick(rows, topic) if encode else _with_batch(rows, ticks_per_batch)
+            (
+                out.withColumn("trigger_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("trigger_id")
+                .parquet(out_path)
+            )
         if report is not None:
             counts = rows.groupBy("t").count().orderBy("t").collect()
             report([(r["t"], r["count"]) for r in counts])
@@ -116,23 +127,25 @@ def replay(
     return n_batches
 
 
-def _batch_rows(rows: DataFrame, batch_id: int, encode: bool, topic: str) -> DataFrame:
-    b = F.lit(batch_id).cast("bigint").alias("batch_id")
-    if not encode:
-        return rows.select(b, "tick", *schemas.POSITION_COLUMNS)
-    return _messages_with_tick(rows, b, topic)
+def _with_batch(rows: DataFrame, ticks_per_batch: int) -> DataFrame:
+    batch = F.floor((F.col("tick") - 1) / int(ticks_per_batch)).cast("bigint")
+    return rows.select(batch.alias("batch_id"), "tick", *schemas.POSITION_COLUMNS)
+
 
+def _messages_with_tick(rows: DataFrame, topic: str) -> DataFrame:
+    """Keyless topic messages (Kafka column layout) with the tick they belong to.
 
-def _messages_with_tick(rows: DataFrame, b: F.Column, topic: str) -> DataFrame:
-    """Keyless topic messages (Kafka column layout) with the tick they belong to."""
+    Offsets start anew at ``tick * 2 ** 32`` for each tick, so they are unique over
+    the whole replay and rise with the ticks.
+    """
+    within = F.row_number().over(Window.partitionBy("tick").orderBy("name")) - 1
     return rows.select(
-        b,
         "tick",
         F.lit(None).cast("binary").alias("key"),
         encode_value().alias("value"),
         F.lit(topic).alias("topic"),
         F.lit(0).alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.shiftleft(F.col("tick").cast("bigint"), 32) + within).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -140,10 +153,10 @@ def _messages_with_tick(rows: DataFrame, b: F.Column, topic: str) -> DataFrame:
 
 def read_replay(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows released by ``replay`` (without ``encode``): batch_id, tick and the position columns."""
-    schema = "tick BIGINT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POSITION.fields) + ", batch_id BIGINT"
+    schema = "batch_id BIGINT, tick BIGINT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POSITION.fields)
     return spark.read.schema(schema).parquet(out_path).select("batch_id", "tick", *schemas.POSITION_COLUMNS)
 
 
 def read_published(spark: SparkSession, out_path: str) -> DataFrame:
     """Messages published by ``replay`` with ``encode``: tick and value."""
-    return spark.read.schema("tick BIGINT, value BINARY, batch_id BIGINT").parquet(out_path).select("tick", "value")
+    return spark.read.schema("tick BIGINT, value BINARY").parquet(out_path).select("tick", "value")

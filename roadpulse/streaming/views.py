@@ -72,17 +72,19 @@ def start_speed_alerts(
     """Keep ``path`` equal to the current (time, link) statistics whose speed is below ``ratio`` x free flow.
 
     The update-mode aggregate emits every group a batch revises; each is
-    re-judged, so an alert cleared by later rows leaves the table.
+    re-judged. An alert cleared by later rows stays as a row with ``alert``
+    false, which ``read_alerts`` leaves out.
     """
     stats = link_stats_stream(messages.decode_positions(messages_stream, keep_key=False))
     net = bounded_broadcast(road_links.select("link", "free_flow_speed").where(F.col("link").isNotNull()))
     key = ["time", "link"]
 
     def merge(old, new):
-        alerting = new.where(F.col("alert")).drop("alert")
         if old is None:
-            return alerting
-        return old.join(new.select(*key), key, "left_anti").unionByName(alerting)
+            return new.where("alert")
+        cleared = new.where("not alert").join(old.select(*key), key, "left_semi").select(*new.columns)
+        kept = old.join(new.select(*key), key, "left_anti").select(*new.columns)
+        return kept.unionByName(new.where("alert")).unionByName(cleared)
 
     def write_batch(batch: DataFrame, _: int) -> None:
         judged = batch.join(net, "link", "left").select(
@@ -105,8 +107,8 @@ def start_speed_alerts(
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     if not stores.path_exists(spark, path):
         return spark.createDataFrame([], "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, free_flow_speed DOUBLE")
-    schema = "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, free_flow_speed DOUBLE, bucket INT"
-    return spark.read.schema(schema).parquet(path).drop("bucket")
+    schema = "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, free_flow_speed DOUBLE, alert BOOLEAN, bucket INT"
+    return spark.read.schema(schema).parquet(path).where("alert").drop("alert", "bucket")
 
 
 # ---------------------------------------------------------------- windowed speeds with a watermark

@@ -31,3 +31,11 @@ def test_matches_sql(spark, folder, job, sql, ordered):
     d = sf_dir(folder)
     order = ordered if isinstance(ordered, list) else None
     assert_same_rows(job(spark, d), d, sql, order=order)
+
+
+def test_approximate_distinct_vehicles_are_within_five_percent(spark):
+    d = sf_dir("sf0.01")
+    exact = {(r.hour, r.link): r.vehicles for r in jobs.distinct_vehicles_per_link(spark, d).collect()}
+    found = {(r.hour, r.link): r.vehicles_estimate for r in jobs.approx_distinct_vehicles_per_link(spark, d).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())

@@ -56,6 +56,9 @@ def test_upsert_is_idempotent(spark, scratch):
     stores.write_log_batches(log.where("batch_id = 1"), path)
     again = sorted(rows_of_spark(stores.read_log(spark, path)), key=repr)
     assert first == again and len(first) == 5
+    # one row of a batch replaces its own key only
+    stores.write_log_batches(log.where("batch_id = 1 and time = 10.0"), path)
+    assert sorted(rows_of_spark(stores.read_log(spark, path)), key=repr) == first
     compacted = {(r.time, r.link): (r.vcount, r.batch_id) for r in statslog.compact_stats_log(log).collect()}
     assert compacted == {(5.0, "A"): (3, 1), (5.0, "B"): (1, 0), (10.0, "A"): (1, 1), (None, None): (1, 1)}
 

@@ -168,3 +168,32 @@ def test_vehicle_state_ignores_late_rows(spark, scratch):
     q = views.start_vehicle_state(read_topic_stream(spark, topic, max_files_per_trigger=1), f"{scratch}/state", f"{scratch}/ck")
     await_all([q])
     assert [(r.name, r.t, r.link) for r in views.read_vehicle_state(spark, f"{scratch}/state").collect()] == [("9", 10.0, "B")]
+
+
+def test_alerts_are_raised_kept_and_cleared(spark, scratch):
+    topic, table = os.path.join(scratch, "topic"), os.path.join(scratch, "alerts")
+    links = spark.createDataFrame([("A", 20.0), ("B", 20.0)], "link string, free_flow_speed double")
+    slow = [(str(k), 5.0, link, 1.0) for k in range(3) for link in ("A", "B")]
+    batches = [slow, [("9", 10.0, "A", 2.0)], [("10", 5.0, "A", 90.0)], [("11", 5.0, "B", 90.0)]]
+    want = [{"A", "B"}, {"A", "B"}, {"B"}, set()]
+    for n, links_left in enumerate(want, start=1):
+        folder = os.path.join(topic, f"b{n}")
+        rows = [(name, 5, "E1", "W1", t, link, 1.0, -1.0, v) for name, t, link, v in batches[n - 1]]
+        publish(messages.encode_positions(spark.createDataFrame(rows, POSITION)), folder, "t")
+        await_all([views.start_speed_alerts(read_topic_stream(spark, f"{topic}/*"), links, table, f"{scratch}/c")])
+        assert {r.link for r in views.read_alerts(spark, table).collect()} == links_left
+
+
+def test_replay_batches_and_offsets_rise_with_ticks(spark, scratch):
+    # made-up positions: nothing moves at t = 10
+    rows = [(n, 5, "E1", "W1", t, "A", 1.0, -1.0, v) for n, t, v in
+            [("a", 5.0, 1.0), ("b", 5.0, 2.0), ("a", 10.0, 0.0), ("a", 15.0, 3.0)]]
+    df = spark.createDataFrame(rows, POSITION)
+    for several in (1, 5):
+        out = f"{scratch}/{several}"
+        replay.replay(spark, df, f"{out}/rows", f"{out}/w", interval=0.0, batches_per_trigger=several)
+        got = sorted((r.batch_id, r.tick, r.name) for r in replay.read_replay(spark, f"{out}/rows").collect())
+        assert got == [(0, 1, "a"), (0, 1, "b"), (2, 3, "a")]
+        replay.replay(spark, df, f"{out}/topic", f"{out}/w2", interval=0.0, encode=True, batches_per_trigger=several)
+        sent = spark.read.parquet(f"{out}/topic").orderBy("offset").collect()
+        assert [r.tick for r in sent] == [1, 1, 3] and len({r.offset for r in sent}) == 3
