@@ -10,7 +10,7 @@ present at every instant, is reduced on the map side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators import linkstats
@@ -232,3 +232,41 @@ SELECT run_id, time, link, count(*) AS revisions, min(batch_id) AS first_batch,
        max(vspeed) FILTER (WHERE rd = 1) - max(vspeed) FILTER (WHERE ra = 1) AS vspeed_change
 FROM o GROUP BY run_id, time, link
 """
+
+
+def congestion_across_runs(log: DataFrame, top: int = 5) -> DataFrame:
+    """Each link's congestion over repeated simulation runs, to tell lasting bottlenecks from chance.
+
+    A run's density of a link is the mean current ``vcount`` over its instants. Per
+    link: the runs that have it, the mean, least and greatest density over them
+    (each run weighing equally), and in how many the link is among the ``top``
+    densest, ties by name. Rows without a link are left out.
+    """
+    current = (
+        log.where(F.col("link").isNotNull())
+        .groupBy(*STAT_KEY)
+        .agg(F.max(F.struct("batch_id", "vcount")).alias("r"))
+    )
+    per_run = current.groupBy("run_id", "link").agg(F.avg("r.vcount").alias("density"))
+    # a run has one row per link here, so its window is bounded by the road network
+    rank = F.row_number().over(Window.partitionBy("run_id").orderBy(F.desc("density"), "link"))
+    return per_run.withColumn("rank", rank).groupBy("link").agg(
+        F.count("*").alias("runs"),
+        F.avg("density").alias("avg_density"),
+        F.min("density").alias("min_density"),
+        F.max("density").alias("max_density"),
+        F.count_if(F.col("rank") <= top).alias("top_runs"),
+    )
+
+
+CONGESTION_ACROSS_RUNS_SQL = """
+WITH current AS (
+  SELECT run_id, time, link, vcount FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, time, link ORDER BY batch_id DESC, vcount DESC) AS rn
+    FROM replica_stats_log WHERE link IS NOT NULL) r WHERE rn = 1),
+ per_run AS (SELECT run_id, link, avg(vcount) AS density FROM current GROUP BY run_id, link),
+ ranked AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY density DESC, link) AS k FROM per_run)
+SELECT link, count(*) AS runs, avg(density) AS avg_density, min(density) AS min_density,
+       max(density) AS max_density, CAST(count(*) FILTER (WHERE k <= 5) AS BIGINT) AS top_runs
+FROM ranked GROUP BY link
+"""

@@ -71,3 +71,8 @@ def stats_log_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_log_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return statslog.revision_changes(stats_log(spark, data_dir))
+
+
+def congestion_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Congestion per link over the repeated simulation runs in ``replica_stats_log``."""
+    return statslog.congestion_across_runs(read_stats_log(spark, table_path(data_dir, "replica_stats_log")))

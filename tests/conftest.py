@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["trajectories", "road_links", "position_messages", "stats_revisions", "events"]
+TABLES = ["trajectories", "road_links", "position_messages", "stats_revisions", "replica_stats_log", "events"]
 
 
 def data_root() -> str:

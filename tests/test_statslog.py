@@ -95,3 +95,20 @@ def test_sample_stats_is_sub_multiset(spark):
     got = jobs.sample_stats(spark, d, 100)
     assert got.count() == 100
     assert got.exceptAll(jobs.stats_log(spark, d).select("time", "link", "vcount", "vspeed")).count() == 0
+
+
+def test_congestion_across_runs(spark):
+    # made-up log: run 1 revises (5, A) and writes one batch twice; run 2 never sees B
+    rows = [
+        ("1", 1, 0, 5.0, "A", 2, 1.0), ("2", 1, 1, 5.0, "A", 4, 1.0), ("3", 1, 1, 5.0, "A", 4, 1.0),
+        ("4", 1, 1, None, "A", 8, 1.0), ("5", 1, 1, 5.0, "B", 9, 1.0), ("6", 1, 1, None, None, 99, None),
+        ("7", 2, 0, 5.0, "A", 2, 1.0),
+    ]
+    found = statslog.congestion_across_runs(spark.createDataFrame(rows, STATS_LOG), top=1)
+    assert sorted(map(tuple, found.collect())) == [("A", 2, 4.0, 2.0, 6.0, 1), ("B", 1, 9.0, 9.0, 9.0, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_congestion_across_runs_of_stored_log(spark, folder):
+    d = sf_dir(folder)
+    assert_same_rows(jobs.congestion_across_runs(spark, d), d, statslog.CONGESTION_ACROSS_RUNS_SQL)
