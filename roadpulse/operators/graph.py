@@ -1,98 +1,79 @@
 """Graph operators over the road network: strongly connected parts and route times.
 
-Both are iterative relaxations expressed as DataFrame joins and grouped
-minima, repeated to a fixed point: each step joins the current labels to
-the (broadcast, size-checked) edge list and keeps the least label per node,
-flagging the nodes whose label went down. A step refers to its input
-labels several times, so the logical plan grows geometrically with the
-number of unsaved steps; every few steps (fewer the more often a step
-refers to its input) the labels are therefore checkpointed to the session's checkpoint folder, which cuts the plan and
-the lineage and lets a lost executor be recovered from the last saved step
-rather than from the beginning. The loop stops after a step that lowered
-no label.
+Both are relaxations repeated to a fixed point. A step joins the current labels
+to the edges and keeps the least label per node. Every node has an edge to
+itself, so its own label is among the candidates and a step refers to its input
+once: the plan grows by one join and one grouped minimum a step. Steps follow
+shortcuts, edges that stand for up to ``2 ** doublings`` links, so that few of
+them cross the network. After ``STEPS_PER_SAVE`` steps the labels go to the
+session's checkpoint folder, which cuts the lineage, and the loop ends once
+nothing changed since they were last saved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.session import bounded_broadcast
+from roadpulse.session import bounded_broadcast, saved
 
-# Steps between checkpoints: a plan holds refs**steps copies of the saved labels.
-LABEL_STEPS_PER_CHECK = 3
-RELAX_STEPS_PER_CHECK = 4
+# A road node has few neighbours, so its surroundings grow with the square of the
+# distance: about 140 nodes lie within 8 links on a grid.
+DOUBLINGS = 3
+STEPS_PER_SAVE = 8
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably, computing it once (persisted while the checkpoint is written)."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return saved
+def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], jump: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Apply ``step`` until the labels stay as they are; ``jump`` goes before each saved run of steps."""
+    current = saved(labels)
+    while True:
+        after = jump(current) if jump else current
+        for _ in range(STEPS_PER_SAVE):
+            after = step(after)
+        after = saved(after)
+        if after.join(current, current.columns, "left_anti").isEmpty():
+            return after
+        current = after
 
 
-def _fixpoint(
-    labels: DataFrame, step: Callable[[DataFrame], DataFrame], steps_per_check: int, max_rounds: int = 100_000
-) -> DataFrame:
-    """Apply ``step`` until a step lowers no label.
+def _shortcuts(nodes: DataFrame, edges: DataFrame, doublings: int = DOUBLINGS) -> DataFrame:
+    """Least weight between nodes at most ``2 ** doublings`` edges apart, each node to itself included.
 
-    ``labels`` is (node, label, changed) with one row per node; ``step`` maps
-    it to the same shape, ``changed`` marking the nodes whose label it lowered.
+    ``edges`` has columns src, dst and weight.
     """
-    current = _saved(labels)
-    for _ in range(max_rounds):
-        nxt = current
-        for _ in range(steps_per_check):
-            nxt = step(nxt)
-        nxt = _saved(nxt)
-        if nxt.where(F.col("changed")).isEmpty():
-            return nxt.select("node", "label")
-        current = nxt
-    raise RuntimeError("labels did not converge")
-
-
-def _lowered(candidates: DataFrame) -> DataFrame:
-    """Least candidate label per node; ``changed`` when it is below the node's own (``own``) label.
-
-    ``candidates`` is (node, label, own) where ``own`` is set on the node's own row only.
-    """
-    return (
-        candidates.groupBy("node")
-        .agg(F.min("label").alias("label"), F.min("own").alias("own"))
-        .select("node", "label", F.coalesce(F.col("label") < F.col("own"), F.lit(True)).alias("changed"))
-    )
+    itself = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"))
+    near = edges.unionByName(itself)
+    near = near.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
+    for _ in range(doublings):
+        near = saved(near)
+        onward = near.select(F.col("src").alias("dst"), F.col("dst").alias("far"), F.col("weight").alias("more"))
+        near = (
+            near.join(onward, "dst")
+            .groupBy("src", F.col("far").alias("dst"))
+            .agg(F.min(F.col("weight") + F.col("more")).alias("weight"))
+        )
+    return bounded_broadcast(saved(near))
 
 
-def _min_label_step(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """One step of least-label propagation along ``edges`` (src, dst), with pointer jumping.
+def _least_names(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per node, the least name among the nodes that reach it along ``edges`` (itself included).
 
-    A node's label is the least name known to reach it (along ``edges``).
-    Labels flow from src to dst; besides, a node labelled ``c`` takes the
-    label of node ``c``, since whatever reaches ``c`` reaches the node too.
-    The jump halves the remaining distance, so the number of steps grows with
-    the logarithm of the path lengths rather than with the lengths.
+    Besides the steps, a node labelled ``c`` takes the label of node ``c``, since
+    whatever reaches ``c`` reaches the node too. That halves the distance left, so
+    long paths take few saved runs.
     """
+    near = _shortcuts(nodes, edges.select("src", "dst", F.lit(0.0).alias("weight"))).select(F.col("src").alias("node"), "dst")
 
     def step(labels: DataFrame) -> DataFrame:
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        pushed = labels.join(edges, labels["node"] == edges["src"]).select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")
-        )
-        via = labels.select(F.col("node").alias("_via"), F.col("label").alias("_far"))
-        jumped = labels.join(via, labels["label"] == via["_via"]).select(
-            "node", F.col("_far").alias("label"), F.lit(None).cast("string").alias("own")
-        )
-        return _lowered(own.unionByName(pushed).unionByName(jumped))
-
-    return step
+        return labels.join(near, "node").groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label"))
 
+    def jump(labels: DataFrame) -> DataFrame:
+        via = labels.select(F.col("node").alias("label"), F.col("label").alias("far"))
+        return labels.join(via, "label").select("node", F.col("far").alias("label"))
 
-def _own_names(nodes: DataFrame) -> DataFrame:
-    return nodes.select("node", F.col("node").alias("label"), F.lit(True).alias("changed"))
+    return _fixpoint(nodes.select("node", F.col("node").alias("label")), step, jump)
 
 
 def edges_of(road_links: DataFrame) -> DataFrame:
@@ -101,73 +82,52 @@ def edges_of(road_links: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def nodes_of(road_links: DataFrame) -> DataFrame:
-    e = edges_of(road_links)
-    return e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+def nodes_of(edges: DataFrame) -> DataFrame:
+    return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+
+
+def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges that both start and end at one of ``nodes``."""
+    return saved(
+        edges.join(nodes.withColumnRenamed("node", "src"), "src", "left_semi").join(
+            nodes.withColumnRenamed("node", "dst"), "dst", "left_semi"
+        ).select("src", "dst")
+    )
 
 
 def strongly_connected(road_links: DataFrame) -> DataFrame:
     """Per node: ``component`` (least node name in its strongly connected part) and its ``size``.
 
-    Forward-backward colouring. Nodes with no edge in from, or none out to,
-    the remaining nodes are parts of their own and are set aside first. On
-    the rest, every node's colour becomes the least name among the nodes
-    that reach it. The nodes of one colour that reach the colour's own node
-    (its root, the least name of that colour) form the root's component:
-    they are found by least-label propagation backwards along the edges that
-    stay within a colour, a node reaching its root exactly when the least
-    name it reaches within its colour is the root. Assigned nodes are removed
-    and the rest coloured again until none remain.
+    Forward-backward colouring. Nodes with no edge in from, or none out to, the
+    remaining nodes are parts of their own and are set aside first. Every other
+    node's colour becomes the least name among the nodes that reach it. The nodes
+    of one colour that reach the node it is named after form that node's part: the
+    same search, backwards along the edges within a colour, gives them that name.
+    They are removed and the rest coloured again until none remain.
     """
-    remaining = _saved(nodes_of(road_links))
-    edges = _saved(edges_of(road_links))
+    edges = saved(edges_of(road_links))
+    remaining = saved(nodes_of(edges))
     parts = []
     while not remaining.isEmpty():
-        live = bounded_broadcast(remaining)
-        e = _saved(
-            edges.join(live.withColumnRenamed("node", "src"), "src", "left_semi").join(
-                live.withColumnRenamed("node", "dst"), "dst", "left_semi"
-            )
-        )
-        e = bounded_broadcast(e)
         # A node without an edge in or without an edge out lies on no cycle.
-        cyclic = remaining.join(e.select(F.col("src").alias("node")), "node", "left_semi").join(
-            e.select(F.col("dst").alias("node")), "node", "left_semi"
-        )
-        alone = _saved(remaining.join(cyclic, "node", "left_anti"))
-        parts.append(alone.select("node", F.col("node").alias("component")))
-        cyclic = _saved(cyclic)
-        if cyclic.isEmpty():
-            break
-        live = bounded_broadcast(cyclic)
-        e = bounded_broadcast(
-            _saved(
-                e.join(live.withColumnRenamed("node", "src"), "src", "left_semi").join(
-                    live.withColumnRenamed("node", "dst"), "dst", "left_semi"
-                )
-            )
-        )
-
-        colour = _fixpoint(_own_names(cyclic), _min_label_step(e), LABEL_STEPS_PER_CHECK)
-        src_colour = colour.select(F.col("node").alias("src"), F.col("label").alias("_sc"))
-        dst_colour = colour.select(F.col("node").alias("dst"), F.col("label").alias("_dc"))
-        # Edges within one colour, reversed: labels then flow from a node to those that reach it.
-        within = bounded_broadcast(
-            _saved(
-                e.join(src_colour, "src")
-                .join(dst_colour, "dst")
-                .where(F.col("_sc") == F.col("_dc"))
-                .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        cyclic = saved(
+            remaining.join(edges.select(F.col("src").alias("node")), "node", "left_semi").join(
+                edges.select(F.col("dst").alias("node")), "node", "left_semi"
             )
         )
-        reaches = _fixpoint(_own_names(cyclic), _min_label_step(within), LABEL_STEPS_PER_CHECK)
-        marked = _saved(
-            reaches.join(colour.withColumnRenamed("label", "colour"), "node")
-            .where(F.col("label") == F.col("colour"))
-            .select("node", "label")
-        )
-        parts.append(marked.select("node", F.col("label").alias("component")))
-        remaining = _saved(cyclic.join(marked, "node", "left_anti"))
+        alone = remaining.join(cyclic, "node", "left_anti")
+        parts.append(alone.select("node", F.col("node").alias("component")))
+        edges = _among(edges, cyclic)
+
+        colour = _least_names(cyclic, edges)
+        src_colour = colour.select(F.col("node").alias("src"), F.col("label").alias("colour"))
+        dst_colour = colour.select(F.col("node").alias("dst"), F.col("label").alias("colour"))
+        within = edges.join(src_colour, "src").join(dst_colour, ["dst", "colour"])
+        back = _least_names(colour, saved(within.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+        found = saved(back.join(colour, ["node", "label"]).select("node", F.col("label").alias("component")))
+        parts.append(found)
+        remaining = saved(cyclic.join(found, "node", "left_anti"))
+        edges = _among(edges, remaining)
     comp = parts[0]
     for p in parts[1:]:
         comp = comp.unionByName(p)
@@ -175,40 +135,58 @@ def strongly_connected(road_links: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select("node", "component", "size")
 
 
-def shortest_times(edges: DataFrame, source: str) -> DataFrame:
-    """Least total weight from ``source`` to every reachable node (Bellman-Ford over DataFrames).
+def shortest_times(edges: DataFrame, sources: DataFrame, doublings: int = DOUBLINGS) -> DataFrame:
+    """Least total weight from every one of ``sources`` to each node it reaches (Bellman-Ford over DataFrames).
 
-    ``edges`` has columns src, dst, weight with non-negative weights. Only
-    the nodes whose time went down in the last step push along their edges,
-    so a step costs the size of that frontier, not of the whole network.
+    ``edges`` has columns src, dst and weight (not negative; an edge without one
+    cannot be used), ``sources`` a column source. Returns source, node and
+    travel_time, 0 for a source itself; a source outside the network has no rows.
+    Shortcuts save steps but widen each: use fewer ``doublings`` for many sources.
     """
-    e = bounded_broadcast(_saved(edges.select("src", "dst", "weight").where(F.col("weight").isNotNull())))
-    start = edges.sparkSession.createDataFrame([(source, 0.0, True)], "node string, label double, changed boolean")
-
-    def relax(dist: DataFrame) -> DataFrame:
-        own = dist.select("node", "label", F.col("label").alias("own"))
-        pushed = (
-            dist.where(F.col("changed"))
-            .join(e, dist["node"] == e["src"])
-            .select(
-                F.col("dst").alias("node"),
-                (F.col("label") + F.col("weight")).alias("label"),
-                F.lit(None).cast("double").alias("own"),
-            )
+    edges = saved(edges.select("src", "dst", "weight"))
+    nodes = nodes_of(edges)
+    usable = edges.where(F.col("weight").isNotNull())
+    near = _shortcuts(nodes, usable, doublings).withColumnRenamed("src", "node")
+
+    def step(times: DataFrame) -> DataFrame:
+        return times.join(near, "node").groupBy("source", F.col("dst").alias("node")).agg(
+            F.min(F.col("travel_time") + F.col("weight")).alias("travel_time")
         )
-        return _lowered(own.unionByName(pushed))
 
-    return _fixpoint(start, relax, RELAX_STEPS_PER_CHECK).select("node", F.col("label").alias("travel_time"))
+    start = sources.select("source").distinct().join(nodes.withColumnRenamed("node", "source"), "source", "left_semi")
+    return _fixpoint(start.select("source", F.col("source").alias("node"), F.lit(0.0).alias("travel_time")), step)
+
+
+def free_flow_weights(road_links: DataFrame) -> DataFrame:
+    """Edge weights: seconds to drive a link's length at its free-flow speed."""
+    return road_links.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull()).select(
+        "link",
+        F.col("from_node").alias("src"),
+        F.col("to_node").alias("dst"),
+        F.try_divide("length", "free_flow_speed").alias("weight"),
+    )
 
 
 def link_weights(road_links: DataFrame, traversal_times: DataFrame) -> DataFrame:
-    """Edge weights: mean complete-traversal time of a link, else length over free-flow speed."""
-    return (
-        road_links.where(F.col("from_node").isNotNull() & F.col("to_node").isNotNull())
-        .join(traversal_times, "link", "left")
-        .select(
-            F.col("from_node").alias("src"),
-            F.col("to_node").alias("dst"),
-            F.coalesce("avg_duration", F.col("length") / F.col("free_flow_speed")).alias("weight"),
-        )
+    """Edge weights: mean complete-traversal time of a link, else its time at free-flow speed."""
+    return free_flow_weights(road_links).join(traversal_times, "link", "left").select(
+        "src", "dst", F.coalesce("avg_duration", "weight").alias("weight")
+    )
+
+
+def travel_time_index(trips: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Per origin and destination of ``trips``: how much longer they take than an empty network allows.
+
+    ``trips`` has columns orig, dest and trip_time. ``free_flow_time`` is the time
+    of the fastest path whether or not a vehicle drove it, null where there is none.
+    Trips are grouped first, so the paths are sought once for each origin.
+    """
+    pairs = saved(
+        trips.groupBy("orig", "dest").agg(F.count(F.lit(1)).alias("trips"), F.avg("trip_time").alias("avg_trip_time"))
+    )
+    origins = pairs.select(F.col("orig").alias("source")).where("source IS NOT NULL")
+    free = shortest_times(free_flow_weights(road_links), origins, doublings=1).select(
+        F.col("source").alias("orig"), F.col("node").alias("dest"), F.col("travel_time").alias("free_flow_time")
     )
+    index = F.when(F.col("free_flow_time") != 0, F.try_divide("avg_trip_time", "free_flow_time"))
+    return pairs.join(free, ["orig", "dest"], "left").withColumn("time_index", index)

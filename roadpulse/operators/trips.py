@@ -11,7 +11,7 @@ shuffles of the positions: one folding repeated rows, one by vehicle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -24,18 +24,18 @@ def _by_vehicle(end: int | None = None):
     return w if end is None else w.orderBy("t").rowsBetween(Window.unboundedPreceding, end)
 
 
-def distinct_by_vehicle(positions: DataFrame) -> DataFrame:
-    """Exact repeats removed, then partitioned by ``name`` so per-vehicle steps need no further shuffle.
+def distinct_by_vehicle(positions: DataFrame, *more: str) -> DataFrame:
+    """Name, ``t``, link and ``more`` columns without repeats, partitioned by ``name`` so per-vehicle steps need no further shuffle.
 
     The distinct runs first, as a partial aggregate, so copies of a row are
     folded on the map side: however many copies one vehicle's rows have,
     only its distinct rows reach its partition.
     """
-    return positions.distinct().repartition("name")
+    return positions.select("name", "t", "link", *more).distinct().repartition("name")
 
 
-def vehicle_runs(positions: DataFrame) -> DataFrame:
-    """Distinct rows of each vehicle annotated with its link runs.
+def vehicle_runs(positions: DataFrame, *more: str) -> DataFrame:
+    """Distinct rows of each vehicle (name, ``t``, link and ``more`` columns) with its link runs.
 
     Rows with a null or marker link are kept (trips need them) but never
     start or extend a run. Added columns:
@@ -45,7 +45,7 @@ def vehicle_runs(positions: DataFrame) -> DataFrame:
     * ``new_run``: the row is on a link and starts a traversal;
     * ``run``: running number of traversals up to this row.
     """
-    rows = distinct_by_vehicle(positions)
+    rows = distinct_by_vehicle(positions, *more)
     here = on_link("link")
     prev = F.last(F.when(here, F.col("link")), ignorenulls=True).over(_by_vehicle(-1))
     return (
@@ -57,18 +57,16 @@ def vehicle_runs(positions: DataFrame) -> DataFrame:
     )
 
 
-def _traversals(runs: DataFrame) -> DataFrame:
+def _traversals(runs: DataFrame, *more: Column) -> DataFrame:
     return (
         runs.where(on_link("link"))
-        .groupBy("name", "run")
+        .groupBy("name", "run", "link")
         .agg(
-            F.first("link").alias("link"),
             F.min("t").alias("entry_t"),
             F.max("t").alias("exit_t"),
-            F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("v") == 0, 1)).alias("stopped_records"),
             F.first("first_t").alias("first_t"),
             F.first("last_t").alias("last_t"),
+            *more,
         )
         .withColumn("duration", F.col("exit_t") - F.col("entry_t") + F.lit(schemas.TIME_STEP))
     )
@@ -76,7 +74,10 @@ def _traversals(runs: DataFrame) -> DataFrame:
 
 def link_traversals(positions: DataFrame) -> DataFrame:
     """One row per maximal run of a vehicle's consecutive on-link rows with the same link."""
-    return _traversals(vehicle_runs(positions)).select(
+    # records are counted, so rows that differ in any column stay apart
+    rest = [c for c in positions.columns if c not in ("name", "t", "link")]
+    records = F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("v") == 0, 1)).alias("stopped_records")
+    return _traversals(vehicle_runs(positions, *rest), *records).select(
         "name", "link", "entry_t", "exit_t", "duration", "records", "stopped_records"
     )
 
@@ -127,9 +128,7 @@ def complete_traversal_times(positions: DataFrame) -> DataFrame:
 
 def _trips(runs: DataFrame) -> DataFrame:
     return runs.groupBy("name").agg(
-        F.first("orig").alias("orig"),
-        F.first("dest").alias("dest"),
-        F.first("dn").alias("dn"),
+        *[F.min_by(c, "t").alias(c) for c in ("orig", "dest", "dn")],
         F.min(F.when(on_link("link"), F.col("t"))).alias("depart_t"),
         F.min(F.when(F.col("link") == schemas.TRIP_END_MARKER, F.col("t"))).alias("arrive_t"),
         F.coalesce(F.max("run"), F.lit(0)).cast("bigint").alias("links_visited"),
@@ -138,7 +137,7 @@ def _trips(runs: DataFrame) -> DataFrame:
 
 def trip_summaries(positions: DataFrame) -> DataFrame:
     """One row per vehicle: origin, destination, platoon size, departure, arrival, links used."""
-    return _trips(vehicle_runs(positions)).select(
+    return _trips(vehicle_runs(positions, "orig", "dest", "dn")).select(
         "name",
         "orig",
         "dest",

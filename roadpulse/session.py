@@ -6,13 +6,12 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, TimestampType
 
-# Largest side, in rows, that a join may broadcast without a further check.
-# Callers broadcast only tables whose row count is bounded by the road network
-# (links, nodes), never by the number of observations.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest side, in measured bytes, that a join may broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,11 +41,25 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when its row count is within ``limit``; else leave it.
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, which cuts its plan and lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
 
-    The count runs on the (small) dimension table only. Beyond the limit the
-    join falls back to a shuffle join chosen by the optimizer.
+
+def _bytes_of(column: str, kind: DataType) -> Column:
+    """Size of a value, about: fixed-width values take 8 bytes, others as much as their text."""
+    if isinstance(kind, (NumericType, BooleanType, DateType, TimestampType)):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0))
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when its rows measure at most ``limit`` bytes; else leave it.
+
+    The measurement runs on the (small) dimension table only. Beyond the limit
+    the optimizer chooses the join.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    row = sum((_bytes_of(f.name, f.dataType) for f in df.schema.fields), F.lit(8))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= limit else df

@@ -69,3 +69,22 @@ def test_fastest_routes_match_dijkstra(spark):
     assert set(got) == set(dist)
     for n, t in dist.items():
         assert abs(got[n] - t) <= 1e-6 * max(1.0, t)
+
+
+def test_travel_time_index_of_a_made_up_network(spark):
+    # a -> b -> c takes 1 + 2 s, the direct a -> c 5 s; d has no way in, and x is no node
+    links = [("a", "b", 10.0), ("b", "c", 20.0), ("a", "c", 50.0), ("d", "a", 10.0), ("c", "a", None)]
+    links = spark.createDataFrame([(a + b, a, b, n, 10.0, 0.2, 1, None) for a, b, n in links], LINK_SCHEMA)
+    driven = [("a", "c", 6.0), ("a", "c", 12.0), ("a", "a", 4.0), ("a", "d", 4.0), ("x", "x", 4.0), ("b", "a", 1.0), (None, "a", 2.0)]
+    found = graph.travel_time_index(spark.createDataFrame(driven, "orig string, dest string, trip_time double"), links)
+    assert found.columns == ["orig", "dest", "trips", "avg_trip_time", "free_flow_time", "time_index"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "c", 2, 9.0, 3.0, 3.0), ("a", "a", 1, 4.0, 0.0, None), ("a", "d", 1, 4.0, None, None),
+        ("x", "x", 1, 4.0, None, None), ("b", "a", 1, 1.0, None, None), (None, "a", 1, 2.0, None, None),
+    }
+
+
+def test_index_counts_every_finished_trip(spark):
+    d = sf_dir("sf0.001")
+    trips_done = trips.trip_summaries(positions(spark, d)).where("trip_time IS NOT NULL").count()
+    assert sum(r.trips for r in jobs.od_travel_time_index(spark, d).collect()) == trips_done
