@@ -20,7 +20,7 @@ from roadpulse.plans.trajectory_jobs import positions
 from roadpulse.session import new_work_dir
 from roadpulse.sources import stores
 from roadpulse.sources.tables import table_path
-from roadpulse.streaming import pipeline, replay, views
+from roadpulse.streaming import live, pipeline, replay, views
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 
@@ -140,14 +140,38 @@ def speed_drop_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_speed_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closed 30-second windows of records and mean speed per link, under a watermark."""
+    """30-second windows of records and mean speed per link, each written once it closes under a watermark.
+
+    The stored topic is over, so after it has been read an end message closes the last windows.
+    """
     root = new_work_dir(spark, "windows")
-    q = views.start_windowed_speed(read_topic_stream(spark, _topic(data_dir)), f"{root}/windows", f"{root}/checkpoint")
-    await_all([q])
+    end = f"{root}/end"
+    publish(views.end_message(spark).limit(0), end, "traffic.positions")
+    for last in (False, True):
+        if last:
+            publish(views.end_message(spark), end, "traffic.positions")
+        source = read_topic_stream(spark, _topic(data_dir)).unionByName(read_topic_stream(spark, end))
+        await_all([views.start_windowed_speed(source, f"{root}/windows", f"{root}/checkpoint")])
     schema = "window_start DOUBLE, window_end DOUBLE, link STRING, records BIGINT, avg_speed DOUBLE"
     return spark.read.schema(schema).parquet(f"{root}/windows")
 
 
+def stream_top_congested_live(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most congested links of all runs, ranked anew after every batch of the statistics log."""
+    root = new_work_dir(spark, "top-congested")
+    log = live.read_log_stream(spark, table_path(data_dir, "replica_stats_log"))
+    await_all([live.start_top_congested(log, root, k)])
+    return live.read_top_congested(spark, root)
+
+
+def stream_vehicle_silences(spark: SparkSession, data_dir: str, threshold: float = 10.0) -> DataFrame:
+    """Gaps of over ``threshold`` seconds between the reports of a vehicle: where vehicles stood still."""
+    root = new_work_dir(spark, "silences")
+    topic = read_topic_stream(spark, _topic(data_dir))
+    await_all([live.start_silences(topic, f"{root}/table", f"{root}/checkpoint", threshold)])
+    return live.read_silences(spark, f"{root}/table")
+
+
 def approx_heavy_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links holding about 1% or more of the streamed messages, from a bounded summary."""
     root = new_work_dir(spark, "heavy-links")
@@ -194,3 +218,26 @@ SELECT s.time, s.link, s.vcount, s.vspeed, r.free_flow_speed
 FROM ({STREAM_LINK_STATS_SQL}) s JOIN road_links r ON s.link = r.link
 WHERE s.vcount >= 3 AND NOT isnan(s.vspeed) AND s.vspeed < 0.25 * r.free_flow_speed
 """
+
+STREAM_WINDOWED_SPEED_SQL = f"""
+SELECT floor(t / 30) * 30 AS window_start, floor(t / 30) * 30 + 30 AS window_end, link, count(*) AS records, avg(v) AS avg_speed
+FROM ({_DECODED_SQL}) d WHERE abs(t) <= 1e11 GROUP BY 1, 2, 3
+"""
+
+STREAM_TOP_CONGESTED_SQL = """
+SELECT link, avg(vcount) AS avg_density, avg(vspeed) AS avg_speed, max(vcount) AS max_vehicles FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, time, link
+                               ORDER BY batch_id DESC, vcount DESC, vspeed DESC NULLS LAST) AS rn
+  FROM replica_stats_log) r
+WHERE rn = 1 GROUP BY link ORDER BY avg_density DESC, link ASC NULLS FIRST LIMIT 5
+"""
+
+STREAM_VEHICLE_SILENCES_SQL = f"""
+WITH reports AS (
+  SELECT name, t, arg_min(link, ("partition", "offset")) AS link FROM ({_DECODED_SQL}) d
+  WHERE name IS NOT NULL AND link IS NOT NULL AND isfinite(t) AND v > 0 AND NOT isnan(v) GROUP BY name, t),
+ pairs AS (
+  SELECT name, link, t AS last_t, lead(link) OVER w AS next_link, lead(t) OVER w AS next_t
+  FROM reports WINDOW w AS (PARTITION BY name ORDER BY t))
+SELECT *, next_t - last_t AS silence FROM pairs WHERE next_t - last_t > 10
+"""

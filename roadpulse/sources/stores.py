@@ -9,7 +9,7 @@ duplicating them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -68,6 +68,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def bucket_of(key: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+
 def upsert_bucketed(
     spark: SparkSession,
     updates: DataFrame,
@@ -88,7 +92,7 @@ def upsert_bucketed(
     The touched-bucket list has at most ``buckets`` rows, so it is
     broadcast to prune the read to those partitions.
     """
-    new = updates.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    new = updates.withColumn("bucket", bucket_of(key, buckets))
     if path_exists(spark, path):
         touched = F.broadcast(new.select("bucket").distinct())
         old = spark.read.schema(new.schema).format(fmt).load(path).join(touched, "bucket", "left_semi")

@@ -29,9 +29,10 @@ from roadpulse.streaming.topic import read_topic_stream
 
 @dataclass(frozen=True)
 class StreamStores:
-    """Folders of one pipeline: stores plus one checkpoint per query, all under ``root``."""
+    """Folders of one pipeline: stores in format ``fmt`` plus one checkpoint per query, all under ``root``."""
 
     root: str
+    fmt: str = "parquet"
 
     @property
     def raw(self) -> str:
@@ -54,12 +55,12 @@ def link_stats_stream(decoded: DataFrame) -> DataFrame:
     return linkstats.link_stats(decoded)
 
 
-def start_raw_sink(decoded: DataFrame, st: StreamStores, trigger: dict | None = None, fmt: str = "parquet") -> StreamingQuery:
+def start_raw_sink(decoded: DataFrame, st: StreamStores, trigger: dict | None = None) -> StreamingQuery:
     """Append every decoded message (nine position columns) to the raw store."""
     w = (
         decoded.select(*schemas.POSITION_COLUMNS)
         .writeStream
-        .format(fmt)
+        .format(st.fmt)
         .outputMode("append")
         .option("path", st.raw)
         .option("checkpointLocation", st.checkpoint("raw"))
@@ -75,7 +76,7 @@ def start_stats_log(stats: DataFrame, st: StreamStores, run_id: int = 0, trigger
             "time", "link", "vcount", "vspeed",
             F.lit(run_id).cast("bigint").alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        stores.write_log_batches(rows, st.log, unique=True)
+        stores.write_log_batches(rows, st.log, st.fmt, unique=True)
 
     w = stats.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", st.checkpoint("stats"))
     return _trigger(w, trigger).start()
@@ -97,6 +98,7 @@ def run_to_stores(
     fmt: str = "parquet",
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
+    store_fmt: str = "parquet",
 ) -> StreamStores:
     """Run the raw sink and the statistics log over ``topic`` until the available data is processed.
 
@@ -105,21 +107,28 @@ def run_to_stores(
     long-running job (then stop it with ``runner.stop_all``). All queries
     are awaited, and all are stopped if any one fails.
     """
-    st = StreamStores(root)
+    st = StreamStores(root, store_fmt)
     source = read_topic_stream(spark, topic, fmt, options, max_files_per_trigger)
+    await_all(start_stores(source, st, run_id, console, trigger))
+    return st
+
+
+def start_stores(
+    source: DataFrame, st: StreamStores, run_id: int = 0, console: bool = False, trigger: dict | None = None
+) -> list[StreamingQuery]:
+    """Start the queries that keep both stores of ``st`` (and the console, if wanted) from topic messages."""
     decoded = messages.decode_positions(source, keep_key=False)
     stats = link_stats_stream(decoded)
     queries = [start_raw_sink(decoded, st, trigger), start_stats_log(stats, st, run_id, trigger)]
     if console:
         queries.append(start_console(stats, st, trigger))
-    await_all(queries)
-    return st
+    return queries
 
 
 def current_link_stats(spark: SparkSession, st: StreamStores) -> DataFrame:
     """Newest revision of every (time, link) statistic in the log, without ids."""
-    return statslog.current_stats(stores.read_log(spark, st.log))
+    return statslog.current_stats(stores.read_log(spark, st.log, st.fmt))
 
 
 def raw_rows(spark: SparkSession, st: StreamStores) -> DataFrame:
-    return stores.read_raw_store(spark, st.raw)
+    return stores.read_raw_store(spark, st.raw, st.fmt)

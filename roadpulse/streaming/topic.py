@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from roadpulse import schemas
 
+# What one micro-batch takes at most, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = 1_000
+OFFSETS_PER_TRIGGER = 50_000_000
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch: a folder as is, a single file as a glob matching only it."""
@@ -36,14 +40,10 @@ def read_topic_stream(
 ) -> DataFrame:
     """Messages of a topic as a stream, from its earliest data (file topics) or as configured (Kafka)."""
     reader = spark.readStream.format(fmt)
-    if options:
-        reader = reader.options(**options)
     if fmt == "kafka":
-        return reader.load()
-    reader = reader.schema(schemas.MESSAGE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.load(stream_path(path))
+        return reader.options(**{"maxOffsetsPerTrigger": OFFSETS_PER_TRIGGER} | (options or {})).load()
+    reader = reader.schema(schemas.MESSAGE).option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER)
+    return reader.options(**(options or {})).load(stream_path(path))
 
 
 def as_messages(values: DataFrame, topic: str, partition: int | None = None) -> DataFrame:

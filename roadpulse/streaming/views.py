@@ -114,15 +114,29 @@ def read_alerts(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed speeds with a watermark
 
 
-def windowed_speed_stream(decoded: DataFrame, width: str = "30 seconds", delay: str = "10 minutes") -> DataFrame:
+# Messages reach the topic up to half an hour after the instant they describe.
+LATENESS = "31 minutes"
+
+# A time in seconds, beyond any run, that ends a topic.
+END_OF_TIME = 1e11
+
+
+def end_message(spark: SparkSession) -> DataFrame:
+    """A message to publish once a topic gets no more: it moves the watermark past all windows."""
+    return spark.range(1).select(F.encode(F.lit(f'{{"t":{END_OF_TIME}}}'), "utf-8").alias("value"))
+
+
+def windowed_speed_stream(decoded: DataFrame, width: str = "30 seconds", delay: str = LATENESS) -> DataFrame:
     """Records and mean speed per link in tumbling windows of simulation time, with a watermark.
 
     Simulation seconds are mapped to event time with ``timestamp_seconds``.
     Rows older than the watermark (``delay`` behind the latest time seen)
     are dropped, and a window's state is evicted once the watermark passes
-    its end, which is also when append mode emits it.
+    its end, which is also when append mode emits it. The last windows of a topic
+    stay open until later messages, or an ``end_message``, arrive. Rows whose ``t``
+    is null, NaN or beyond ``END_OF_TIME`` belong to no window.
     """
-    ok = decoded.where(F.col("t").isNotNull() & ~F.isnan("t") & (F.abs("t") < 1e12))
+    ok = decoded.where(F.abs("t") <= END_OF_TIME)
     timed = ok.withColumn("event_time", F.timestamp_seconds("t")).withWatermark("event_time", delay)
     agg = timed.groupBy(F.window("event_time", width).alias("w"), "link").agg(
         F.count(F.lit(1)).alias("records"), F.avg("v").alias("avg_speed")
@@ -136,7 +150,7 @@ def windowed_speed_stream(decoded: DataFrame, width: str = "30 seconds", delay:
     )
 
 
-def start_windowed_speed(messages_stream: DataFrame, path: str, checkpoint: str, delay: str = "10 minutes", trigger: dict | None = None) -> StreamingQuery:
+def start_windowed_speed(messages_stream: DataFrame, path: str, checkpoint: str, delay: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
     decoded = messages.decode_positions(messages_stream, keep_key=False)
     w = (
         windowed_speed_stream(decoded, delay=delay)

@@ -23,6 +23,9 @@ CASES = [
     (jobs.topic_roundtrip, jobs.TOPIC_ROUNDTRIP_SQL, None),
     (jobs.stream_vehicle_state_upsert, jobs.STREAM_VEHICLE_STATE_UPSERT_SQL, None),
     (jobs.speed_drop_alerts_stream, jobs.SPEED_DROP_ALERTS_STREAM_SQL, None),
+    (jobs.stream_windowed_speed_watermark, jobs.STREAM_WINDOWED_SPEED_SQL, None),
+    (jobs.stream_top_congested_live, jobs.STREAM_TOP_CONGESTED_SQL, [(1, True, True), (0, False, False)]),
+    (jobs.stream_vehicle_silences, jobs.STREAM_VEHICLE_SILENCES_SQL, None),
 ]
 
 
