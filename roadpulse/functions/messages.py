@@ -161,3 +161,47 @@ def status(value: str | Column = "value", parsed: str = "_p") -> Column:
         .when(absent("t") | absent("link"), "missing")
         .otherwise("ok")
     )
+
+
+# ---------------------------------------------------------------- lenient decoding
+
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
+
+def _lenient_number(field: Column) -> Column:
+    """A finite number, or one in quotes, as a double; else null."""
+    k, text = kind(field), F.try_variant_get(field, "$", "string")
+    quoted = F.when(text.rlike(_JSON_NUMBER), text.try_cast("double"))
+    number = F.when(_is_number(k), F.try_variant_get(field, "$", "double")).when(k == "STRING", quoted)
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def lenient_fields(value: str | Column = "value") -> Column:
+    """Struct of the nine position fields, or null when the text is neither one JSON object nor a list of one.
+
+    A key that is missing is looked for without regard to case. Numbers may be
+    quoted; NaN, infinities and whatever else does not fit become null.
+    """
+    text = text_of(value)
+    in_list = text.rlike(r"\A\s*\[")
+    lists = _wrapped(F.when(in_list, text).otherwise(F.concat(F.lit("["), text, F.lit("]"))), '{"m":[', "ARRAY<ARRAY<MAP<STRING, VARIANT>>>", '],"z":1}')
+    one = (F.size(lists) == 1) & (F.size(F.get(lists, F.lit(0))) == 1)
+    found = F.when(one, F.get(F.get(lists, F.lit(0)), F.lit(0)))
+
+    def typed(keys: Column) -> Column:
+        def field(name: str) -> Column:
+            alike = F.map_values(F.map_filter(keys, lambda k, _: F.lower(k) == name))
+            return F.when(F.map_contains_key(keys, name), keys[name]).otherwise(F.get(alike, F.lit(0)))
+
+        def string(name: str) -> Column:
+            return F.when(kind(field(name)) == "STRING", F.try_variant_get(field(name), "$", "string"))
+
+        raw = F.regexp_extract(text, r'(?i)"name"\s*:\s*([-+.\w]+)', 1)
+        dn = _lenient_number(field("dn"))
+        made = {c: string(c) for c in _STRING_FIELDS} | {c: _lenient_number(field(c)) for c in _NUMBER_FIELDS}
+        made["name"] = F.coalesce(string("name"), F.when(_is_number(kind(field("name"))), raw))
+        made["dn"] = F.when(dn == F.floor(dn), dn.try_cast("int"))
+        return F.struct(*[made[c].alias(c) for c in schemas.POSITION_COLUMNS])
+
+    # the lambda binds the parsed map, so a message is parsed once for all fields
+    return F.get(F.transform(F.filter(F.array(found), lambda m: m.isNotNull()), typed), F.lit(0))

@@ -23,6 +23,8 @@ def moving_positions(positions: DataFrame) -> DataFrame:
     return positions.where(is_moving("v"))
 
 
+SCAN_TRAJECTORIES_SQL = "SELECT name, dn, orig, dest, t, link, x, s, v FROM trajectories"
+
 MOVING_POSITIONS_SQL = """
 SELECT name, dn, orig, dest, t, link, x, s, v
 FROM trajectories WHERE v > 0 AND NOT isnan(v)
@@ -77,6 +79,23 @@ FROM ({LINK_STATS_SQL}) s GROUP BY link
 """
 
 
+def link_report(stats: DataFrame) -> DataFrame:
+    """The congestion of every link, with the records behind it."""
+    return stats.groupBy("link").agg(
+        F.avg("vcount").alias("avg_density"),
+        F.avg("vspeed").alias("avg_speed"),
+        F.max("vcount").alias("max_vehicles"),
+        F.sum("vcount").alias("total_records"),
+    )
+
+
+LINK_REPORT_SQL = f"""
+SELECT link, avg(vcount) AS avg_density, avg(vspeed) AS avg_speed, max(vcount) AS max_vehicles,
+       CAST(sum(vcount) AS BIGINT) AS total_records
+FROM ({LINK_STATS_SQL}) s GROUP BY link
+"""
+
+
 def avg_speed_per_link(stats: DataFrame) -> DataFrame:
     """Per link: mean of per-instant mean speeds and total records, fastest first.
 

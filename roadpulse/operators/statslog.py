@@ -87,12 +87,7 @@ ORDER BY avg_speed DESC NULLS LAST, link ASC NULLS FIRST
 
 def congestion_from_raw_log(log: DataFrame) -> DataFrame:
     """The rollup read straight off the log: every revision and retried copy counts as a statistic."""
-    return log.groupBy("link").agg(
-        F.avg("vcount").alias("avg_density"),
-        F.avg("vspeed").alias("avg_speed"),
-        F.max("vcount").alias("max_vehicles"),
-        F.sum("vcount").alias("total_records"),
-    )
+    return linkstats.link_report(log)
 
 
 CONGESTION_FROM_RAW_LOG_SQL = """

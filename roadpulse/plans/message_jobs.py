@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.errors import NotFoundError
-from roadpulse.operators import messages
+from roadpulse.operators import curation, messages
 from roadpulse.plans import reports
+from roadpulse.plans.network_jobs import road_links
 from roadpulse.plans.trajectory_jobs import positions
+from roadpulse.session import new_work_dir
 from roadpulse.sources.tables import read_messages, table_path
 
 
@@ -35,6 +37,14 @@ def dedup_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.dedup_resent_messages(topic_snapshot(spark, data_dir))
 
 
+def curate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean position table made from the topic; messages of no use go to a quarantine table beside it."""
+    root = new_work_dir(spark, "curated")
+    repaired = curation.repair_positions(topic_snapshot(spark, data_dir), road_links(spark, data_dir))
+    curation.write_curated(repaired, f"{root}/positions", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/positions")
+
+
 def late_message_report(spark: SparkSession, data_dir: str, lag: float = 30.0) -> DataFrame:
     return messages.late_message_report(topic_snapshot(spark, data_dir), lag)
 

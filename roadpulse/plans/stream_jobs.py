@@ -105,6 +105,17 @@ def replay_trajectories_to_topic(
     return replay.read_published(spark, f"{work}/topic")
 
 
+def replay_run_to_link_report(
+    spark: SparkSession, data_dir: str, interval: float = 0.0, batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER,
+    store_fmt: str = "parquet",
+) -> DataFrame:
+    """Replay the recording through topic, streaming job and stores; report congestion per link from what was stored."""
+    st = replay.replay_to_stores(
+        spark, positions(spark, data_dir), new_work_dir(spark, "replay-run"), interval, batches_per_trigger, store_fmt=store_fmt
+    )
+    return linkstats.link_report(pipeline.current_link_stats(spark, st))
+
+
 def topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish moving rows to a file topic, read it back as a stream (twice, resuming), decode."""
     root = new_work_dir(spark, "roundtrip")

@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
+from roadpulse.errors import NotFoundError
 from roadpulse.functions.messages import encode_value
 from roadpulse.operators import linkstats
 from roadpulse.session import bounded_broadcast
-from roadpulse.streaming.topic import publish
+from roadpulse.sources.stores import path_exists
+from roadpulse.streaming.pipeline import StreamStores, start_stores
+from roadpulse.streaming.topic import publish, read_topic_stream
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +130,44 @@ def replay(
     return n_batches
 
 
+def replay_to_stores(
+    spark: SparkSession,
+    positions: DataFrame,
+    root: str,
+    interval: float = 1.0,
+    batches_per_trigger: int = 1,
+    fmt: str = "parquet",
+    publish_options: dict | None = None,
+    read_options: dict | None = None,
+    store_fmt: str = "parquet",
+) -> StreamStores:
+    """Replay a recording to a topic while a streaming job reads it into the raw store and the statistics log.
+
+    The topic is a folder under ``root``, or with ``fmt="kafka"`` the one that the
+    two sets of options reach. The job ends once the last snapshot is stored;
+    raises ``NotFoundError`` when a store was not written.
+    """
+    if "t" not in positions.columns:
+        raise ValueError("source lacks required column t")
+    st, topic = StreamStores(f"{root}/stores", store_fmt), f"{root}/topic"
+    source = read_topic_stream(spark, f"{topic}/trigger_id=*", fmt, read_options)
+    queries = start_stores(source, st, trigger={"processingTime": "1 second"})
+    try:
+        replay(
+            spark, positions, topic, f"{root}/replay", interval=interval, encode=True,
+            fmt=fmt, options=publish_options, batches_per_trigger=batches_per_trigger,
+        )
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    for store in (st.raw, st.log):
+        if not path_exists(spark, store):
+            raise NotFoundError(f"nothing was stored in {store}")
+    return st
+
+
 def _with_batch(rows: DataFrame, ticks_per_batch: int) -> DataFrame:
     batch = F.floor((F.col("tick") - 1) / int(ticks_per_batch)).cast("bigint")
     return rows.select(batch.alias("batch_id"), "tick", *schemas.POSITION_COLUMNS)
