@@ -128,15 +128,17 @@ def typed_field(name: str, field: Column, value: Column) -> Column:
     return F.when(fits(name, field), F.try_variant_get(field, "$", target.simpleString()))
 
 
-def decoded_columns(value: str | Column = "value", parsed: str = "_p") -> list[Column]:
-    """The nine typed position columns from a column holding ``parse(value)``.
+def decoded_columns(
+    value: str | Column = "value", parsed: str = "_p", fields: list[str] | tuple[str, ...] = tuple(schemas.POSITION_COLUMNS)
+) -> list[Column]:
+    """Typed position columns from a column holding ``parse(value, fields)``.
 
     A message that is not a single JSON object (or not UTF-8, or empty)
-    gives nine nulls.
+    gives nulls only.
     """
     v = F.col(value) if isinstance(value, str) else value
     p = F.col(parsed)
-    return [F.when(p.isNotNull(), typed_field(f, p[f], v)).alias(f) for f in schemas.POSITION_COLUMNS]
+    return [F.when(p.isNotNull(), typed_field(f, p[f], v)).alias(f) for f in fields]
 
 
 STATUSES = ("empty", "malformed", "type", "missing", "ok")

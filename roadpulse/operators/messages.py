@@ -20,10 +20,15 @@ from roadpulse.functions import messages as msg
 OFFSET_BLOCK = 1 << 20
 
 
-def decode_positions(messages: DataFrame, keep_key: bool = True) -> DataFrame:
-    """One typed position row per message, with ``partition`` and ``offset`` when ``keep_key``."""
-    parsed = messages.select("partition", "offset", "value", msg.parse("value").alias("_p"))
-    cols = (["partition", "offset"] if keep_key else []) + msg.decoded_columns("value", "_p")
+def decode_positions(
+    messages: DataFrame, keep_key: bool = True, fields: list[str] | tuple[str, ...] = tuple(schemas.POSITION_COLUMNS)
+) -> DataFrame:
+    """One typed position row per message, with ``partition`` and ``offset`` when ``keep_key``.
+
+    Name the ``fields`` that are needed where not all are: the others are then not parsed.
+    """
+    parsed = messages.select("partition", "offset", "value", msg.parse("value", fields).alias("_p"))
+    cols = (["partition", "offset"] if keep_key else []) + msg.decoded_columns("value", "_p", fields)
     return parsed.select(*cols)
 
 
@@ -60,10 +65,10 @@ def split_by_quality(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine(messages: DataFrame, raw_path: str, quarantine_path: str, fmt: str = "parquet") -> None:
-    """Append usable messages to the raw store and write the rest, with status, to quarantine."""
+    """Write usable messages as position rows, and the rest with status to quarantine; a rerun replaces both."""
     good, bad = split_by_quality(messages)
-    good.write.mode("append").format(fmt).save(raw_path)
-    bad.write.mode("append").format(fmt).save(quarantine_path)
+    good.write.mode("overwrite").format(fmt).save(raw_path)
+    bad.write.mode("overwrite").format(fmt).save(quarantine_path)
 
 
 def dedup_resent_messages(messages: DataFrame) -> DataFrame:
@@ -113,8 +118,6 @@ def raw_positions(messages: DataFrame) -> DataFrame:
     return decode_positions(messages, keep_key=False)
 
 
-
-
 # Reference SQL (DuckDB dialect) stating what the message operators return.
 MESSAGE_FIELDS_SQL = """
 WITH m AS (SELECT "partition", "offset", value, try(decode(value)) AS txt FROM position_messages),

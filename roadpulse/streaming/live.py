@@ -102,7 +102,7 @@ def start_silences(
     message can join two spells or start one, but never split one.
     """
     usable = "name IS NOT NULL AND link IS NOT NULL AND abs(t) < double('inf') AND v > 0 AND NOT isnan(v)"
-    decoded = messages.decode_positions(messages_stream).where(usable)
+    decoded = messages.decode_positions(messages_stream, fields=["name", "t", "link", "v"]).where(usable)
 
     def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
         rows = new if old is None else old.unionByName(new)

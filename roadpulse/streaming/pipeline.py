@@ -118,7 +118,7 @@ def start_stores(
 ) -> list[StreamingQuery]:
     """Start the queries that keep both stores of ``st`` (and the console, if wanted) from topic messages."""
     decoded = messages.decode_positions(source, keep_key=False)
-    stats = link_stats_stream(decoded)
+    stats = link_stats_stream(messages.decode_positions(source, keep_key=False, fields=["t", "link", "v"]))
     queries = [start_raw_sink(decoded, st, trigger), start_stats_log(stats, st, run_id, trigger)]
     if console:
         queries.append(start_console(stats, st, trigger))

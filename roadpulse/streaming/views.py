@@ -35,7 +35,7 @@ def _latest_per_vehicle(rows: DataFrame) -> DataFrame:
 
 def start_vehicle_state(messages_stream: DataFrame, path: str, checkpoint: str, buckets: int = 64, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each vehicle's latest decoded position (greatest t, then partition and offset) into ``path``."""
-    decoded = messages.decode_positions(messages_stream).where(
+    decoded = messages.decode_positions(messages_stream, fields=["name", "t", "link", "x", "v"]).where(
         F.col("name").isNotNull() & F.col("t").isNotNull() & ~F.isnan("t")
     )
 
@@ -75,7 +75,7 @@ def start_speed_alerts(
     re-judged. An alert cleared by later rows stays as a row with ``alert``
     false, which ``read_alerts`` leaves out.
     """
-    stats = link_stats_stream(messages.decode_positions(messages_stream, keep_key=False))
+    stats = link_stats_stream(messages.decode_positions(messages_stream, keep_key=False, fields=["t", "link", "v"]))
     net = bounded_broadcast(road_links.select("link", "free_flow_speed").where(F.col("link").isNotNull()))
     key = ["time", "link"]
 
@@ -151,7 +151,7 @@ def windowed_speed_stream(decoded: DataFrame, width: str = "30 seconds", delay:
 
 
 def start_windowed_speed(messages_stream: DataFrame, path: str, checkpoint: str, delay: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    decoded = messages.decode_positions(messages_stream, keep_key=False)
+    decoded = messages.decode_positions(messages_stream, keep_key=False, fields=["t", "link", "v"])
     w = (
         windowed_speed_stream(decoded, delay=delay)
         .writeStream.outputMode("append")
@@ -180,12 +180,12 @@ def start_heavy_links(messages_stream: DataFrame, path: str, checkpoint: str, k:
     previous summary and reduced back to ``k`` counters; each estimate is at
     most N / (k + 1) below the true count, N being the rows seen.
     """
-    decoded = messages.decode_positions(messages_stream, keep_key=False).where(F.col("link").isNotNull())
+    decoded = messages.decode_positions(messages_stream, keep_key=False, fields=["link"]).where(F.col("link").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        counts = batch.groupBy("link").agg(F.count(F.lit(1)).alias("n"))
-        seen = batch.count()
+        counts = batch.groupBy("link").agg(F.count(F.lit(1)).alias("n")).persist()
+        seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
         prev_n, prev = 0, None
         if stores.path_exists(spark, path):
             versions = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
@@ -198,6 +198,7 @@ def start_heavy_links(messages_stream: DataFrame, path: str, checkpoint: str, k:
         reduced = _merge_summary(merged, k).withColumn("total", F.lit(prev_n + seen).cast("bigint"))
         out = reduced.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+        counts.unpersist()
 
     w = decoded.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()

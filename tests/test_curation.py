@@ -1,6 +1,6 @@
 import os
 
-from roadpulse.operators import curation
+from roadpulse.operators import curation, messages
 from roadpulse.schemas import MESSAGE
 from tests.conftest import rows_of_spark
 
@@ -41,3 +41,14 @@ def test_a_position_is_kept_once_and_reruns_add_nothing(spark, scratch):
     kept = spark.read.parquet(clean).select("offset", "name", "t", "v")
     assert sorted(rows_of_spark(kept)) == [(0, "a", 5.0, 1.0), (2, "b", 5.0, 3.0)]
     assert rows_of_spark(spark.read.parquet(aside).select("offset", "value", "reason")) == [(3, b"oops", "unreadable")]
+
+
+def test_quarantine_holds_what_the_raw_store_lacks_also_after_a_rerun(spark, scratch):
+    # Made-up messages: one is fine, one lacks its link, one is no JSON.
+    topic = _messages(spark, [b'{"name":"a","t":5,"link":"AB","v":1}', b'{"name":"a","t":5}', b"oops"])
+    raw, aside = os.path.join(scratch, "raw"), os.path.join(scratch, "aside")
+    for _ in range(2):
+        messages.write_quarantine(topic, raw, aside)
+    assert rows_of_spark(spark.read.parquet(raw).select("name", "t", "link", "v")) == [("a", 5.0, "AB", 1.0)]
+    bad = spark.read.parquet(aside).select("offset", "value", "status")
+    assert sorted(rows_of_spark(bad)) == [(1, b'{"name":"a","t":5}', "missing"), (2, b"oops", "malformed")]

@@ -1,10 +1,13 @@
 import pytest
 
+from roadpulse.errors import MissingColumnError
 from roadpulse.operators import linkstats
 from roadpulse.plans import trajectory_jobs as jobs
+from roadpulse.schemas import POSITION
 from tests.conftest import assert_same_rows, sf_dir
 
 CASES = [
+    (jobs.scan_trajectories, linkstats.SCAN_TRAJECTORIES_SQL, False),
     (jobs.moving_positions, linkstats.MOVING_POSITIONS_SQL, False),
     (jobs.snapshot_at, linkstats.SNAPSHOT_AT_SQL, False),
     (jobs.link_stats, linkstats.LINK_STATS_SQL, False),
@@ -39,3 +42,27 @@ def test_approximate_distinct_vehicles_are_within_five_percent(spark):
     found = {(r.hour, r.link): r.vehicles_estimate for r in jobs.approx_distinct_vehicles_per_link(spark, d).collect()}
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
+def test_quantiles_are_speeds_of_the_right_rank(spark):
+    d = sf_dir("sf0.001")
+    speeds = {}
+    for r in jobs.moving_positions(spark, d).select("link", "v").collect():
+        speeds.setdefault(r.link, []).append(r.v)
+    found = jobs.speed_quantiles_per_link(spark, d).collect()
+    assert {r.link: r.records for r in found} == {link: len(v) for link, v in speeds.items()}
+    for r in found:
+        for q, value in ((0.5, r.p50), (0.85, r.p85)):
+            assert value in speeds[r.link]
+            rank = sum(v <= value for v in speeds[r.link])
+            assert abs(rank - q * r.records) <= 0.01 * r.records + speeds[r.link].count(value)
+
+
+def test_scan_casts_what_fits_and_fills_what_is_missing(spark, scratch):
+    # made-up export with text for numbers and without most columns
+    spark.createDataFrame([("5.0", "7"), ("oops", None)], "t string, dn string").write.parquet(f"{scratch}/trajectories.parquet")
+    rows = jobs.scan_trajectories(spark, scratch)
+    assert rows.schema == POSITION and {(r.t, r.dn, r.link) for r in rows.collect()} == {(5.0, 7, None), (None, None, None)}
+    spark.createDataFrame([(1.0,)], "v double").write.parquet(f"{scratch}/b/trajectories.parquet")
+    with pytest.raises(MissingColumnError):
+        jobs.scan_trajectories(spark, f"{scratch}/b")

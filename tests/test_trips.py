@@ -59,3 +59,10 @@ def test_write_validated_splits_rows(spark, scratch):
     want = dict(rows_of_sql(d, f"SELECT status, count(*) FROM ({quality.VALIDATE_TRAJECTORIES_SQL}) v GROUP BY 1"))
     assert n_ok == want.get("ok", 0)
     assert {r.status: r["count"] for r in q.groupBy("status").count().collect()} == {k: v for k, v in want.items() if k != "ok"}
+
+
+def test_writing_without_repeats_twice_keeps_each_row_once(spark, scratch):
+    d = sf_dir("odd")
+    for _ in range(2):
+        jobs.write_dedup_trajectories(spark, d, f"{scratch}/out")
+    assert_same_rows(spark.read.parquet(f"{scratch}/out"), d, quality.DEDUP_TRAJECTORIES_SQL)
