@@ -6,8 +6,8 @@ itself, so its own label is among the candidates and a step refers to its input
 once: the plan grows by one join and one grouped minimum a step. Steps follow
 shortcuts, edges that stand for up to ``2 ** doublings`` links, so that few of
 them cross the network. After ``STEPS_PER_SAVE`` steps the labels go to the
-session's checkpoint folder, which cuts the lineage, and the loop ends once
-nothing changed since they were last saved.
+session's checkpoint folder, which cuts the lineage, and the loop ends once one
+more step would change nothing.
 """
 
 from __future__ import annotations
@@ -32,10 +32,9 @@ def _fixpoint(labels: DataFrame, step: Callable[[DataFrame], DataFrame], jump: C
         after = jump(current) if jump else current
         for _ in range(STEPS_PER_SAVE):
             after = step(after)
-        after = saved(after)
-        if after.join(current, current.columns, "left_anti").isEmpty():
-            return after
-        current = after
+        current = saved(after)
+        if step(current).join(current, current.columns, "left_anti").isEmpty():
+            return current
 
 
 def _shortcuts(nodes: DataFrame, edges: DataFrame, doublings: int = DOUBLINGS) -> DataFrame:
