@@ -1,7 +1,7 @@
 """Line-first quality rules.
 
-Every line is judged on its own: unpunctuated symbol noise, navigation bars,
-boilerplate notices, shouting and stuttering lines fail. Failed lines are cut,
+Every line is judged on its own: one that consists to a good part of symbol noise,
+navigation bars, boilerplate notices or stuttering fails. Failed lines are cut,
 and a document that loses too large a share of its text is rejected, as is one
 that is too short or repeats itself. Only built-in SQL functions are used, so
 the rules run inside the JVM in one pass without a shuffle.
@@ -26,7 +26,7 @@ PLACE_BITS = 24
 
 SYMBOLS = r"[#*$%&|<>]"
 
-#: A line fails when any of these is found in it.
+#: A line is suspected when any of these is found in it.
 LINE_RULES = {
     # words with runs of symbols or exclamation marks hung on them, three times in a line
     "punctuation": r"(?:[#*$%&!?~^=]{2,}[^#*$%&!?~^=]++){2}[#*$%&!?~^=]{2,}",
@@ -39,6 +39,19 @@ LINE_RULES = {
     r"|accept (?:all )?cookies|enable javascript|subscribe to our newsletter|lorem ipsum)\b",
 }
 
+#: A suspected line fails when noise makes up this share of its characters, so that
+#: one slip or one mention does not cost a long paragraph.
+MIN_NOISE_SHARE = 0.3
+
+#: What counts as noise in a suspected line. Entries of a menu are short; prose between two bars is none.
+NOISE = "|".join([
+    r"(?:[|·•»>] [^|·•»>]{0,80}+){3,}+",
+    r"(?<!\S)(\S++)(?: \1(?!\S)){3,}+",
+    LINE_RULES["boilerplate"].replace("(?i)", "(?i:") + ")",
+])
+#: Words with symbols hung on them count only where the punctuation rule finds enough of them.
+MARKED_WORD = r"(?<![^\s#*$%&!?~^=])[^\s#*$%&!?~^=]*+[#*$%&!?~^=]{2,}+"
+
 
 def _has_word(line: Column) -> Column:
     return line.rlike(r"[^\x20\x09-\x0D]")
@@ -105,10 +118,13 @@ def _windows(words: Column) -> Column:
 
 
 def _fails(line: Column) -> Column:
-    failed = F.lit(False)
+    suspected = F.lit(False)
     for rule in LINE_RULES.values():
-        failed = failed | line.rlike(rule)
-    return failed
+        suspected = suspected | line.rlike(rule)
+    rest = F.when(
+        line.rlike(LINE_RULES["punctuation"]), F.regexp_replace(line, f"{NOISE}|{MARKED_WORD}", "")
+    ).otherwise(F.regexp_replace(line, NOISE, ""))
+    return suspected & (F.length(rest) <= (1 - MIN_NOISE_SHARE) * F.length(line))
 
 
 def judge_quality(docs: DataFrame, verdict: str = "verdict", kept_only: bool = False) -> DataFrame:

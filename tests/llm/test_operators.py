@@ -88,6 +88,18 @@ def test_line_rules(spark, line, passes):
     assert row.verdict.kept and row.verdict.clean_text == (f"{prose}\n{line}" if passes else prose)
 
 
+@pytest.mark.parametrize(
+    "noise",
+    ["de de de de", "our privacy policy", "**one** and **two**", "a > b, b > c and c > d", "Home | News | Sport | Contact"],
+)
+def test_long_lines_outweigh_a_little_noise(spark, noise):
+    prose = " ".join(f"word{k}" for k in range(120))
+    rows = [(1, f"{prose} {noise} {prose.upper()}"), (2, f"{prose}\n{' '.join([noise] * 9)}")]
+    found = quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id int, text string")).orderBy("doc_id").collect()
+    assert found[0].verdict.kept and found[0].verdict.clean_text == rows[0][1]
+    assert found[1].verdict.clean_text == prose
+
+
 def test_line_dedup(docs, texts):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     holders = defaultdict(set)
