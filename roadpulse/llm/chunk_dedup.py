@@ -1,8 +1,9 @@
 """Remove passages that an earlier document holds, chunk by chunk.
 
-Texts are cut where a rolling hash of the last bytes is small. The cuts depend on
-the text around them only, so an insertion shifts no chunk but its own, and a
-copied passage has the same chunks in every document. Chunks are compared by
+Texts are cut where a rolling hash of the last bytes is smaller than at all places
+close by. The cuts depend on the text around them only, so an insertion shifts no
+chunk but its own, and a copied passage has the same chunks in every document. No
+two cuts are close together, so every chunk is long enough to be compared. Chunks are compared by
 digest, and each stays where it first stands: in the document with the smallest
 ``doc_id``, at its first place there.
 """
@@ -15,38 +16,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.repeats import signed, surplus_units
-from roadpulse.llm.rolling import gear_hashes
+from roadpulse.llm.rolling import gear_hashes, sliding_minimum
 from roadpulse.llm.texts import free_name, read_table, row_function
 
-#: Bytes between two cuts, on average. A passage of 50 words holds several chunks.
-MEAN_CHUNK = 40
-#: Shorter chunks are common turns of phrase and always stay.
+#: The least length of a chunk, unless the whole text is shorter; the mean is twice that.
+#: A passage of 50 words holds several chunks.
 MIN_CHUNK = 24
 #: Chunks are many, so their filters are larger than those of lines.
 FILTER_BITS = 1 << 28
 
 
 def chunks(text: bytes) -> list[bytes]:
-    """``text`` cut after each byte whose rolling hash is small."""
-    cuts = np.flatnonzero(gear_hashes(text) < (1 << 32) // MEAN_CHUNK) + 1
+    """``text`` cut after each byte whose rolling hash is the first smallest within ``MIN_CHUNK`` bytes."""
+    width = 2 * MIN_CHUNK + 1
+    if len(text) < width:
+        return [text] if text else []
+    hashes = gear_hashes(text).astype(np.uint64) << np.uint64(32) | np.arange(len(text), dtype=np.uint64)
+    cuts = np.flatnonzero(sliding_minimum(hashes, width) == hashes[MIN_CHUNK:-MIN_CHUNK]) + MIN_CHUNK + 1
     edges = [0, *cuts.tolist(), len(text)]
-    return [text[a:b] for a, b in zip(edges, edges[1:]) if a < b]
-
-
-def long_chunks(text: bytes) -> list[bytes]:
-    return [c for c in chunks(text) if len(c) >= MIN_CHUNK]
+    return [text[a:b] for a, b in zip(edges, edges[1:])]
 
 
 def _cut(text: bytes | None, surplus: list[int] | None) -> dict:
     seen = set(surplus or ())
     parts, kept, removed = chunks(text or b""), [], 0
     for part in parts:
-        if len(part) >= MIN_CHUNK:
-            mark = signed(xxhash.xxh3_64_intdigest(part))
-            if mark in seen:
-                removed += 1
-                continue
-            seen.add(mark)
+        mark = signed(xxhash.xxh3_64_intdigest(part))
+        if mark in seen:
+            removed += 1
+            continue
+        seen.add(mark)
         kept.append(part)
     clean = b"".join(kept)
     return {
@@ -66,7 +65,7 @@ def drop_repeated_chunks(docs: DataFrame, filter_bits: int = FILTER_BITS) -> Dat
     """
     surplus, name = free_name(docs, "surplus"), free_name(docs, "chunks")
     schema = "struct<n_chunks:bigint,n_removed:bigint,removed_bytes:bigint,clean_text:string>"
-    repeated = surplus_units(docs, long_chunks, filter_bits).withColumnRenamed("surplus", surplus)
+    repeated = surplus_units(docs, chunks, filter_bits).withColumnRenamed("surplus", surplus)
     return docs.join(repeated, "doc_id", "left").select(
         *docs.columns, row_function(schema, _cut)(F.col("text").cast("binary"), F.col(surplus)).alias(name)
     )

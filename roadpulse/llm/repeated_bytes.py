@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.repeats import maybe_repeated, seen_twice, signed
-from roadpulse.llm.rolling import SPAN, gear_hashes
+from roadpulse.llm.rolling import SPAN, gear_hashes, sliding_minimum
 from roadpulse.llm.texts import free_name, ids_and_texts, map_rows, read_table, row_function
 from roadpulse.session import checkpoint_root
 
@@ -29,23 +29,13 @@ LENGTH = 400
 SORTED_AT_ONCE = 1 << 15
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(values)] = values
-    blocks = blocks.reshape(-1, width)
-    after = np.minimum.accumulate(blocks, 1).ravel()
-    before = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    n = len(values) - width + 1
-    return np.minimum(before[:n], after[width - 1 : width - 1 + n])
-
-
 def stretches(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int]]:
     """(first window, number of windows, anchor) of each run of windows with one anchor."""
     if len(text) < length:
         return []
     mixed = (gear_hashes(text) * np.uint32(0x9E3779B1)).astype(np.uint64) << np.uint64(32)
     ends = mixed[SPAN - 1 :] | np.arange(len(text) - SPAN + 1, dtype=np.uint64)
-    anchors = (_sliding_minimum(ends, length - SPAN + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    anchors = (sliding_minimum(ends, length - SPAN + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.r_[0, np.flatnonzero(np.diff(anchors)) + 1]
     return list(zip(first.tolist(), np.diff(np.r_[first, len(anchors)]).tolist(), anchors[first].tolist()))
 

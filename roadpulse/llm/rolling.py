@@ -16,3 +16,14 @@ def gear_hashes(text: bytes) -> np.ndarray:
         longer[k:] += hashes[:-k] << np.uint32(k)
         hashes = longer
     return hashes
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` consecutive values."""
+    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
+    blocks[: len(values)] = values
+    blocks = blocks.reshape(-1, width)
+    after = np.minimum.accumulate(blocks, 1).ravel()
+    before = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
+    n = len(values) - width + 1
+    return np.minimum(before[:n], after[width - 1 : width - 1 + n])

@@ -246,6 +246,13 @@ def test_chunks_keep_first_copies(docs, texts):
     assert {r.doc_id: (r.chunks.n_chunks, r.chunks.n_removed) for r in found} == want
 
 
+def test_whole_copies_leave_no_scraps(spark, texts):
+    rows = [(k, t) for k, (_, t) in enumerate(texts[:30])]
+    copies = spark.createDataFrame(rows + [(k + 100, t) for k, t in rows], "doc_id int, text string")
+    found = chunk_dedup.drop_repeated_chunks(copies, filter_bits=1 << 20).where("doc_id >= 100").collect()
+    assert {r.chunks.clean_text for r in found} == {""}
+
+
 def test_chunks_resist_insertions():
     text = " ".join(f"word{k * k % 977}" for k in range(800)).encode()
     assert len(set(chunk_dedup.chunks(text)) - set(chunk_dedup.chunks(text[:3000] + b"new" + text[3000:]))) <= 3
