@@ -1,8 +1,9 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A
-window of a text that compresses shorter with the toxic dictionary than with the
-ordinary one is closer to toxic text. The gains of all windows of a document give
+Two zstandard dictionaries are put together from labelled text. Both hold a little
+ordinary text, the toxic one also beginnings of words that toxic text has far more
+often. A window of a text that compresses shorter with the toxic dictionary holds
+such words; rare ones, and toxic passages in ordinary words, give no gain. The gains of all windows of a document give
 a score, with its threshold calibrated on labelled documents.
 """
 
