@@ -4,12 +4,14 @@ The word sequences of all licence templates are held in one suffix automaton.
 Streaming a document through it gives, for every word, the longest run ending
 there that stands in some template (the matching statistics). Long runs are
 chained, template by template, into the stretch of the document that the
-template covers, so a notice is found even with words changed or left out.
+template covers, so a notice is found even with words changed or left out. A second
+automaton holds whole licence texts, of which a quoted clause is enough.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +39,46 @@ TEMPLATES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
             " is hereby granted"),
-    ("cc-by", "licensed under CC BY 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
     ("cc0", "dedicated to the public domain under CC0 1.0 Universal"),
     ("reserved", "all rights reserved"),
 ]
 
+#: The terms that a Creative Commons licence may add to attribution, short and in full.
+CC_TERMS = {
+    "": "", "-sa": "-ShareAlike", "-nd": "-NoDerivatives", "-nc": "-NonCommercial",
+    "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-NonCommercial-NoDerivatives",
+}
+for _short, _full in CC_TERMS.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        TEMPLATES.append((f"cc-by{_short}", f"licensed under CC BY{_short} {_version}"))
+        for _spelt in dict.fromkeys([  # older versions spell the terms in other ways
+            _full, _full.replace("NoDerivatives", "NoDerivs"),
+            _full.replace("ShareAlike", "Share Alike").replace("NoDerivatives", "No Derivative Works"),
+        ]):
+            TEMPLATES.append(
+                (f"cc-by{_short}", f"This work is licensed under a Creative Commons Attribution{_spelt} {_version}")
+            )
+
+#: Words that make another licence of a notice, so no chain passes over them.
+TERMS = frozenset(
+    b"nc sa nd noncommercial commercial sharealike share alike noderivatives noderivs derivatives derivative derivs".split()
+)
+
+#: Whole licence texts in ``license_texts`` and their labels.
+FULL_TEXTS = {
+    "mit": "mit", "bsd-3-clause": "bsd", "isc": "isc", "apache-2.0": "apache", "gpl-2": "gpl", "gpl-3": "gpl",
+    "lgpl-2.1": "lgpl", "lgpl-3": "lgpl", "mpl-2.0": "mpl", "cc0-1.0": "cc0",
+}
+
 MIN_MATCH = 3
 #: Words of a document that may stand between two matches of one chain.
 MAX_GAP = 8
 MIN_COVERAGE = 0.9
+#: A stretch quotes a full text if it shares this many words with it, and this share of its own words.
+MIN_QUOTED = 20
+MIN_QUOTED_SHARE = 0.8
+#: Shorter matches with full texts are turns of phrase.
+MIN_QUOTED_MATCH = 5
 
 
 class TemplateAutomaton:
@@ -63,7 +93,7 @@ class TemplateAutomaton:
         self.next: list[dict[bytes, int]] = [{}]
         self.longest, self.link = [0], [-1]
         self.ends: list[dict[int, int]] = [{}]
-        self.lengths = [len(t) for t in templates]
+        self.templates = templates
         for number, words in enumerate(templates):
             last = 0
             for at, word in enumerate(words):
@@ -143,14 +173,21 @@ class TemplateAutomaton:
             matches.append((len(words), length, state))
         return matches, places
 
-    def chains(self, matches) -> list[tuple[int, int, int, float]]:
-        """Best chain of each stretch: (template, first word, word after the last, share covered)."""
+    def chains(self, matches, words: list[bytes]) -> list[tuple[int, int, int, int]]:
+        """Best chain of each stretch of ``words``: (template, first word, word after the last, words covered).
+
+        A chain passes over no word of ``TERMS``, neither in the text nor in the template.
+        """
         found, open_chains = [], {}
         for until, length, state in matches:
             for number, end in self.ends[state].items():
                 first, start = until - length, end + 1 - length
                 chain = open_chains.get(number)
-                if chain and first - chain[1] <= MAX_GAP and end >= chain[2]:
+                if (
+                    chain and first - chain[1] <= MAX_GAP and end >= chain[2]
+                    and TERMS.isdisjoint(words[chain[1] : first])
+                    and TERMS.isdisjoint(self.templates[number][chain[2] : start])
+                ):
                     new = min(length, end + 1 - chain[2], until - chain[1])
                     open_chains[number] = (chain[0], until, end + 1, chain[3] + new)
                 else:
@@ -158,7 +195,21 @@ class TemplateAutomaton:
                         found.append((number, *chain))
                     open_chains[number] = (first, until, end + 1, length)
         found += [(number, *chain) for number, chain in open_chains.items()]
-        return [(n, first, until, covered / self.lengths[n]) for n, first, until, _, covered in found]
+        return [(n, first, until, covered) for n, first, until, _, covered in found]
+
+
+def _quotes(automaton: TemplateAutomaton, words: list[bytes]) -> list[tuple[int, int, int, int]]:
+    """Chains that quote a full text; where several overlap, those that cover most."""
+    matches = [m for m in automaton.scan(words)[0] if m[1] >= MIN_QUOTED_MATCH]
+    found = [
+        c for c in automaton.chains(matches, words)
+        if c[3] >= MIN_QUOTED and c[3] >= MIN_QUOTED_SHARE * (c[2] - c[1])
+    ]
+    best: list[tuple[int, int, int, int]] = []
+    for c in sorted(found, key=lambda c: -c[3]):
+        if all(c[3] == b[3] or c[2] <= b[1] or b[2] <= c[1] for b in best):
+            best.append(c)
+    return best
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -166,8 +217,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     Its fields: ``n_words``; ``places``, each place of a phrase of ``PHRASES`` as
     (first word, label); ``spans``, the stretches that cover at least
-    ``MIN_COVERAGE`` of a template, as (label, first word, word after the last,
-    share covered); and ``score``, the largest share of a template that any
+    ``MIN_COVERAGE`` of a template or quote a full text, as (label, first word, word
+    after the last, share covered); and ``score``, the largest share of a template that any
     stretch covers. Case of A-Z and punctuation do not matter. A null text has no
     words.
     """
@@ -175,20 +226,27 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     templates = [(label, letter_words(t.encode())) for label, t in TEMPLATES]
     templates += [(label, list(p)) for p, label in phrases.items()]
     labels = [label for label, _ in templates]
-    automaton = docs.sparkSession.sparkContext.broadcast(TemplateAutomaton([t for _, t in templates], phrases))
+    folder = files("roadpulse.llm") / "license_texts"
+    full = [letter_words((folder / f"{name}.txt").read_bytes()) for name in FULL_TEXTS]
+    full_labels = list(FULL_TEXTS.values())
+    automata = docs.sparkSession.sparkContext.broadcast(
+        (TemplateAutomaton([t for _, t in templates], phrases), TemplateAutomaton(full, {}))
+    )
 
     def find(text: bytes | None) -> dict:
         words = letter_words(text)
-        matches, places = automaton.value.scan(words)
-        spans = automaton.value.chains(matches) if matches else []
+        notices, texts = automata.value
+        matches, places = notices.scan(words)
+        spans = [(labels[n], a, b, c / len(notices.templates[n])) for n, a, b, c in notices.chains(matches, words)]
+        quotes = [(full_labels[n], a, b, c / len(texts.templates[n])) for n, a, b, c in _quotes(texts, words)]
         return {
             "n_words": len(words),
             "places": [{"first": first, "label": label} for first, label in sorted(places)],
             "spans": [
-                {"label": labels[n], "first": first, "until": until, "covered": covered}
-                for n, first, until, covered in spans if covered >= MIN_COVERAGE
+                {"label": label, "first": first, "until": until, "covered": covered}
+                for label, first, until, covered in [*(s for s in spans if s[3] >= MIN_COVERAGE), *quotes]
             ],
-            "score": 1.0 if places else min(1.0, max((c for *_, c in spans), default=0.0)),
+            "score": 1.0 if places else min(1.0, max((c for *_, c in spans + quotes), default=0.0)),
         }
 
     schema = (

@@ -286,6 +286,28 @@ def test_licenses(spark):
     assert labels == {1: ({"mit"}, {"mit"}), 2: (set(), set()), 3: (set(), {"cc-by-nc"}), 4: (set(), set()), 5: ({"gpl"}, {"gpl"})}
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", {"cc-by-nc-sa"}),
+        ("This work is hereby licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+        ("This work is licensed under a Creative Commons Attribution-Noncommercial-Share Alike 3.0 United States License", {"cc-by-nc-sa"}),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License", {"cc-by"}),
+        ("Photos are licensed under CC BY 3.0", {"cc-by"}),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+         " the Software.", {"mit"}),
+        ("Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products"
+         " derived from this software without specific prior written permission.", {"bsd"}),
+        ("You must cause any modified files to carry prominent notices stating that You changed the files; and You must"
+         " retain, in the Source form of any Derivative Works that You distribute, all copyright notices", {"apache"}),
+    ],
+)
+def test_license_variants_and_quoted_clauses(spark, text, labels):
+    """The works and owners are made up."""
+    found = licenses.find_licenses(spark.createDataFrame([(1, f"Some words before. {text} And after.")], "doc_id int, text string"))
+    assert {s.label for s in found.first().license.spans} == labels
+
+
 def test_line_marginals_sum_over_all_labellings():
     scores, change = [0.5, -1.0, 2.0, 0.1], [[0.3, -0.2], [0.1, 0.7]]
     total, good = 0.0, np.zeros(4)
