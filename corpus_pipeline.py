@@ -42,9 +42,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies.
+
+    Documents that share an id but not their text are told apart, and ordered by a
+    hash of the text. Documents without an id belong to no group and all stay.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("hash"))
+    key = free_name(docs, "row")
+    named = docs.where("doc_id is not null").withColumn(key, row)
+    groups = near_duplicate_groups(named.select(F.col(key).alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    kept = named.join(first, key, "left_semi").dropDuplicates([key]).select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from roadpulse.llm import (
     chunk_dedup,
     decontamination,
@@ -139,6 +140,15 @@ def test_near_duplicates(docs, texts):
     assert {r.doc_id: (int(r.fingerprint, 16), r.component_id) for r in found} == {i: (prints[i], roots[i]) for i in prints}
 
 
+def test_near_dedup_keeps_null_and_shared_ids(spark):
+    rng = random.Random(8)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(80)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, a), (3, b), (4, c), (4, c), (None, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(map(tuple, corpus_pipeline.near_dedup(spark, docs, "").collect()))
+    assert found == Counter([(1, a), (1, b), (4, c), (None, d), (None, a)])
+
+
 def test_close_pairs_connect_dense_clusters(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # so that cells are dealt out in pairs of blocks
     rng = random.Random(1)
