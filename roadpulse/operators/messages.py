@@ -10,7 +10,7 @@ per-block summary combined with a prefix over block numbers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -32,6 +32,11 @@ def decode_positions(
     return parsed.select(*cols)
 
 
+def decoded_field(value: str, field: str) -> Column:
+    """One typed field of a message."""
+    return F.get(F.transform(F.array(msg.parse(value, [field])), lambda p: msg.typed_field(field, p[field], F.col(value))), F.lit(0))
+
+
 def encode_positions(positions: DataFrame) -> DataFrame:
     """One JSON message value per position row, repeats included, no filter."""
     return positions.select(msg.encode_value().alias("value"))

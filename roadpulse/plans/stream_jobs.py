@@ -24,10 +24,13 @@ from roadpulse.streaming import live, pipeline, replay, views
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 
-# Batches that the replay jobs release per trigger: one hour of 5-second instants.
-# The jobs are not paced, since a recorded day would take a day; pass an interval
-# and one batch per trigger to replay at a steady pace.
-REPLAY_BATCHES_PER_TRIGGER = 720
+# Instants that the stored replay jobs release in one file. They do not wait between
+# instants, and a file for each would cost more than all the rest; with an interval they do both.
+TICKS_PER_FILE = 60
+
+
+def _pace(interval: float) -> dict:
+    return {"interval": interval, "batches_per_file": 1 if interval else TICKS_PER_FILE}
 
 
 def _topic(data_dir: str) -> str:
@@ -83,35 +86,45 @@ def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.current_link_stats(spark, st)
 
 
-def stream_replay(
-    spark: SparkSession, data_dir: str, ticks_per_batch: int = 1, interval: float = 0.0, batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER
-) -> DataFrame:
-    """Replay the trajectory export as a stream; returns every released row with its batch and tick."""
-    work = new_work_dir(spark, "replay")
-    replay.replay(spark, positions(spark, data_dir), f"{work}/out", work, ticks_per_batch, interval, batches_per_trigger=batches_per_trigger)
-    return replay.read_replay(spark, f"{work}/out")
+def stream_replay(spark: SparkSession, data_dir: str, ticks_per_batch: int = 1, interval: float = 0.0) -> DataFrame:
+    """Replay the trajectory export as a stream; returns every released row with its batch and tick.
 
+    A recorded day takes as many seconds as it has instants at an ``interval`` of 1; 0 does not wait.
+    """
+    out = f"{new_work_dir(spark, 'replay')}/out"
+    replay.replay(spark, positions(spark, data_dir), out, ticks_per_batch=ticks_per_batch, **_pace(interval))
+    return replay.read_replay(spark, out)
 
-def replay_trajectories_to_topic(
-    spark: SparkSession, data_dir: str, ticks_per_batch: int = 1, interval: float = 0.0,
-    batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER,
-) -> DataFrame:
+
+def replay_trajectories_to_topic(spark: SparkSession, data_dir: str, interval: float = 0.0) -> DataFrame:
     """Publish the moving trajectory rows as JSON messages, snapshot by snapshot; returns tick and value."""
-    work = new_work_dir(spark, "publish")
-    replay.replay(
-        spark, positions(spark, data_dir), f"{work}/topic", work, ticks_per_batch, interval,
-        encode=True, batches_per_trigger=batches_per_trigger,
+    topic = f"{new_work_dir(spark, 'publish')}/topic"
+    replay.replay(spark, positions(spark, data_dir), topic, encode=True, **_pace(interval))
+    return replay.read_published(spark, topic)
+
+
+def replay_resume_after_stop(spark: SparkSession, data_dir: str, interval: float = 0.0) -> DataFrame:
+    """Replay a recording to a lasting topic twice, the first time with a stop midway; returns what each tick sent.
+
+    The rows come from the stored topic: ``run``, ``tick``, ``t``, ``sent_count`` and the first and last offset.
+    """
+    recording, topic = positions(spark, data_dir), f"{new_work_dir(spark, 'lasting')}/topic"
+    pace = _pace(interval)
+    midway = linkstats.timeline(recording).count() // pace["batches_per_file"] // 2
+    for run, stop_after in ((1, midway), (1, None), (2, None)):
+        replay.replay(spark, recording, topic, f"run-{run}", encode=True, stop_after=stop_after, run_id=run, **pace)
+    stored = replay.read_published(spark, topic, "partition INT", "offset BIGINT", "run_id INT")
+    t = messages.decoded_field("value", "t")
+    return stored.groupBy(F.col("run_id").alias("run"), "tick").agg(
+        F.min(t).alias("t"), F.count(F.lit(1)).alias("sent_count"),
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
     )
-    return replay.read_published(spark, f"{work}/topic")
 
 
-def replay_run_to_link_report(
-    spark: SparkSession, data_dir: str, interval: float = 0.0, batches_per_trigger: int = REPLAY_BATCHES_PER_TRIGGER,
-    store_fmt: str = "parquet",
-) -> DataFrame:
+def replay_run_to_link_report(spark: SparkSession, data_dir: str, interval: float = 0.0, store_fmt: str = "parquet") -> DataFrame:
     """Replay the recording through topic, streaming job and stores; report congestion per link from what was stored."""
     st = replay.replay_to_stores(
-        spark, positions(spark, data_dir), new_work_dir(spark, "replay-run"), interval, batches_per_trigger, store_fmt=store_fmt
+        spark, positions(spark, data_dir), new_work_dir(spark, "replay-run"), store_fmt=store_fmt, **_pace(interval)
     )
     return linkstats.link_report(pipeline.current_link_stats(spark, st))
 
@@ -215,6 +228,12 @@ SELECT CAST(tick - 1 AS BIGINT) AS batch_id, CAST(tick AS BIGINT) AS tick,
 FROM trajectories p JOIN k ON p.t = k.t WHERE v > 0 AND NOT isnan(v)
 """
 
+REPLAY_RESUME_AFTER_STOP_SQL = f"""
+WITH sent AS (SELECT tick, t, count(*) AS n FROM ({STREAM_REPLAY_SQL}) r GROUP BY tick, t),
+ runs AS (SELECT run, tick, t, n, sum(n) OVER (ORDER BY run, tick) AS upto FROM sent, (VALUES (1), (2)) v(run))
+SELECT run, tick, t, n AS sent_count, CAST(upto - n AS BIGINT) AS first_offset, CAST(upto - 1 AS BIGINT) AS last_offset FROM runs
+"""
+
 TOPIC_ROUNDTRIP_SQL = "SELECT name, dn, orig, dest, t, link, x, s, v FROM trajectories WHERE v > 0 AND NOT isnan(v)"
 
 STREAM_VEHICLE_STATE_UPSERT_SQL = f"""

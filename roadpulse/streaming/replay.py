@@ -2,26 +2,20 @@
 
 The distinct instants of the whole table (moving or not) are numbered as
 ticks; the table of instants is bounded by the run length over the time
-step, so it is broadcast behind a size check. The moving rows are staged
-once, range-partitioned and sorted by tick, so that each trigger reads only
-the row groups of its own ticks through Parquet min/max pruning instead
-of rescanning the table.
-
-A ``rate-micro-batch`` source drives the triggers. Each releases one batch of
-ticks, or several where the caller asks for that; its output partition is
-overwritten by a retried trigger, so a restart neither loses nor repeats a
-snapshot. The stream does not end by itself; the job stops it once the
-batch holding the last tick has committed.
+step, so it is broadcast behind a size check. The moving rows are prepared
+once, in files of their own for each batch of ticks. A batch is then released
+by moving its files into the folder that readers watch: that takes no Spark
+job, so the pace is the caller's choice. A replay that was stopped goes on with
+the first batch that is still to be released, and loses or repeats nothing.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schemas
@@ -31,27 +25,12 @@ from roadpulse.operators import linkstats
 from roadpulse.session import bounded_broadcast
 from roadpulse.sources.stores import path_exists
 from roadpulse.streaming.pipeline import StreamStores, start_stores
-from roadpulse.streaming.topic import publish, read_topic_stream
+from roadpulse.streaming.release import Steps, stage
+from roadpulse.streaming.topic import publish, read_topic_stream, stage_messages
 
 log = logging.getLogger(__name__)
 
 
-def stage_moving_by_tick(positions: DataFrame, path: str) -> int:
-    """Write moving rows with their tick to ``path`` sorted by tick; return the number of ticks."""
-    ticks = linkstats.timeline(positions).persist()
-    n = ticks.agg(F.max("tick")).first()[0] or 0
-    moving = linkstats.moving_positions(positions).join(bounded_broadcast(ticks), "t")
-    (
-        moving.select("tick", *schemas.POSITION_COLUMNS)
-        .repartitionByRange("tick")
-        .sortWithinPartitions("tick")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-    ticks.unpersist()
-    return int(n)
-
-
 def _log_sent(counts: list[tuple[float, int]]) -> None:
     for t, n in counts:
         log.info("t=%s sent=%d", t, n)
@@ -60,74 +39,69 @@ def _log_sent(counts: list[tuple[float, int]]) -> None:
 def replay(
     spark: SparkSession,
     positions: DataFrame,
-    out_path: str,
-    work_dir: str,
+    path: str,
+    run: str = "replay",
     ticks_per_batch: int = 1,
     interval: float = 1.0,
+    batches_per_file: int = 1,
     encode: bool = False,
     topic: str = "traffic.positions",
     report: Callable[[list[tuple[float, int]]], None] | None = _log_sent,
-    timeout: float | None = None,
-    batches_per_trigger: int = 1,
+    stop_after: int | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    **columns: object,
 ) -> int:
-    """Release the moving rows of ``ticks_per_batch`` instants at a time, one ``interval`` for each instant.
-
-    Rows go to ``out_path``: position columns with their batch and tick, or, with
-    ``encode``, keyless JSON messages of a file topic plus the tick. With
-    ``encode`` and ``fmt="kafka"`` they go to the Kafka topic that ``options``
-    reach. A trigger costs much more than a batch, so an unpaced replay may
-    release ``batches_per_trigger`` batches at once; their rows are the same, but
-    a reader then sees them together. ``report`` receives the sent count of every
-    instant of a batch that sent any. Returns the number of triggers.
+    """Release the moving rows of ``ticks_per_batch`` instants at a time, one ``interval`` in seconds for each instant.
+
+    Rows go to files in ``path``: position columns with their batch and tick, or, with
+    ``encode``, keyless JSON messages of a file topic plus the tick and the constant
+    ``columns``. With ``encode`` and ``fmt="kafka"`` they go to the Kafka topic that
+    ``options`` reach, and ``path`` holds what is still to be sent. ``report`` receives the
+    sent count of every instant of a batch that sent any.
+
+    Every batch takes a file. Where nobody waits for the pace, ``batches_per_file`` saves
+    files: so many batches are then released at once.
+
+    ``stop_after`` ends the replay after so many releases. Call it again with the same
+    ``path`` and ``run`` to go on; a run that is complete adds nothing. Returns the number
+    of releases that this call went through.
     """
     if "t" not in positions.columns:
         raise ValueError("source lacks required column t")
-    k = int(ticks_per_batch) * int(batches_per_trigger)
-    staged = f"{work_dir}/staged"
-    n_ticks = stage_moving_by_tick(positions, staged)
-    n_batches = math.ceil(n_ticks / k) if n_ticks else 0
-
-    def write_batch(_: DataFrame, batch_id: int) -> None:
-        lo, hi = batch_id * k + 1, (batch_id + 1) * k
-        if lo > n_ticks:
-            return
-        rows = spark.read.parquet(staged).where(F.col("tick").between(lo, hi))
-        if encode and fmt == "kafka":
-            publish(rows.select(encode_value().alias("value")), None, topic, fmt, options)
-        else:
-            out = _messages_with_tick(rows, topic) if encode else _with_batch(rows, ticks_per_batch)
-            (
-                out.withColumn("trigger_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("trigger_id")
-                .parquet(out_path)
-            )
-        if report is not None:
-            counts = rows.groupBy("t").count().orderBy("t").collect()
-            report([(r["t"], r["count"]) for r in counts])
-
-    source = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
-    w = source.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{work_dir}/checkpoint")
-    if interval and interval > 0:
-        w = w.trigger(processingTime=f"{interval * k} seconds")
-    q = w.start()
-    deadline = None if timeout is None else time.monotonic() + timeout
-    try:
-        while n_batches:
-            p = q.lastProgress
-            if p is not None and p["batchId"] >= n_batches - 1:
-                break
-            if q.exception() is not None:
-                raise q.exception()
-            if deadline is not None and time.monotonic() > deadline:
-                raise TimeoutError("replay did not finish in time")
-            time.sleep(0.05)
-    finally:
-        q.stop()
-    return n_batches
+    ticks = linkstats.timeline(positions).persist()
+    moving = linkstats.moving_positions(positions).join(bounded_broadcast(ticks), "t")
+    size = int(ticks_per_batch) * int(batches_per_file)
+    batch, step = (F.floor((F.col("tick") - 1) / n).cast("bigint") for n in (int(ticks_per_batch), size))
+    # one row for each instant
+    sent = ticks.join(moving.groupBy("tick").count(), "tick", "left").select("tick", "t", "count").orderBy("tick").collect()
+    releases: list[list[tuple[float, int]]] = [[] for _ in range(-(-len(sent) // size))]
+    for row in sent:
+        if row["count"]:
+            releases[(row["tick"] - 1) // size].append((row["t"], row["count"]))
+    if encode:
+        extra = [F.lit(value).alias(name) for name, value in columns.items()]
+        rows = moving.select(encode_value().alias("value"), "tick", *extra, step.alias("step"))
+        counts = {k: sum(n for _, n in b) for k, b in enumerate(releases) if b}
+        steps = stage_messages(rows, path, topic, run, counts)
+    else:
+        folder = f"{path}/_staged/{run}"
+        stage(moving.select(batch.alias("batch_id"), "tick", *schemas.POSITION_COLUMNS, step.alias("step")), folder)
+        steps = Steps(spark, folder, path)
+    ticks.unpersist()
+
+    first = min(steps.left, default=len(releases))
+    until = len(releases) if stop_after is None else min(len(releases), first + stop_after)
+    due = time.monotonic()
+    for k in range(first, until):
+        if encode and fmt == "kafka" and k in steps.left:
+            publish(spark.read.parquet(*steps.left[k]), None, topic, fmt, options)
+        steps.release(k)
+        if report is not None and releases[k]:
+            report(releases[k])
+        due += interval * size
+        time.sleep(max(0.0, due - time.monotonic()))
+    return max(0, until - first)
 
 
 def replay_to_stores(
@@ -135,7 +109,7 @@ def replay_to_stores(
     positions: DataFrame,
     root: str,
     interval: float = 1.0,
-    batches_per_trigger: int = 1,
+    batches_per_file: int = 1,
     fmt: str = "parquet",
     publish_options: dict | None = None,
     read_options: dict | None = None,
@@ -144,19 +118,17 @@ def replay_to_stores(
     """Replay a recording to a topic while a streaming job reads it into the raw store and the statistics log.
 
     The topic is a folder under ``root``, or with ``fmt="kafka"`` the one that the
-    two sets of options reach. The job ends once the last snapshot is stored;
-    raises ``NotFoundError`` when a store was not written.
+    two sets of options reach. The job ends once the last snapshot is stored, and can be
+    repeated after a failure; raises ``NotFoundError`` when a store was not written.
     """
     if "t" not in positions.columns:
         raise ValueError("source lacks required column t")
     st, topic = StreamStores(f"{root}/stores", store_fmt), f"{root}/topic"
-    source = read_topic_stream(spark, f"{topic}/trigger_id=*", fmt, read_options)
-    queries = start_stores(source, st, trigger={"processingTime": "1 second"})
+    how = {"interval": interval, "batches_per_file": batches_per_file, "encode": True, "fmt": fmt, "options": publish_options}
+    replay(spark, positions, topic, stop_after=0, **how)  # a stream can only watch a folder that is there
+    queries = start_stores(read_topic_stream(spark, topic, fmt, read_options), st, trigger={"processingTime": "1 second"})
     try:
-        replay(
-            spark, positions, topic, f"{root}/replay", interval=interval, encode=True,
-            fmt=fmt, options=publish_options, batches_per_trigger=batches_per_trigger,
-        )
+        replay(spark, positions, topic, **how)
         for q in queries:
             q.processAllAvailable()
     finally:
@@ -168,36 +140,13 @@ def replay_to_stores(
     return st
 
 
-def _with_batch(rows: DataFrame, ticks_per_batch: int) -> DataFrame:
-    batch = F.floor((F.col("tick") - 1) / int(ticks_per_batch)).cast("bigint")
-    return rows.select(batch.alias("batch_id"), "tick", *schemas.POSITION_COLUMNS)
-
-
-def _messages_with_tick(rows: DataFrame, topic: str) -> DataFrame:
-    """Keyless topic messages (Kafka column layout) with the tick they belong to.
-
-    Offsets start anew at ``tick * 2 ** 32`` for each tick, so they are unique over
-    the whole replay and rise with the ticks.
-    """
-    within = F.row_number().over(Window.partitionBy("tick").orderBy("name")) - 1
-    return rows.select(
-        "tick",
-        F.lit(None).cast("binary").alias("key"),
-        encode_value().alias("value"),
-        F.lit(topic).alias("topic"),
-        F.lit(0).alias("partition"),
-        (F.shiftleft(F.col("tick").cast("bigint"), 32) + within).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-
-
 def read_replay(spark: SparkSession, out_path: str) -> DataFrame:
     """Rows released by ``replay`` (without ``encode``): batch_id, tick and the position columns."""
     schema = "batch_id BIGINT, tick BIGINT, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.POSITION.fields)
     return spark.read.schema(schema).parquet(out_path).select("batch_id", "tick", *schemas.POSITION_COLUMNS)
 
 
-def read_published(spark: SparkSession, out_path: str) -> DataFrame:
-    """Messages published by ``replay`` with ``encode``: tick and value."""
-    return spark.read.schema("tick BIGINT, value BINARY").parquet(out_path).select("tick", "value")
+def read_published(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """Messages published by ``replay`` with ``encode``: tick, value, and further ``columns`` such as ``offset BIGINT``."""
+    schema = ", ".join(["tick BIGINT", "value BINARY", *columns])
+    return spark.read.schema(schema).parquet(path)

@@ -77,13 +77,14 @@ def start_speed_alerts(
     """
     stats = link_stats_stream(messages.decode_positions(messages_stream, keep_key=False, fields=["t", "link", "v"]))
     net = bounded_broadcast(road_links.select("link", "free_flow_speed").where(F.col("link").isNotNull()))
-    key = ["time", "link"]
 
     def merge(old, new):
         if old is None:
             return new.where("alert")
-        cleared = new.where("not alert").join(old.select(*key), key, "left_semi").select(*new.columns)
-        kept = old.join(new.select(*key), key, "left_anti").select(*new.columns)
+        # a group whose time is null is a group like any other
+        same = F.col("old.time").eqNullSafe(F.col("new.time")) & F.col("old.link").eqNullSafe(F.col("new.link"))
+        cleared = new.where("not alert").alias("new").join(old.alias("old"), same, "left_semi").select(*new.columns)
+        kept = old.alias("old").join(new.alias("new"), same, "left_anti").select(*new.columns)
         return kept.unionByName(new.where("alert")).unionByName(cleared)
 
     def write_batch(batch: DataFrame, _: int) -> None:
@@ -98,7 +99,7 @@ def start_speed_alerts(
                 F.lit(False),
             ).alias("alert"),
         )
-        stores.upsert_bucketed(batch.sparkSession, judged, path, key, merge, buckets)
+        stores.upsert_bucketed(batch.sparkSession, judged, path, ["time", "link"], merge, buckets)
 
     w = stats.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, trigger).start()

@@ -1,5 +1,6 @@
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from roadpulse.plans.trajectory_jobs import moving_per_tick
 from roadpulse.schemas import MESSAGE, POSITION
 from roadpulse.sources import stores
 from roadpulse.streaming import pipeline, replay, views
+from roadpulse.streaming.release import Steps
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 from tests.conftest import assert_same_rows, rows_of_spark, sf_dir
@@ -20,6 +22,8 @@ CASES = [
     (jobs.stream_positions_to_stores, jobs.STREAM_LINK_STATS_SQL, None),
     (jobs.stream_resume_after_stop, jobs.STREAM_LINK_STATS_SQL, None),
     (jobs.stream_fanout_top_links, jobs.STREAM_FANOUT_TOP_LINKS_SQL, [(1, True, True), (0, False, False)]),
+    (jobs.stream_replay, jobs.STREAM_REPLAY_SQL, None),
+    (jobs.replay_resume_after_stop, jobs.REPLAY_RESUME_AFTER_STOP_SQL, None),
     (jobs.topic_roundtrip, jobs.TOPIC_ROUNDTRIP_SQL, None),
     (jobs.stream_vehicle_state_upsert, jobs.STREAM_VEHICLE_STATE_UPSERT_SQL, None),
     (jobs.speed_drop_alerts_stream, jobs.SPEED_DROP_ALERTS_STREAM_SQL, None),
@@ -113,11 +117,9 @@ def test_replay_laws(spark, scratch):
     d = sf_dir("sf0.001")
     out = os.path.join(scratch, "out")
     sent = []
-    n = replay.replay(spark, jobs.positions(spark, d), out, scratch, ticks_per_batch=400, interval=0.0, report=sent.extend)
+    replay.replay(spark, jobs.positions(spark, d), out, ticks_per_batch=400, interval=0.0, report=sent.extend)
     rows = replay.read_replay(spark, out)
-    per_tick = {r.t: r.sent_count for r in moving_per_tick(spark, d).collect()}
-    assert dict(sent) == per_tick
-    assert rows.select("batch_id").distinct().count() <= n
+    assert sent == [(r.t, r.sent_count) for r in moving_per_tick(spark, d).orderBy("t").collect()]
     assert rows.where(F.col("batch_id") != F.floor((F.col("tick") - 1) / 400)).count() == 0
     assert_same_rows(rows.drop("batch_id"), d, "SELECT tick, name, dn, orig, dest, t, link, x, s, v FROM (" +
                      jobs.STREAM_REPLAY_SQL + ") r")
@@ -126,7 +128,7 @@ def test_replay_laws(spark, scratch):
 def test_replay_refuses_table_without_t(spark, scratch):
     df = spark.createDataFrame([("a", 1.0)], "name string, v double")
     with pytest.raises(ValueError):
-        replay.replay(spark, df, os.path.join(scratch, "o"), scratch)
+        replay.replay(spark, df, os.path.join(scratch, "o"))
 
 
 def test_published_messages_decode_to_moving_rows(spark):
@@ -187,16 +189,95 @@ def test_alerts_are_raised_kept_and_cleared(spark, scratch):
         assert {r.link for r in views.read_alerts(spark, table).collect()} == links_left
 
 
-def test_replay_batches_and_offsets_rise_with_ticks(spark, scratch):
+def test_alert_of_a_null_time_is_kept_current(spark, scratch):
+    topic, table = os.path.join(scratch, "topic"), os.path.join(scratch, "alerts")
+    links = spark.createDataFrame([("A", 20.0)], "link string, free_flow_speed double")
+    # made-up positions without a time: slow at first, then one so fast that the mean is fine, then slow ones again
+    batches = [[1.0] * 3, [200.0], [0.5] * 60]
+    want = [[(3, 1.0)], [], [(64, (3 + 200 + 30) / 64)]]
+    for n, speeds in enumerate(batches):
+        rows = [("v", 5, "E1", "W1", None, "A", 1.0, -1.0, v) for v in speeds]
+        publish(messages.encode_positions(spark.createDataFrame(rows, POSITION)), topic, "t")
+        await_all([views.start_speed_alerts(read_topic_stream(spark, topic), links, table, f"{scratch}/c")])
+        assert [(r.vcount, r.vspeed) for r in views.read_alerts(spark, table).collect()] == want[n]
+
+
+def _recording(spark):
     # made-up positions: nothing moves at t = 10
     rows = [(n, 5, "E1", "W1", t, "A", 1.0, -1.0, v) for n, t, v in
-            [("a", 5.0, 1.0), ("b", 5.0, 2.0), ("a", 10.0, 0.0), ("a", 15.0, 3.0)]]
-    df = spark.createDataFrame(rows, POSITION)
-    for several in (1, 5):
-        out = f"{scratch}/{several}"
-        replay.replay(spark, df, f"{out}/rows", f"{out}/w", interval=0.0, batches_per_trigger=several)
-        got = sorted((r.batch_id, r.tick, r.name) for r in replay.read_replay(spark, f"{out}/rows").collect())
-        assert got == [(0, 1, "a"), (0, 1, "b"), (2, 3, "a")]
-        replay.replay(spark, df, f"{out}/topic", f"{out}/w2", interval=0.0, encode=True, batches_per_trigger=several)
-        sent = spark.read.parquet(f"{out}/topic").orderBy("offset").collect()
-        assert [r.tick for r in sent] == [1, 1, 3] and len({r.offset for r in sent}) == 3
+            [("a", 5.0, 1.0), ("b", 5.0, 2.0), ("a", 10.0, 0.0), ("a", 15.0, 3.0), ("a", 20.0, 3.0)]]
+    return spark.createDataFrame(rows, POSITION)
+
+
+def _topic_rows(spark, topic):
+    return sorted((r.offset, r.tick, json.loads(r.value)["name"]) for r in spark.read.parquet(topic).collect())
+
+
+@pytest.mark.parametrize("several", [1, 3])
+def test_replay_keeps_batches_and_order(spark, scratch, several):
+    df = _recording(spark)
+    replay.replay(spark, df, f"{scratch}/rows", interval=0.0, batches_per_file=several)
+    got = sorted((r.batch_id, r.tick, r.name) for r in replay.read_replay(spark, f"{scratch}/rows").collect())
+    assert got == [(0, 1, "a"), (0, 1, "b"), (2, 3, "a"), (3, 4, "a")]
+    replay.replay(spark, df, f"{scratch}/topic", interval=0.0, encode=True, batches_per_file=several)
+    assert _topic_rows(spark, f"{scratch}/topic") == [(0, 1, "a"), (1, 1, "b"), (2, 3, "a"), (3, 4, "a")]
+
+
+def test_replay_releases_one_instant_per_interval(spark, scratch):
+    topic, seen = f"{scratch}/topic", []
+
+    def note(counts):
+        seen.append((time.monotonic(), counts, len([f for f in os.listdir(topic) if f.endswith(".parquet")])))
+
+    assert replay.replay(spark, _recording(spark), topic, interval=0.3, encode=True, report=note) == 4
+    assert [(counts, files) for _, counts, files in seen] == [([(5.0, 2)], 1), ([(15.0, 1)], 2), ([(20.0, 1)], 3)]
+    # the instant at which nothing moves takes its interval too
+    assert seen[1][0] - seen[0][0] >= 0.55 and seen[2][0] - seen[1][0] >= 0.25
+
+
+def test_stopped_replay_goes_on_and_a_second_one_follows(spark, scratch):
+    df, topic = _recording(spark), f"{scratch}/topic"
+    st = pipeline.StreamStores(f"{scratch}/stores")
+
+    def store():
+        await_all(pipeline.start_stores(read_topic_stream(spark, topic), st))
+        return pipeline.raw_rows(spark, st).count()
+
+    go = {"interval": 0.0, "encode": True}
+    assert replay.replay(spark, df, topic, "one", stop_after=1, **go) == 1
+    assert store() == 2
+    assert replay.replay(spark, df, topic, "one", **go) == 2  # from the next instant that sends anything
+    assert replay.replay(spark, df, topic, "one", **go) == 0
+    assert store() == 4
+    replay.replay(spark, df, topic, "two", **go)
+    assert store() == 8
+    assert [r[:2] for r in _topic_rows(spark, topic)] == list(enumerate([1, 1, 3, 4] * 2))
+
+
+def test_publications_share_no_offset_and_repeat_without_effect(spark, scratch):
+    values = spark.range(10).select(F.col("id").cast("string").cast("binary").alias("value"))
+    for name in ("a", "b", "a", None):
+        publish(values, scratch, "t", publication=name)
+    rows = spark.read.parquet(scratch).collect()
+    assert sorted(r.offset for r in rows) == list(range(30))
+    with pytest.raises(ValueError):
+        publish(values.limit(3), scratch, "t", publication="a")
+
+
+def test_interrupted_publication_is_completed(spark, scratch, monkeypatch):
+    values = spark.range(0, 10, 1, 5).select(F.col("id").cast("string").cast("binary").alias("value"))
+    release, done = Steps.release, []
+
+    def fail_late(self, step):
+        if len(done) == 2:
+            raise OSError("made-up failure")
+        done.append(step)
+        release(self, step)
+
+    monkeypatch.setattr(Steps, "release", fail_late)
+    with pytest.raises(OSError):
+        publish(values, scratch, "t", publication="a")
+    monkeypatch.undo()
+    publish(values, scratch, "t", publication="a")
+    rows = spark.read.parquet(scratch).collect()
+    assert sorted(r.offset for r in rows) == list(range(10)) and len({bytes(r.value) for r in rows}) == 10
