@@ -37,6 +37,24 @@ def decoded_field(value: str, field: str) -> Column:
     return F.get(F.transform(F.array(msg.parse(value, [field])), lambda p: msg.typed_field(field, p[field], F.col(value))), F.lit(0))
 
 
+def maybe_latest(messages: DataFrame, n: int) -> DataFrame:
+    """The messages that can be among the ``n`` with the greatest decoded ``t``, found without decoding all.
+
+    The number behind ``"t":`` in the text is ``t`` itself wherever that key stands once and nothing
+    is escaped. The ``n`` greatest of these numbers are decoded; the least of them is the cut-off.
+    Unusual texts stay in, and all do if fewer than ``n`` of the decoded messages have a time.
+    """
+    text = F.col("value").cast("string")
+    number = F.regexp_extract(text, r'"t"\s*:\s*([-+.\w]+)', 1).try_cast("double")
+    likely = messages.orderBy(number.desc_nulls_last()).limit(n)
+    found = decode_positions(likely, fields=["t"]).agg(F.min("t").alias("cut"), F.count("t").alias("n")).first()
+    if not n or found["n"] < n:
+        return messages
+    key = F.lit('"t"')
+    unusual = text.contains("\\") | (F.position(key, text, F.position(key, text) + 1) > 0)
+    return messages.where(unusual | (number >= F.lit(found["cut"])))
+
+
 def encode_positions(positions: DataFrame) -> DataFrame:
     """One JSON message value per position row, repeats included, no filter."""
     return positions.select(msg.encode_value().alias("value"))

@@ -56,9 +56,10 @@ def raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_positions(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` most recent raw positions: ``t`` descending (null last), then every column ascending."""
-    raw = raw_store(spark, data_dir)
-    if raw.isEmpty():
+    topic = topic_snapshot(spark, data_dir)
+    if topic.isEmpty():
         raise NotFoundError("no raw positions found")
+    raw = messages.raw_positions(messages.maybe_latest(topic, n) if n > 0 else topic)
     rest = ["name", "dn", "orig", "dest", "link", "x", "s", "v"]
     return reports.latest(raw, n, "t", rest)
 

@@ -5,6 +5,7 @@ import struct
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from roadpulse.operators import messages
 from roadpulse.plans import message_jobs as jobs
@@ -154,3 +155,17 @@ def test_text_after_an_object_does_not_count_as_late(spark):
     rows = [(0, 0, '{"t":500,"link":"A"} xyz'), (0, 1, '{"t":10,"link":"A"}')]
     df = spark.createDataFrame([(p, o, bytearray(v.encode())) for p, o, v in rows], "partition int, offset long, value binary")
     assert messages.late_message_report(df).count() == 0
+
+
+@pytest.mark.parametrize("n", [1, 3, 5, 9, 50])
+def test_latest_messages_are_found_without_decoding_all(spark, n):
+    # made-up messages: the time escaped, repeated, quoted, nested, in capitals, missing or no number
+    texts = ['{"t":5}', '{"t": 7.5,"name":"a"}', '{"\\u0074":90}', '{"t":1,"t":80}', '{"t":"99"}', '{"a":{"t":98}}', '{"T":97}', "{}",
+             '{"t":NaN}', '{"t":6e1}', '{"t":60,"note":"\\"t\\":3"}', '{"t":61', '{"t":60,"name":"b"}', None, '{"t":-3}']
+    rows = [(None, None if x is None else x.encode(), "t", 0, k, None, 0) for k, x in enumerate(texts)]
+    topic = spark.createDataFrame(rows, MESSAGE)
+
+    def latest(df):
+        return [(str(r.t), r.offset) for r in messages.decode_positions(df).orderBy(F.desc_nulls_last("t"), "offset").limit(n).collect()]
+
+    assert latest(messages.maybe_latest(topic, n)) == latest(topic)
