@@ -3,16 +3,19 @@
 Every window of ``length`` bytes is filed under its anchor, the 32 bytes in it with
 the smallest rolling hash, so equal windows meet under one anchor. Consecutive
 windows with one anchor travel as one stretch of text, and equal stretches as one.
-For each anchor the windows of its stretches are put in suffix order. Where
-neighbours agree in ``length`` bytes, the ones with a smaller position before or
-after them in that order have a previous factor of that length: they are later
-copies. The smallest position of such a run is the first copy.
+The windows of an anchor's stretches are put in suffix order. A window with a smaller
+position before or after it there, and ``length`` bytes in common with all between, has
+a previous factor of that length: it is a later copy. Shorter factors do not matter, so
+the array of longest previous factors only tells which ones reach ``length``.
+
+An anchor with many different stretches is too much for one task. Each window there is
+filed under its own digest instead, where all are equal and merge before they move.
 """
 
 from __future__ import annotations
 
 from itertools import groupby
-from operator import itemgetter
+from operator import eq, itemgetter
 
 import numpy as np
 import xxhash
@@ -25,8 +28,11 @@ from roadpulse.llm.texts import free_name, ids_and_texts, map_rows, read_table,
 from roadpulse.session import checkpoint_root
 
 LENGTH = 400
-#: Windows that are put in order at a time.
-SORTED_AT_ONCE = 1 << 15
+#: Different stretches of an anchor from which on its windows are filed one by one.
+CROWDED = 256
+#: Cells of the table of crowded anchors. An anchor that shares a crowded one's cell is
+#: treated like it, which changes cost but no result.
+CELL_BITS = 24
 
 
 def stretches(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int]]:
@@ -40,28 +46,32 @@ def stretches(text: bytes, length: int = LENGTH) -> list[tuple[int, int, int]]:
     return list(zip(first.tolist(), np.diff(np.r_[first, len(anchors)]).tolist(), anchors[first].tolist()))
 
 
+def previous_factors(content: list[bytes], place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For strings in suffix order: which have an equal one, and which have an equal one at a smaller place."""
+    same = np.fromiter(map(eq, content, content[1:]), bool, len(content) - 1)
+    run = np.r_[0, np.cumsum(~same)] * (int(place.max()) + 1)
+    # the offset of each run keeps smaller places of other runs out of sight
+    before = np.minimum.accumulate(place - run) < place - run
+    after = np.minimum.accumulate((place + run)[::-1])[::-1] < place + run
+    return np.r_[same, False] | np.r_[False, same], before | after
+
+
 def _copies(group: list[tuple], length: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For the stretches of one anchor: windows that stand elsewhere too, and those that do so earlier.
 
-    ``group`` has (place of the first copy, copies, windows before the anchor, windows,
-    text). Equal windows lie equally far before the anchor, so they are put in
-    suffix order distance by distance, ties by place.
+    ``group`` has (place of the first copy, copies, windows, text).
     """
-    repeated = [np.full(n, copies > 1) for _, copies, _, n, _ in group]
-    later = [np.zeros(n, bool) for _, _, _, n, _ in group]
+    repeated = [np.full(n, copies > 1) for _, copies, n, _ in group]
+    later = [np.zeros(n, bool) for _, _, n, _ in group]
     if len(group) > 1:
-        group = sorted(enumerate(group), key=lambda g: g[1][0])
-        step = max(1, SORTED_AT_ONCE // len(group))
-        for low in range(0, max(g[2] for _, g in group) + 1, step):
-            windows = [
-                (text[before - d : before - d + length], k, before - d)
-                for k, (_, _, before, n, text) in group
-                for d in range(max(low, before - n + 1), min(low + step, before + 1))
-            ]
-            windows.sort(key=itemgetter(0))
-            for (a, i, x), (b, j, y) in zip(windows, windows[1:]):
-                if a == b:
-                    repeated[i][x] = repeated[j][y] = later[j][y] = True
+        windows = [(text[x : x + length], k, x) for k, (_, _, n, text) in enumerate(group) for x in range(n)]
+        windows.sort(key=itemgetter(0))
+        content, owner, at = zip(*windows)
+        rank = np.empty(len(group), np.int64)
+        rank[sorted(range(len(group)), key=lambda k: group[k][0])] = np.arange(len(group))
+        for marks, found in zip((repeated, later), previous_factors(content, rank[list(owner)])):
+            for i in np.flatnonzero(found):
+                marks[owner[i]][at[i]] = True
     return repeated, later
 
 
@@ -88,31 +98,43 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     twice = spark.sparkContext.broadcast(seen_twice(texts, keys, within=True))
 
     def suspects(rows):
+        """Stretches whose anchor stands elsewhere too: anchor, text, number in the text and windows."""
         for doc_id, text in rows:
             found = stretches(text or b"", length)
             if not found:
                 continue
-            anchors = [xxhash.xxh3_64_intdigest(text[a : a + SPAN]) for _, _, a in found]
-            for k in np.flatnonzero(maybe_repeated(twice.value, np.array(anchors, np.uint64))):
-                first, n, anchor = found[k]
-                part = text[first : first + n + length - 1]
-                yield (
-                    signed(anchors[k]), signed(xxhash.xxh3_64_intdigest(part)), doc_id, first, anchor - first, n, part
-                )
-
-    found = map_rows(
-        texts, f"anchor bigint, digest bigint, doc_id {doc_type}, first bigint, before int, n int, part binary", suspects
-    )
+            anchors = np.array([xxhash.xxh3_64_intdigest(text[a : a + SPAN]) for _, _, a in found], np.uint64)
+            for k in np.flatnonzero(maybe_repeated(twice.value, anchors)):
+                first, n, _ = found[k]
+                yield int(anchors[k]), text[first : first + n + length - 1], doc_id, first, n
+
+    def digests(rows):
+        for anchor, part, *_ in suspects(rows):
+            yield signed(anchor), signed(xxhash.xxh3_64_intdigest(part))
+
+    crowded = spark.sparkContext.broadcast(_crowded(map_rows(texts, "anchor bigint, digest bigint", digests)))
+
+    def filed(rows):
+        for anchor, part, doc_id, first, n in suspects(rows):
+            cell = anchor >> 64 - CELL_BITS
+            if crowded.value[cell >> 3] >> (cell & 7) & 1:
+                for x in range(n):
+                    digest = xxhash.xxh3_128_intdigest(part[x : x + length])
+                    yield signed(digest >> 64), signed(digest & (1 << 64) - 1), doc_id, first + x, 1, b""
+            else:
+                yield signed(anchor), signed(xxhash.xxh3_64_intdigest(part)), doc_id, first, n, part
+
+    found = map_rows(texts, f"anchor bigint, digest bigint, doc_id {doc_type}, first bigint, n int, part binary", filed)
     place = F.struct("doc_id", "first")
     distinct = found.groupBy("anchor", "digest").agg(
         F.min(place).alias("place"), F.count("*").alias("copies"),
-        F.first("before").alias("before"), F.first("n").alias("n"), F.first("part").alias("part"),
+        F.first("n").alias("n"), F.first("part").alias("part"),
     )
 
     def compare(rows):
         for anchor, same in groupby(rows, itemgetter(0)):
             same = list(same)
-            group = [((p["doc_id"], p["first"]), copies, before, n, part) for _, _, p, copies, before, n, part in same]
+            group = [((p["doc_id"], p["first"]), copies, n, part) for _, _, p, copies, n, part in same]
             for (_, digest, p, *_), repeated, later in zip(same, *_copies(group, length)):
                 if repeated.any():
                     yield anchor, digest, p, _ranges(repeated), _ranges(later)
@@ -128,7 +150,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
         (F.col("first") + s["first"]).alias("first"), (F.col("first") + s["until"] + length - 1).alias("until")
     ))
     return (
-        found.drop("part", "before", "n")
+        found.drop("part", "n")
         .join(repeated, ["anchor", "digest"])
         .select("doc_id", moved.alias("spans"))
         .where(F.size("spans") > 0)
@@ -137,6 +159,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     )
 
 
+def _crowded(stretches: DataFrame) -> bytes:
+    """A bit for each cell of anchors, set if one of them has ``CROWDED`` different stretches or more."""
+    several = stretches.distinct().groupBy("anchor").count().where(F.col("count") >= CROWDED)
+    cell = F.shiftrightunsigned("anchor", 64 - CELL_BITS)
+    parts = several.groupBy(F.shiftright(cell, 15).alias("part")).agg(
+        F.bitmap_construct_agg(cell.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
+    )
+    cells = bytearray(1 << CELL_BITS - 3)
+    for part, bits in parts.collect():  # 2 ** CELL_BITS bits in all
+        cells[part << 12 : (part + 1) << 12] = bits
+    return bytes(cells)
+
+
 def _ranges(marks: np.ndarray) -> list[dict]:
     return [{"first": a, "until": b} for a, b in _runs(marks)]
 

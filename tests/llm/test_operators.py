@@ -222,7 +222,9 @@ def test_packed_sequences_are_full():
     assert sum(tier != sum(n for _, _, n in pieces) for tier, pieces in done) <= 1
 
 
-def test_repeated_strings(docs, texts):
+@pytest.mark.parametrize("crowded", [repeated_bytes.CROWDED, 2])
+def test_repeated_strings(docs, texts, monkeypatch, crowded):
+    monkeypatch.setattr(repeated_bytes, "CROWDED", crowded)
     length = 60
     data = {i: (t or "").encode() for i, t in texts}
     places = defaultdict(list)
@@ -242,6 +244,17 @@ def test_repeated_strings(docs, texts):
         assert {r.doc_id: (*tuple(r.repeats)[:3], bytes(r.repeats.clean)) for r in found} == want
 
 
+def test_previous_factors():
+    rng = random.Random(6)
+    for _ in range(50):
+        content = sorted(rng.choice([b"a", b"b", b"c", b"dd"]) for _ in range(rng.randint(1, 12)))
+        place = np.array(rng.sample(range(40), len(content)))
+        equal, earlier = repeated_bytes.previous_factors(content, place)
+        for k, text in enumerate(content):
+            others = [place[j] for j, other in enumerate(content) if other == text and j != k]
+            assert equal[k] == bool(others) and earlier[k] == any(other < place[k] for other in others)
+
+
 def test_chunks_keep_first_copies(docs, texts):
     seen, want = set(), {}
     for i, t in texts:  # in the order of doc_id
