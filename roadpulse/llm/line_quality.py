@@ -24,7 +24,9 @@ ENDS = b".!?:;\"')"
 #: Score from which a document is good.
 CUT = 0.3
 FIT_STEPS = 150
-FIT_LINES = 200
+#: Documents, whole ones, that a step of the fit looks at; fewer if they reach this many lines.
+FIT_DOCUMENTS = 128
+LINES_AT_ONCE = 1 << 13
 
 
 def line_features(lines: list[bytes]) -> np.ndarray:
@@ -77,27 +79,39 @@ def good_marginals(scores: list[float], change: list[list[float]]) -> list[float
     return marginals[::-1]
 
 
-def _gradient(features, labels, weights, change):
-    """The slope of the log-likelihood of one document's line labels."""
-    scores = features @ weights
-    n = len(labels)
-    node, pair = np.zeros((n, 2)), np.exp(change)
-    emit = np.c_[np.ones(n), np.exp(np.clip(scores, -30, 30))]
-    forward, backward = np.ones((n, 2)), np.ones((n, 2))
-    forward[0] = emit[0] / emit[0].sum()
-    for k in range(1, n):
-        forward[k] = (forward[k - 1] @ pair) * emit[k]
-        forward[k] /= forward[k].sum()
-    for k in range(n - 2, -1, -1):
-        backward[k] = pair @ (emit[k + 1] * backward[k + 1])
-        backward[k] /= backward[k].sum()
+def _running_products(steps: np.ndarray) -> np.ndarray:
+    """The product of all 2 by 2 matrices up to each one, scaled to a sum of 1."""
+    out, k = steps / steps.sum((1, 2), keepdims=True), 1
+    while k < len(out):  # each round doubles the matrices covered
+        out[k:] = out[:-k] @ out[k:]
+        out /= out.sum((1, 2), keepdims=True)
+        k *= 2
+    return out
+
+
+def log_slope(
+    documents: list[np.ndarray], labels: list[np.ndarray], weights: np.ndarray, change: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The slope of the log-likelihood of some documents' line labels, for ``weights`` and for ``change``.
+
+    All lines form one chain, which forgets what came before at each document's first line.
+    """
+    features, given = np.concatenate(documents), np.concatenate(labels)
+    inside = np.ones(len(given), bool)
+    inside[np.cumsum([0, *map(len, documents[:-1])])] = False
+    pair = np.exp(change)
+    emit = np.c_[np.ones(len(given)), np.exp(np.clip(features @ weights, -30, 30))]
+    forward = _running_products(np.where(inside[:, None, None], pair, 1) * emit[:, None, :]).sum(1)
+    onward = np.ones((len(given), 2, 2))
+    onward[:-1][inside[1:]] = (pair * emit[1:, None, :])[inside[1:]]
+    backward = _running_products(onward[::-1].transpose(0, 2, 1)).sum(1)[::-1]
     node = forward * backward
     node /= node.sum(1, keepdims=True)
-    both = forward[:-1, :, None] * pair * (emit[1:] * backward[1:])[:, None, :]
+    both = (forward[:-1, :, None] * pair * (emit[1:] * backward[1:])[:, None, :])[inside[1:]]
     both /= both.sum((1, 2), keepdims=True)
     seen = np.zeros((2, 2))
-    np.add.at(seen, (labels[:-1], labels[1:]), 1)
-    return features.T @ (labels - node[:, 1]), seen - both.sum(0)
+    np.add.at(seen, (given[:-1][inside[1:]], given[1:][inside[1:]]), 1)
+    return features.T @ (given - node[:, 1]), seen - both.sum(0)
 
 
 def fit_field(documents: list[np.ndarray], labels: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +123,7 @@ def fit_field(documents: list[np.ndarray], labels: list[int]) -> tuple[np.ndarra
     """
     weights, change = np.zeros(documents[0].shape[1]), np.zeros((2, 2))
     given = [np.full(len(d), label) for d, label in zip(documents, labels)]
-    rate, total = 0.3, sum(map(len, documents))
+    rate = 0.3
     speed = np.zeros(len(weights) + 4)
     moved = np.zeros(len(weights) + 4)
     rng = np.random.default_rng(0)
@@ -120,12 +134,11 @@ def fit_field(documents: list[np.ndarray], labels: list[int]) -> tuple[np.ndarra
                     given[k] = (np.array(good_marginals(list(features @ weights), change.tolist())) > 0.5).astype(int)
                     if given[k].all():
                         given[k][:] = 0
-        slope, lines = np.zeros(len(speed)), 0
-        for k in rng.integers(0, len(documents), 128):
-            a, b = _gradient(documents[k], given[k], weights, change)
-            slope += np.r_[a, b.ravel()]
-            lines += len(documents[k])
-        slope = slope / lines - 1e-3 * np.r_[weights, change.ravel()]
+        drawn = rng.integers(0, len(documents), FIT_DOCUMENTS)
+        lines = np.cumsum([len(documents[k]) for k in drawn])
+        drawn = drawn[: max(1, np.searchsorted(lines, LINES_AT_ONCE, "right"))]
+        a, b = log_slope([documents[k] for k in drawn], [given[k] for k in drawn], weights, change)
+        slope = np.r_[a, b.ravel()] / lines[len(drawn) - 1] - 1e-3 * np.r_[weights, change.ravel()]
         moved = 0.9 * moved + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
         both = rate * (moved / (1 - 0.9**step)) / (np.sqrt(speed / (1 - 0.99**step)) + 1e-8) / (1 + step / 50)
@@ -153,8 +166,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = np.array([label for _, label in texts])
     if len(set(known)) < 2:
         return docs.withColumn(name, F.lit(0.0))
-    short = [(line_features(lines[:FIT_LINES]), label) for lines, label in texts]
-    weights, change = fit_field([f for f, _ in short], [label for _, label in short])
+    weights, change = fit_field([line_features(lines) for lines, _ in texts], [label for _, label in texts])
     change = change.tolist()
     model = fit_logistic(np.array([_summary(lines, weights, change) for lines, _ in texts]), known, CUT, weight)
 

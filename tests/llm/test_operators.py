@@ -23,7 +23,7 @@ from roadpulse.llm import (
     repeated_bytes,
 )
 from roadpulse.llm.components import connected_components
-from roadpulse.llm.line_quality import good_marginals, score_quality
+from roadpulse.llm.line_quality import fit_field, good_marginals, log_slope, score_quality
 from roadpulse.llm.toxicity import score_toxicity
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -331,6 +331,34 @@ def test_license_variants_and_quoted_clauses(spark, text, labels):
     assert {s.label for s in found.first().license.spans} == labels
 
 
+def test_slope_of_the_line_labels():
+    """Against small steps of the log-likelihood, summed over all labellings."""
+    rng = np.random.default_rng(3)
+    documents = [rng.normal(size=(n, 3)) for n in (1, 4, 2, 6)]
+    labels = [rng.integers(0, 2, len(d)) for d in documents]
+
+    def log_likelihood(both):
+        weights, change = both[:3], both[3:].reshape(2, 2)
+        total = 0
+        for features, given in zip(documents, labels):
+            worth = lambda marks: (features @ weights) @ marks + sum(change[a][b] for a, b in zip(marks, marks[1:]))
+            every = [[k >> j & 1 for j in range(len(given))] for k in range(1 << len(given))]
+            total += worth(given) - np.log(sum(np.exp(worth(np.array(marks))) for marks in every))
+        return total
+
+    at, step = rng.normal(size=7), 1e-5
+    want = [(log_likelihood(at + d) - log_likelihood(at - d)) / (2 * step) for d in np.eye(7) * step]
+    a, b = log_slope(documents, labels, at[:3], at[3:].reshape(2, 2))
+    assert np.r_[a, b.ravel()] == pytest.approx(want, abs=1e-6)
+
+
+def test_late_lines_of_long_documents_are_learned():
+    """What sets bad documents apart here stands after hundreds of ordinary lines."""
+    ordinary, junk = np.array([[0.0, 1.0]] * 700), np.array([[0.0, 1.0]] * 300 + [[1.0, 1.0]] * 400)
+    weights, _ = fit_field([ordinary, junk] * 100, [1, 0] * 100)
+    assert weights[0] < -1
+
+
 def test_line_marginals_sum_over_all_labellings():
     scores, change = [0.5, -1.0, 2.0, 0.1], [[0.3, -0.2], [0.1, 0.7]]
     total, good = 0.0, np.zeros(4)
