@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import compress, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ MIN_COUNT = 30
 #: Share of a phrase's places, in percent, from which a longer phrase stands for it.
 COVERED = 80
 TOP = 2000
-#: Different windows, or pairs of words, that a task counts before it passes them on.
+#: Different windows, or hashes of two and three words, that a task counts before it passes them on.
 WINDOWS_AT_ONCE = 1 << 19
-PAIRS_AT_ONCE = 1 << 22
-#: Most bits of the filter of frequent pairs. With more pairs than it can tell apart, more
+HASHES_AT_ONCE = 1 << 22
+#: Low bits of a 32-bit hash; those that share the others are counted together, in one array.
+COUNTED_BITS = 22
+#: Most bits of the filter of frequent hashes. With more than it can tell apart, more
 #: windows are shuffled; the result stays the same.
 FILTER_BITS = 29
 #: Parts of a language that are ranked by themselves before the whole is.
@@ -53,18 +56,25 @@ class _Hashes(dict):
         return value
 
 
-def _words_and_pairs(rows: Iterator[tuple]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
-    """Language, words with the ends of pieces, and a 32-bit hash of each pair of neighbours; ends make no pair (0)."""
+def _words_and_hashes(rows: Iterator[tuple]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
+    """Language, words with the ends of pieces, and 32-bit hashes of the two and the three words from each on.
+
+    The hash is 0 where the end of a piece is among these words.
+    """
     hashes = _Hashes()
     for lang, text in rows:
         words = (text or b"").translate(PIECES).replace(END, b" B ").split()
         words.append(END)
         each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
         seed = np.uint64(xxhash.xxh3_64_intdigest(lang) | 1)
-        pairs = (each[:-1] * np.uint64(0x9E3779B97F4A7C15) + (each[1:] ^ seed)) * seed >> np.uint64(32)
+        pairs = (each[:-1] * np.uint64(0x9E3779B97F4A7C15) + (each[1:] ^ seed)) * seed
+        triples = (pairs[:-1] ^ pairs[:-1] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + pairs[1:]
+        pairs, triples = ((h >> np.uint64(32)).astype(np.uint32) for h in (pairs, triples))
         ends = each == np.uint64(hashes[END])
-        pairs[ends[:-1] | ends[1:]] = 0
-        yield lang, words, pairs
+        ends = ends[:-1] | ends[1:]
+        pairs[ends] = 0
+        triples[ends[:-1] | ends[1:]] = 0
+        yield lang, words, pairs, triples
 
 
 def _in_batches(some: Callable[[Iterator[tuple]], Iterator[tuple]]) -> Callable:
@@ -81,23 +91,43 @@ def _in_batches(some: Callable[[Iterator[tuple]], Iterator[tuple]]) -> Callable:
     return run
 
 
-def _pairs(rows: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes and counts of the pairs of neighbours of some documents."""
+def _hash_counts(rows: Iterator[tuple]) -> Iterator[tuple[int, bytes, bytes]]:
+    """Hashes of two and three words and their counts in some documents, in packed parts by their high bits."""
+
+    def parts():
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        part = values >> np.uint32(COUNTED_BITS)
+        edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(values)]
+        for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            yield int(part[lo]), values[lo:hi].tobytes(), counts[lo:hi].astype(np.uint32).tobytes()
+
     held, size = [], 0
-    for _, _, pairs in _words_and_pairs(rows):
-        held.append(pairs[pairs > 0].astype(np.int64))
-        size += len(held[-1])
-        if size >= PAIRS_AT_ONCE:
-            yield np.unique(np.concatenate(held), return_counts=True)
+    for _, _, *both in _words_and_hashes(rows):
+        for hashes in both:
+            held.append(hashes[hashes > 0])
+            size += len(held[-1])
+        if size >= HASHES_AT_ONCE:
+            yield from parts()
             held, size = [], 0
     if size:
-        yield np.unique(np.concatenate(held), return_counts=True)
+        yield from parts()
+
 
+def _frequent(rows: Iterator[tuple], min_count: int) -> Iterator[tuple[int]]:
+    """The hashes with ``min_count`` places in all, from packed parts in the order of their high bits."""
+    for part, same in groupby(rows, itemgetter(0)):
+        total = np.zeros(1 << COUNTED_BITS, np.uint32)
+        for _, hashes, counts in same:
+            at = np.frombuffer(hashes, np.uint32) & np.uint32((1 << COUNTED_BITS) - 1)
+            total[at] = np.minimum(total[at] + np.minimum(np.frombuffer(counts, np.uint32), min_count), min_count)
+        yield from (((part << COUNTED_BITS) + at,) for at in np.flatnonzero(total >= min_count).tolist())
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> tuple[np.ndarray, int]:
-    """A packed bit for each cell of pairs that may be frequent, and how many low bits of a hash its cell leaves out."""
-    pairs = texts.mapInArrow(_in_batches(_pairs), "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
-    found = saved(pairs.where(F.col("n") >= min_count))
+
+def _frequent_hashes(texts: DataFrame, min_count: int) -> tuple[np.ndarray, int]:
+    """A packed bit for each cell of hashes that may be frequent, and how many low bits of a hash its cell leaves out."""
+    counts = map_rows(texts, "part int, hashes binary, counts binary", _hash_counts)
+    counts = counts.repartition("part").sortWithinPartitions("part")
+    found = saved(map_rows(counts, "value bigint", lambda rows: _frequent(rows, min_count)))
     bits = min(FILTER_BITS, max(16, found.count().bit_length() + 4))
     cell = F.shiftright("value", 32 - bits)
     parts = found.groupBy(F.shiftright(cell, 15).alias("part")).agg(
@@ -113,7 +143,8 @@ def _edges(rows: Iterator[tuple], cells: np.ndarray, low: int) -> Iterator[tuple
     """Windows and counts of some documents, summed where they fit in memory.
 
     A window holds the language and, from every word on, ``WORDS`` words or what its piece
-    has left. A phrase with a rare pair in it is rare, so a rare pair ends a piece too.
+    has left. A phrase with two or three rare words in a row is rare, so a window ends before
+    it would hold such words.
     """
     held: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
 
@@ -124,15 +155,17 @@ def _edges(rows: Iterator[tuple], cells: np.ndarray, low: int) -> Iterator[tuple
             yield [head + window for window in found], list(found.values())
         held.clear()
 
-    for lang, words, pairs in _words_and_pairs(rows):
-        cell = pairs >> np.uint64(low)
-        on = (cells[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1
-        on[pairs == 0] = 0
-        more, way = np.zeros(len(words), np.uint8), np.r_[on, np.zeros(WORDS, np.uint8)]
-        reach = way[: len(words)].copy()
-        for k in range(1, WORDS):
-            more += reach
+    def frequent(hashes: np.ndarray) -> np.ndarray:
+        cell = hashes >> np.uint32(low)
+        return (hashes > 0) & (cells[cell >> np.uint32(3)] >> (cell & np.uint32(7)).astype(np.uint8) & 1 == 1)
+
+    for lang, words, pairs, triples in _words_and_hashes(rows):
+        reach = np.r_[frequent(pairs), False]
+        way = np.r_[frequent(triples), np.zeros(WORDS, bool)]
+        more = reach.astype(np.uint8)
+        for k in range(WORDS - 2):
             reach &= way[k : k + len(words)]
+            more += reach
         found = held[lang]
         found.update(compress(words, (more == 0).tolist()))
         starts = np.flatnonzero(more)
@@ -192,7 +225,7 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent_pairs(texts, min_count))
+    frequent = spark.sparkContext.broadcast(_frequent_hashes(texts, min_count))
     edges = texts.mapInArrow(_in_batches(lambda rows: _edges(rows, *frequent.value)), "value binary, n bigint")
     # windows meet by language and first two words
     meet = F.hash(F.substring_index(F.col("value").cast("string"), "\0", 3))
