@@ -28,8 +28,11 @@ from roadpulse.llm.texts import free_name, ids_and_texts, map_rows, read_table,
 from roadpulse.session import checkpoint_root
 
 LENGTH = 400
-#: Different stretches of an anchor from which on its windows are filed one by one.
-CROWDED = 256
+#: Windows that are put in order at a time.
+SORTED_AT_ONCE = 1 << 15
+#: Different stretches of an anchor from which on its windows are filed one by one. Below
+#: it, a task holds some 40 MB of an anchor's text.
+CROWDED = 1 << 16
 #: Cells of the table of crowded anchors. An anchor that shares a crowded one's cell is
 #: treated like it, which changes cost but no result.
 CELL_BITS = 24
@@ -59,19 +62,29 @@ def previous_factors(content: list[bytes], place: np.ndarray) -> tuple[np.ndarra
 def _copies(group: list[tuple], length: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """For the stretches of one anchor: windows that stand elsewhere too, and those that do so earlier.
 
-    ``group`` has (place of the first copy, copies, windows, text).
+    ``group`` has (place of the first copy, copies, windows before the anchor, windows,
+    text). Equal windows lie equally far before the anchor, so some distances are put in
+    suffix order at a time.
     """
-    repeated = [np.full(n, copies > 1) for _, copies, n, _ in group]
-    later = [np.zeros(n, bool) for _, _, n, _ in group]
+    repeated = [np.full(n, copies > 1) for _, copies, _, n, _ in group]
+    later = [np.zeros(n, bool) for _, _, _, n, _ in group]
     if len(group) > 1:
-        windows = [(text[x : x + length], k, x) for k, (_, _, n, text) in enumerate(group) for x in range(n)]
-        windows.sort(key=itemgetter(0))
-        content, owner, at = zip(*windows)
         rank = np.empty(len(group), np.int64)
         rank[sorted(range(len(group)), key=lambda k: group[k][0])] = np.arange(len(group))
-        for marks, found in zip((repeated, later), previous_factors(content, rank[list(owner)])):
-            for i in np.flatnonzero(found):
-                marks[owner[i]][at[i]] = True
+        step = max(1, SORTED_AT_ONCE // len(group))
+        for low in range(0, max(g[2] for g in group) + 1, step):
+            windows = [
+                (text[x : x + length], k, x)
+                for k, (_, _, before, n, text) in enumerate(group)
+                for x in range(max(0, before - low - step + 1), min(n, before - low + 1))
+            ]
+            if len(windows) < 2:
+                continue
+            windows.sort(key=itemgetter(0))
+            content, owner, at = zip(*windows)
+            for marks, found in zip((repeated, later), previous_factors(content, rank[list(owner)])):
+                for i in np.flatnonzero(found).tolist():
+                    marks[owner[i]][at[i]] = True
     return repeated, later
 
 
@@ -98,15 +111,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     twice = spark.sparkContext.broadcast(seen_twice(texts, keys, within=True))
 
     def suspects(rows):
-        """Stretches whose anchor stands elsewhere too: anchor, text, number in the text and windows."""
+        """Stretches whose anchor stands elsewhere too: anchor, text, document, first window, windows before the anchor, windows."""
         for doc_id, text in rows:
             found = stretches(text or b"", length)
             if not found:
                 continue
             anchors = np.array([xxhash.xxh3_64_intdigest(text[a : a + SPAN]) for _, _, a in found], np.uint64)
             for k in np.flatnonzero(maybe_repeated(twice.value, anchors)):
-                first, n, _ = found[k]
-                yield int(anchors[k]), text[first : first + n + length - 1], doc_id, first, n
+                first, n, anchor = found[k]
+                yield int(anchors[k]), text[first : first + n + length - 1], doc_id, first, anchor - first, n
 
     def digests(rows):
         for anchor, part, *_ in suspects(rows):
@@ -115,26 +128,28 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     crowded = spark.sparkContext.broadcast(_crowded(map_rows(texts, "anchor bigint, digest bigint", digests)))
 
     def filed(rows):
-        for anchor, part, doc_id, first, n in suspects(rows):
+        for anchor, part, doc_id, first, before, n in suspects(rows):
             cell = anchor >> 64 - CELL_BITS
             if crowded.value[cell >> 3] >> (cell & 7) & 1:
                 for x in range(n):
                     digest = xxhash.xxh3_128_intdigest(part[x : x + length])
-                    yield signed(digest >> 64), signed(digest & (1 << 64) - 1), doc_id, first + x, 1, b""
+                    yield signed(digest >> 64), signed(digest & (1 << 64) - 1), doc_id, first + x, 0, 1, b""
             else:
-                yield signed(anchor), signed(xxhash.xxh3_64_intdigest(part)), doc_id, first, n, part
+                yield signed(anchor), signed(xxhash.xxh3_64_intdigest(part)), doc_id, first, before, n, part
 
-    found = map_rows(texts, f"anchor bigint, digest bigint, doc_id {doc_type}, first bigint, n int, part binary", filed)
+    found = map_rows(
+        texts, f"anchor bigint, digest bigint, doc_id {doc_type}, first bigint, before int, n int, part binary", filed
+    )
     place = F.struct("doc_id", "first")
     distinct = found.groupBy("anchor", "digest").agg(
         F.min(place).alias("place"), F.count("*").alias("copies"),
-        F.first("n").alias("n"), F.first("part").alias("part"),
+        F.first("before").alias("before"), F.first("n").alias("n"), F.first("part").alias("part"),
     )
 
     def compare(rows):
         for anchor, same in groupby(rows, itemgetter(0)):
             same = list(same)
-            group = [((p["doc_id"], p["first"]), copies, n, part) for _, _, p, copies, n, part in same]
+            group = [((p["doc_id"], p["first"]), copies, before, n, part) for _, _, p, copies, before, n, part in same]
             for (_, digest, p, *_), repeated, later in zip(same, *_copies(group, length)):
                 if repeated.any():
                     yield anchor, digest, p, _ranges(repeated), _ranges(later)
@@ -150,7 +165,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
         (F.col("first") + s["first"]).alias("first"), (F.col("first") + s["until"] + length - 1).alias("until")
     ))
     return (
-        found.drop("part", "n")
+        found.drop("part", "before", "n")
         .join(repeated, ["anchor", "digest"])
         .select("doc_id", moved.alias("spans"))
         .where(F.size("spans") > 0)
