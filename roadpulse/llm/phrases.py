@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import compress, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -40,41 +40,64 @@ FILTER_BITS = 29
 #: Parts of a language that are ranked by themselves before the whole is.
 PARTS = 64
 
-#: Lower-cased text with spaces between words. Lower-casing sets capitals free: B marks the
-#: end of a piece, and A stands for byte 0, which parts the words of a window.
-PIECES = bytes(66 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else LOWER[b] or 65 for b in range(256))
-END = b"B"
+#: Bytes of text that are cut into words together, and words that are hashed together.
+TEXT_AT_ONCE = 1 << 20
+WORDS_AT_ONCE = 1 << 14
 
+#: Lower-cased text with a byte 0 between words. Lower-casing sets capitals free: B marks the
+#: end of a piece, and A stands for a byte 0 of the text.
+END = ord("B")
+PIECES = bytes(END if b in b".,;:!?\n\x0b\x0c\r" else 0 if b in b" \t" else LOWER[b] or 65 for b in range(256))
 
-class _Hashes(dict):
-    """Hashes of the words that a task has met lately."""
+#: Random factors for the bytes of a word and for their places in it; what parts words counts nothing.
+CODES, PLACES = np.random.default_rng(0).integers(1 << 64, size=(2, 256), dtype=np.uint64) | np.uint64(1)
+CODES[[0, END]] = 0
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > WINDOWS_AT_ONCE:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
+def _joined(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes]]:
+    """Texts of a language in one, as separate pieces."""
+    held, size = defaultdict(list), 0
+    for lang, text in rows:
+        held[lang].append(text or b"")
+        size += len(held[lang][-1])
+        if size >= TEXT_AT_ONCE:
+            yield from ((lang, b"\n".join(texts)) for lang, texts in held.items())
+            held, size = defaultdict(list), 0
+    yield from ((lang, b"\n".join(texts)) for lang, texts in held.items())
+
+
+def _word_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the word at each of ``starts``."""
+    found, stops = [], np.r_[starts, len(text)]
+    for lo in range(0, len(starts), WORDS_AT_ONCE):
+        at = stops[lo : lo + WORDS_AT_ONCE + 1] - stops[lo]
+        some = text[stops[lo] : stops[lo] + at[-1]]
+        place = np.arange(len(some)) - np.repeat(at[:-1], np.diff(at)) & 255
+        found.append(np.add.reduceat(CODES[some] * PLACES[place], at[:-1]))
+    return np.concatenate(found)
 
-def _words_and_hashes(rows: Iterator[tuple]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """Language, words with the ends of pieces, and 32-bit hashes of the two and the three words from each on.
 
-    The hash is 0 where the end of a piece is among these words.
+def _words_and_hashes(rows: Iterator[tuple]) -> Iterator[tuple[str, bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Language, text, (start, end) of its words, and 32-bit hashes of the two and the three words from each on.
+
+    One byte 0 stands between two words of a piece. The hash is 0 where a piece ends among its words.
     """
-    hashes = _Hashes()
-    for lang, text in rows:
-        words = (text or b"").translate(PIECES).replace(END, b" B ").split()
-        words.append(END)
-        each = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    for lang, joined in _joined(rows):
+        text = np.frombuffer(joined.translate(PIECES), np.uint8)
+        text = text[np.r_[text[:1] > 0, (text[1:] > 0) | (text[:-1] > 0)]]
+        inside = np.r_[False, (text > 0) & (text != END), False]
+        words = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+        if not len(words):
+            continue
+        each = _word_hashes(text, words[:, 0])
         seed = np.uint64(xxhash.xxh3_64_intdigest(lang) | 1)
         pairs = (each[:-1] * np.uint64(0x9E3779B97F4A7C15) + (each[1:] ^ seed)) * seed
-        triples = (pairs[:-1] ^ pairs[:-1] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + pairs[1:]
-        pairs, triples = ((h >> np.uint64(32)).astype(np.uint32) for h in (pairs, triples))
-        ends = each == np.uint64(hashes[END])
-        ends = ends[:-1] | ends[1:]
+        triples = (pairs[:-1] ^ pairs[:-1] >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + each[2:] * seed
+        pairs, triples = (np.maximum(h >> np.uint64(32), 1).astype(np.uint32) for h in (pairs, triples))
+        ends = (words[1:, 0] - words[:-1, 1] > 1) | (text[words[:-1, 1]] == END)
         pairs[ends] = 0
         triples[ends[:-1] | ends[1:]] = 0
-        yield lang, words, pairs, triples
+        yield lang, text.tobytes(), words, pairs, triples
 
 
 def _in_batches(some: Callable[[Iterator[tuple]], Iterator[tuple]]) -> Callable:
@@ -102,8 +125,8 @@ def _hash_counts(rows: Iterator[tuple]) -> Iterator[tuple[int, bytes, bytes]]:
             yield int(part[lo]), values[lo:hi].tobytes(), counts[lo:hi].astype(np.uint32).tobytes()
 
     held, size = [], 0
-    for _, _, *both in _words_and_hashes(rows):
-        for hashes in both:
+    for *_, pairs, triples in _words_and_hashes(rows):
+        for hashes in (pairs, triples):
             held.append(hashes[hashes > 0])
             size += len(held[-1])
         if size >= HASHES_AT_ONCE:
@@ -151,7 +174,6 @@ def _edges(rows: Iterator[tuple], cells: np.ndarray, low: int) -> Iterator[tuple
     def emit():
         for lang, found in held.items():
             head = lang.encode().hex().encode() + b"\0"
-            del found[END]
             yield [head + window for window in found], list(found.values())
         held.clear()
 
@@ -159,17 +181,14 @@ def _edges(rows: Iterator[tuple], cells: np.ndarray, low: int) -> Iterator[tuple
         cell = hashes >> np.uint32(low)
         return (hashes > 0) & (cells[cell >> np.uint32(3)] >> (cell & np.uint32(7)).astype(np.uint8) & 1 == 1)
 
-    for lang, words, pairs, triples in _words_and_hashes(rows):
+    for lang, text, words, pairs, triples in _words_and_hashes(rows):
         reach = np.r_[frequent(pairs), False]
         way = np.r_[frequent(triples), np.zeros(WORDS, bool)]
-        more = reach.astype(np.uint8)
+        last = np.arange(len(words)) + reach
         for k in range(WORDS - 2):
             reach &= way[k : k + len(words)]
-            more += reach
-        found = held[lang]
-        found.update(compress(words, (more == 0).tolist()))
-        starts = np.flatnonzero(more)
-        found.update([b"\0".join(words[k : k + n + 1]) for k, n in zip(starts.tolist(), more[starts].tolist())])
+            last += reach
+        held[lang].update([text[lo:hi] for lo, hi in zip(words[:, 0].tolist(), words[last, 1].tolist())])
         if sum(map(len, held.values())) >= WINDOWS_AT_ONCE:
             yield from emit()
     yield from emit()
