@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.errors import NotFoundError
 from roadpulse.operators import statslog
 from roadpulse.plans import reports
 from roadpulse.session import new_work_dir
-from roadpulse.sources import stores
+from roadpulse.sources import current, stores
 from roadpulse.sources.tables import read_stats_log, table_path
 
 
@@ -35,6 +36,20 @@ def idempotent_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.read_log(spark, target)
 
 
+def merged_stats_log(spark: SparkSession, data_dir: str, steps: int = 4) -> DataFrame:
+    """Current statistics from a table that is brought up to date while the log grows.
+
+    The stored batches reach a fresh log in ``steps`` parts, and each part is merged on its own.
+    """
+    folder, log = new_work_dir(spark, "current-stats"), stats_log(spark, data_dir)
+    last = log.agg(F.max("batch_id")).first()[0] or 0
+    step = F.coalesce(F.floor(F.col("batch_id") * steps / (last + 1)), F.lit(0))
+    for k in range(steps):
+        stores.write_log_batches(log.where(step == k), f"{folder}/log")
+        current.merge_log(spark, f"{folder}/log", f"{folder}/current")
+    return current.read_current(spark, f"{folder}/current")
+
+
 def congestion_from_stats_log(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     log = reports.require_rows(stats_log(spark, data_dir), "statistics")
     return statslog.congestion_from_log(log, k)

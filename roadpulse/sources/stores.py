@@ -16,6 +16,7 @@ from roadpulse import schemas
 from roadpulse.operators.statslog import dedup_log_keys
 
 LOG_COLUMNS = ["run_id", "batch_id", "time", "link", "vcount", "vspeed"]
+_LOG_SCHEMA = "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, run_id BIGINT, batch_id BIGINT"
 
 
 def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique: bool = False) -> None:
@@ -48,8 +49,12 @@ def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique:
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The stored log with declared types (partition discovery alone would infer INT ids)."""
-    schema = "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, run_id BIGINT, batch_id BIGINT"
-    return spark.read.schema(schema).format(fmt).load(path).select(*LOG_COLUMNS)
+    return spark.read.schema(_LOG_SCHEMA).format(fmt).load(path).select(*LOG_COLUMNS)
+
+
+def read_log_files(spark: SparkSession, path: str, files: list[str], fmt: str = "parquet") -> DataFrame:
+    """Some files of the log at ``path``."""
+    return spark.read.schema(_LOG_SCHEMA).format(fmt).option("basePath", path).load(files).select(*LOG_COLUMNS)
 
 
 def write_compacted(compacted: DataFrame, path: str, fmt: str = "parquet") -> None:

@@ -40,11 +40,23 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = ())
     return df.select(*cols)
 
 
-def _read(spark: SparkSession, path: str, fmt: str, options: dict | None) -> DataFrame:
-    reader = spark.read.format(fmt)
-    if options:
-        reader = reader.options(**options)
-    return reader.load(path)
+def _read(
+    spark: SparkSession, path: str, fmt: str, schema: T.StructType, required: tuple[str, ...], options: dict | None = None
+) -> DataFrame:
+    """The table at ``path`` on ``schema``. Text formats are read as text, so that no types are inferred from the data.
+
+    Their columns are those of the CSV header (without one, of ``schema`` in its order), or the keys of
+    the JSON records: a column that has no value in any record is absent.
+    """
+    reader = spark.read.format(fmt).options(**(options or {}))
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    if fmt == "csv":
+        named = str((options or {}).get("header", False)).lower() == "true"
+        reader = reader.option("inferSchema", False) if named else reader.schema(text)
+    if fmt == "json":
+        df = reader.schema(text).load(path)
+        return conform(df.drop(*[c for c in required if df.where(F.col(c).isNotNull()).isEmpty()]), schema, required)
+    return conform(reader.load(path), schema, required)
 
 
 def read_positions(
@@ -52,21 +64,21 @@ def read_positions(
 ) -> DataFrame:
     """Trajectory rows with the nine position columns; refuses a source without ``t``.
 
-    The stored schema is read from the file footers only (no data scan) to
-    check for ``t`` and to conform mistyped columns; the rows are then
-    projected onto the declared position schema.
+    The stored columns are read from file footers or the CSV header (no data scan), or
+    looked for in JSON records up to the first that has ``t``. Values that do not fit
+    their declared type become null.
     """
-    return conform(_read(spark, path, fmt, options), schemas.POSITION, required=("t",))
+    return _read(spark, path, fmt, schemas.POSITION, ("t",), options)
 
 
 def read_road_links(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return conform(_read(spark, path, fmt, None), schemas.ROAD_LINK, required=("link",))
+    return _read(spark, path, fmt, schemas.ROAD_LINK, ("link",))
 
 
 def read_messages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A stored snapshot of topic messages (batch)."""
-    return conform(_read(spark, path, fmt, None), schemas.MESSAGE, required=("value",))
+    return _read(spark, path, fmt, schemas.MESSAGE, ("value",))
 
 
 def read_stats_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return conform(_read(spark, path, fmt, None), schemas.STATS_LOG, required=("vcount",))
+    return _read(spark, path, fmt, schemas.STATS_LOG, ("vcount",))

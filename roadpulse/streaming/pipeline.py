@@ -9,7 +9,9 @@ queries checkpoint under one root next to the stores they write, so a
 restart resumes state, offsets and batch numbering together.
 
 No watermark is set: a late row revises its (t, link) group, and state
-holds one entry per (t, link) of the run.
+holds one entry per (t, link) of the run. For long runs over large networks
+choose ``state_store="rocksdb"``: it keeps state on the executors' disks instead
+of their memory, and saves only what a batch changed.
 """
 
 from __future__ import annotations
@@ -23,10 +25,21 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse import schemas
 from roadpulse.operators import linkstats, messages, statslog
 from roadpulse.sources import stores
-from roadpulse.streaming.runner import await_all
+from roadpulse.streaming.runner import await_all, session_settings
 from roadpulse.streaming.topic import read_topic_stream
 
 
+#: Session settings of each place to keep the state of aggregates in.
+STATE_STORES = {
+    "memory": {},
+    "rocksdb": {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    },
+}
+
+
 @dataclass(frozen=True)
 class StreamStores:
     """Folders of one pipeline: stores in format ``fmt`` plus one checkpoint per query, all under ``root``."""
@@ -99,17 +112,21 @@ def run_to_stores(
     options: dict | None = None,
     max_files_per_trigger: int | None = None,
     store_fmt: str = "parquet",
+    state_store: str = "memory",
 ) -> StreamStores:
     """Run the raw sink and the statistics log over ``topic`` until the available data is processed.
 
     With the default available-now trigger the job ends when the topic is
     drained; pass ``trigger={"processingTime": "1 second"}`` for a
     long-running job (then stop it with ``runner.stop_all``). All queries
-    are awaited, and all are stopped if any one fails.
+    are awaited, and all are stopped if any one fails. A run that resumes keeps the
+    ``state_store`` it began with.
     """
     st = StreamStores(root, store_fmt)
     source = read_topic_stream(spark, topic, fmt, options, max_files_per_trigger)
-    await_all(start_stores(source, st, run_id, console, trigger))
+    with session_settings(spark, STATE_STORES[state_store]):
+        queries = start_stores(source, st, run_id, console, trigger)
+    await_all(queries)
     return st
 
 

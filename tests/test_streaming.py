@@ -68,6 +68,18 @@ def test_result_does_not_depend_on_batches(spark, scratch):
     assert pipeline.raw_rows(spark, st).count() == message_jobs.topic_snapshot(spark, d).count()
 
 
+def test_state_on_disk_survives_a_restart(spark, scratch):
+    d, topic, root = sf_dir("odd"), os.path.join(scratch, "topic"), os.path.join(scratch, "run")
+    msgs = message_jobs.topic_snapshot(spark, d)
+    for late in (False, True):  # most groups of the second run go on from the state of the first
+        msgs.where((F.col("offset") % 2 == 1) == late).write.mode("append").parquet(topic)
+        st = pipeline.run_to_stores(spark, topic, root, state_store="rocksdb")
+    assert_same_rows(pipeline.current_link_stats(spark, st), d, jobs.STREAM_LINK_STATS_SQL)
+    state = [name for _, _, names in os.walk(os.path.join(st.checkpoint("stats"), "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in state)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_replayed_batch_replaces_its_log_rows(spark, scratch):
     d = sf_dir("sf0.001")
     topic = os.path.join(scratch, "topic")
