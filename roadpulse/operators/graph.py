@@ -189,3 +189,27 @@ def travel_time_index(trips: DataFrame, road_links: DataFrame) -> DataFrame:
     )
     index = F.when(F.col("free_flow_time") != 0, F.try_divide("avg_trip_time", "free_flow_time"))
     return pairs.join(free, ["orig", "dest"], "left").withColumn("time_index", index)
+
+
+def closure_impact(trips: DataFrame, road_links: DataFrame, closed_node: str) -> DataFrame:
+    """Per origin and destination of ``trips``: the fastest time in an empty network, and that without ``closed_node``.
+
+    Both networks are searched at once, as parts of one graph that no edge connects: names of
+    nodes start with ``o`` in the open network and with ``c`` where the junction is closed.
+    """
+    links = free_flow_weights(road_links)
+    usable = (F.col("src") != closed_node) & (F.col("dst") != closed_node)
+    marked = lambda column, mark: F.concat(F.lit(mark), F.col(column))
+    part = lambda mark, weight: links.select(marked("src", mark).alias("src"), marked("dst", mark).alias("dst"), weight.alias("weight"))
+    edges = part("o", F.col("weight")).unionByName(part("c", F.when(usable, F.col("weight"))))
+
+    pairs = saved(trips.groupBy("orig", "dest").agg(F.count(F.lit(1)).alias("trips")))
+    sources = pairs.where("orig IS NOT NULL").select(F.explode(F.array(marked("orig", "o"), marked("orig", "c"))).alias("source"))
+    times = saved(shortest_times(edges, sources.where(F.col("source") != "c" + closed_node), doublings=1))
+    for mark, name in (("o", "open_time"), ("c", "closed_time")):
+        found = times.where(F.col("source").startswith(mark)).select(
+            F.expr("substring(source, 2)").alias("orig"), F.expr("substring(node, 2)").alias("dest"), F.col("travel_time").alias(name)
+        )
+        pairs = pairs.join(found, ["orig", "dest"], "left")
+    detour = F.when(F.col("open_time") != 0, F.col("closed_time") / F.col("open_time"))
+    return pairs.withColumn("detour_factor", detour)

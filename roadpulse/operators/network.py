@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadpulse import schemas
 from roadpulse.functions.positions import hour_of, is_moving, is_valid_number
 from roadpulse.session import bounded_broadcast
 
@@ -215,3 +216,34 @@ SELECT CAST(floor(t / 3600) AS INTEGER) AS hour, count(*) AS records, count(DIST
 FROM trajectories p WHERE v IS NOT NULL AND NOT isnan(v) AND link IN (SELECT link FROM road_links)
 GROUP BY 1
 """
+
+
+def time_loss(distinct_positions: DataFrame, road_links: DataFrame) -> DataFrame:
+    """Vehicle-hours spent and lost on each road link and in the queue at each origin, with their share of all loss.
+
+    A row stands for ``dn`` vehicles during one time step. On a link it loses what driving at
+    free-flow speed would have saved; waiting at an origin loses all of it.
+    """
+    hours = F.col("dn") * schemas.TIME_STEP / 3600
+    free = F.col("free_flow_speed")
+    slower = F.when(F.col("v") >= free, 0.0).otherwise(1 - F.try_divide("v", free))
+    driving = distinct_positions.where(is_valid_number("v") & (F.col("v") >= 0)).join(_net(road_links, "free_flow_speed"), "link")
+    waiting = distinct_positions.where(F.col("link") == schemas.WAITING_MARKER)
+    rows = driving.select(F.lit("link").alias("kind"), F.col("link").alias("place"), hours.alias("hours"), (hours * slower).alias("lost"))
+    rows = rows.unionByName(waiting.select(F.lit("origin").alias("kind"), F.col("orig").alias("place"), hours.alias("hours"), hours.alias("lost")))
+    places = rows.groupBy("kind", "place").agg(F.sum("hours").alias("vehicle_hours"), F.sum("lost").alias("lost_hours"))
+    total = F.sum("lost_hours").over(Window.partitionBy())  # one row per place of the network
+    return places.withColumn("lost_share", F.when(total != 0, F.col("lost_hours") / total))
+
+
+TIME_LOSS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM trajectories),
+ r AS (
+  SELECT 'link' AS kind, d.link AS place, dn * 5 / 3600 AS hours,
+         dn * 5 / 3600 * CASE WHEN v >= free_flow_speed THEN 0 ELSE 1 - v / free_flow_speed END AS lost
+  FROM d JOIN road_links n ON d.link = n.link WHERE v >= 0 AND NOT isnan(v)
+  UNION ALL
+  SELECT 'origin', orig, dn * 5 / 3600, dn * 5 / 3600 FROM d WHERE link = 'waiting_at_origin_node'),
+ p AS (SELECT kind, place, sum(hours) AS vehicle_hours, sum(lost) AS lost_hours FROM r GROUP BY kind, place)
+SELECT *, lost_hours / nullif(sum(lost_hours) OVER (), 0) AS lost_share FROM p
+"""

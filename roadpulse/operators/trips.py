@@ -135,6 +135,12 @@ def _trips(runs: DataFrame) -> DataFrame:
     )
 
 
+def trip_ends(positions: DataFrame) -> DataFrame:
+    """Name, origin and destination of every vehicle, as its first row has them."""
+    first = F.min(F.struct("t", "orig", "dest"))
+    return positions.groupBy("name").agg(first.alias("first")).select("name", "first.orig", "first.dest")
+
+
 def trip_summaries(positions: DataFrame) -> DataFrame:
     """One row per vehicle: origin, destination, platoon size, departure, arrival, links used."""
     return _trips(vehicle_runs(positions, "orig", "dest", "dn")).select(

@@ -27,3 +27,8 @@ def od_travel_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean trip time per origin and destination, beside the fastest time through an empty network."""
     driven = trips.trip_summaries(positions(spark, data_dir)).where(F.col("trip_time").isNotNull())
     return graph.travel_time_index(driven, road_links(spark, data_dir))
+
+
+def junction_closure_impact(spark: SparkSession, data_dir: str, closed_node: str = "J0612") -> DataFrame:
+    """Which trips a closed junction would cut off or lengthen, and by how much."""
+    return graph.closure_impact(trips.trip_ends(positions(spark, data_dir)), road_links(spark, data_dir), closed_node)

@@ -46,3 +46,6 @@ def hourly_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.hourly_network_summary(positions(spark, data_dir), road_links(spark, data_dir))
 
 
+def network_time_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the network costs its users time, on links and in the queues at origins."""
+    return network.time_loss(positions(spark, data_dir).distinct(), road_links(spark, data_dir))

@@ -20,7 +20,7 @@ from roadpulse.plans.trajectory_jobs import positions
 from roadpulse.session import new_work_dir
 from roadpulse.sources import stores
 from roadpulse.sources.tables import table_path
-from roadpulse.streaming import live, pipeline, replay, views
+from roadpulse.streaming import live, pipeline, replay, usual, views
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 
@@ -196,6 +196,14 @@ def stream_vehicle_silences(spark: SparkSession, data_dir: str, threshold: float
     return live.read_silences(spark, f"{root}/table")
 
 
+def stream_speed_against_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speeds of the live feed per hour and link, beside those of the recorded day."""
+    root = new_work_dir(spark, "usual")
+    topic = read_topic_stream(spark, _topic(data_dir))
+    await_all([usual.start_comparison(topic, positions(spark, data_dir), f"{root}/table", f"{root}/checkpoint")])
+    return usual.read_comparison(spark, f"{root}/table")
+
+
 def approx_heavy_links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links holding about 1% or more of the streamed messages, from a bounded summary."""
     root = new_work_dir(spark, "heavy-links")
@@ -262,6 +270,18 @@ SELECT link, avg(vcount) AS avg_density, avg(vspeed) AS avg_speed, max(vcount) A
 WHERE rn = 1 GROUP BY link ORDER BY avg_density DESC, link ASC NULLS FIRST LIMIT 5
 """
 
+_HOURLY_SPEEDS_SQL = """
+SELECT CAST(floor(t / 3600) AS INTEGER) AS hour, link, count(*) AS records, avg(v) AS speed FROM {} p
+WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) AND v > 0 GROUP BY 1, 2
+"""
+
+STREAM_SPEED_AGAINST_USUAL_SQL = f"""
+SELECT hour, link, l.records AS live_records, l.speed AS live_speed, coalesce(u.records, 0) AS usual_records,
+       u.speed AS usual_speed, l.speed / u.speed AS speed_ratio
+FROM ({_HOURLY_SPEEDS_SQL.format(f"({_DECODED_SQL})")}) l
+LEFT JOIN ({_HOURLY_SPEEDS_SQL.format("trajectories")}) u USING (hour, link)
+"""
+
 STREAM_VEHICLE_SILENCES_SQL = f"""
 WITH reports AS (
   SELECT name, t, arg_min(link, ("partition", "offset")) AS link FROM ({_DECODED_SQL}) d

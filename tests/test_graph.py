@@ -88,3 +88,24 @@ def test_index_counts_every_finished_trip(spark):
     d = sf_dir("sf0.001")
     trips_done = trips.trip_summaries(positions(spark, d)).where("trip_time IS NOT NULL").count()
     assert sum(r.trips for r in jobs.od_travel_time_index(spark, d).collect()) == trips_done
+
+
+def test_closed_junction_of_a_made_up_network(spark):
+    # a -> b -> c takes 1 + 2 s, the direct a -> c 6 s; only b leads to d, and x is no node
+    links = [("a", "b", 10.0), ("b", "c", 20.0), ("a", "c", 60.0), ("b", "d", 10.0), ("c", "b", 10.0)]
+    links = spark.createDataFrame([(a + b, a, b, n, 10.0, 0.2, 1, None) for a, b, n in links], LINK_SCHEMA)
+    driven = [("a", "c"), ("a", "c"), ("a", "d"), ("a", "b"), ("b", "b"), ("b", "c"), ("d", "d"), ("c", "a"), ("x", "x"), (None, "a")]
+    found = graph.closure_impact(spark.createDataFrame(driven, "orig string, dest string"), links, "b")
+    assert found.columns == ["orig", "dest", "trips", "open_time", "closed_time", "detour_factor"]
+    assert {tuple(r) for r in found.collect()} == {
+        ("a", "c", 2, 3.0, 6.0, 2.0), ("a", "d", 1, 2.0, None, None), ("a", "b", 1, 1.0, None, None), ("b", "b", 1, 0.0, None, None),
+        ("b", "c", 1, 2.0, None, None), ("d", "d", 1, 0.0, 0.0, None), ("c", "a", 1, None, None, None),
+        ("x", "x", 1, None, None, None), (None, "a", 1, None, None, None),
+    }
+
+
+def test_closure_counts_every_vehicle(spark):
+    d = sf_dir("sf0.001")
+    found = jobs.junction_closure_impact(spark, d).collect()
+    assert sum(r.trips for r in found) == positions(spark, d).select("name").distinct().count()
+    assert all(r.closed_time is None or r.closed_time >= r.open_time for r in found)

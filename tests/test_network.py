@@ -13,6 +13,7 @@ CASES = [
     (jobs.fundamental_diagram, network.FUNDAMENTAL_DIAGRAM_SQL),
     (jobs.headway_stats_per_link, network.HEADWAY_STATS_PER_LINK_SQL),
     (jobs.hourly_network_summary, network.HOURLY_NETWORK_SUMMARY_SQL),
+    (jobs.network_time_loss, network.TIME_LOSS_SQL),
 ]
 
 
