@@ -20,7 +20,7 @@ from roadpulse.plans.trajectory_jobs import positions
 from roadpulse.session import new_work_dir
 from roadpulse.sources import stores
 from roadpulse.sources.tables import table_path
-from roadpulse.streaming import live, pipeline, replay, usual, views
+from roadpulse.streaming import archive, live, pipeline, replay, usual, views
 from roadpulse.streaming.runner import await_all
 from roadpulse.streaming.topic import publish, read_topic_stream
 
@@ -196,6 +196,13 @@ def stream_vehicle_silences(spark: SparkSession, data_dir: str, threshold: float
     return live.read_silences(spark, f"{root}/table")
 
 
+def archive_finished_run(spark: SparkSession, data_dir: str, run_id: int = 1) -> DataFrame:
+    """Stream a run to its stores, archive them by hour, and return the archive's table of contents."""
+    folder = new_work_dir(spark, "archive")
+    archive.archive_run(spark, _run(spark, data_dir, "finished"), folder, run_id)
+    return archive.contents(spark, folder, run_id)
+
+
 def stream_speed_against_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speeds of the live feed per hour and link, beside those of the recorded day."""
     root = new_work_dir(spark, "usual")
@@ -270,6 +277,17 @@ SELECT link, avg(vcount) AS avg_density, avg(vspeed) AS avg_speed, max(vcount) A
 WHERE rn = 1 GROUP BY link ORDER BY avg_density DESC, link ASC NULLS FIRST LIMIT 5
 """
 
+_HOUR_SQL = "CASE WHEN isfinite({0}) THEN CAST(floor({0} / 3600) AS INTEGER) END"
+
+ARCHIVE_FINISHED_RUN_SQL = f"""
+WITH p AS (SELECT *, {_HOUR_SQL.format("t")} AS hour FROM ({_DECODED_SQL}) d),
+ s AS (SELECT {_HOUR_SQL.format("time")} AS hour, count(*) AS n FROM ({STREAM_LINK_STATS_SQL}) l GROUP BY 1),
+ h AS (SELECT hour, count(*) AS positions, count(DISTINCT link) AS links, min(t) AS first_t, max(t) AS last_t FROM p GROUP BY hour)
+SELECT h.hour, positions, n AS statistics, links, CASE WHEN h.hour IS NOT NULL THEN first_t END AS first_t,
+       CASE WHEN h.hour IS NOT NULL THEN last_t END AS last_t
+FROM h JOIN s ON h.hour IS NOT DISTINCT FROM s.hour
+"""
+
 _HOURLY_SPEEDS_SQL = """
 SELECT CAST(floor(t / 3600) AS INTEGER) AS hour, link, count(*) AS records, avg(v) AS speed FROM {} p
 WHERE link IS NOT NULL AND isfinite(t) AND isfinite(v) AND v > 0 GROUP BY 1, 2

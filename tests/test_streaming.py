@@ -30,6 +30,7 @@ CASES = [
     (jobs.stream_windowed_speed_watermark, jobs.STREAM_WINDOWED_SPEED_SQL, None),
     (jobs.stream_top_congested_live, jobs.STREAM_TOP_CONGESTED_SQL, [(1, True, True), (0, False, False)]),
     (jobs.stream_vehicle_silences, jobs.STREAM_VEHICLE_SILENCES_SQL, None),
+    (jobs.archive_finished_run, jobs.ARCHIVE_FINISHED_RUN_SQL, None),
     (jobs.stream_speed_against_usual, jobs.STREAM_SPEED_AGAINST_USUAL_SQL, None),
 ]
 
