@@ -37,29 +37,40 @@ def _topic(data_dir: str) -> str:
     return table_path(data_dir, "position_messages")
 
 
-def _run(spark: SparkSession, data_dir: str, job: str) -> pipeline.StreamStores:
-    return pipeline.run_to_stores(spark, _topic(data_dir), new_work_dir(spark, job))
+def _run(spark: SparkSession, data_dir: str, job: str, decode_once: bool = False) -> pipeline.StreamStores:
+    return pipeline.run_to_stores(spark, _topic(data_dir), new_work_dir(spark, job), decode_once=decode_once)
+
+
+def _run_statistics(spark: SparkSession, data_dir: str, job: str) -> pipeline.StreamStores:
+    """Only the statistics log, for jobs that do not read the raw store."""
+    st = pipeline.StreamStores(new_work_dir(spark, job))
+    topic = read_topic_stream(spark, _topic(data_dir))
+    decoded = messages.decode_positions(topic, keep_key=False, fields=["t", "link", "v"])
+    await_all([pipeline.start_stats_log(pipeline.link_stats_stream(decoded), st)])
+    return st
 
 
 def stream_raw_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw store after streaming every message: decoded rows, unfiltered."""
-    return pipeline.raw_rows(spark, _run(spark, data_dir, "raw-sink"))
+    st = pipeline.StreamStores(new_work_dir(spark, "raw-sink"))
+    topic = read_topic_stream(spark, _topic(data_dir))
+    await_all([pipeline.start_raw_sink(messages.decode_positions(topic, keep_key=False), st)])
+    return pipeline.raw_rows(spark, st)
 
 
 def stream_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics revision log of one streaming run: changed groups per micro-batch with batch ids."""
-    st = _run(spark, data_dir, "stats-log")
-    return stores.read_log(spark, st.log)
+    return stores.read_log(spark, _run_statistics(spark, data_dir, "stats-log").log)
 
 
 def stream_link_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current per-instant link statistics read from the revision log (newest revision per key)."""
-    return pipeline.current_link_stats(spark, _run(spark, data_dir, "link-stats"))
+    return pipeline.current_link_stats(spark, _run_statistics(spark, data_dir, "link-stats"))
 
 
 def stream_positions_to_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full streaming job (raw store and statistics log); returns the current statistics."""
-    return pipeline.current_link_stats(spark, _run(spark, data_dir, "to-stores"))
+    return pipeline.current_link_stats(spark, _run(spark, data_dir, "to-stores", decode_once=True))
 
 
 def stream_fanout_top_links(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -12,6 +12,9 @@ No watermark is set: a late row revises its (t, link) group, and state
 holds one entry per (t, link) of the run. For long runs over large networks
 choose ``state_store="rocksdb"``: it keeps state on the executors' disks instead
 of their memory, and saves only what a batch changed.
+
+With ``decode_once`` the statistics query follows the raw store instead of the topic:
+messages are parsed once, and it reads three decoded columns.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from roadpulse import schemas
 from roadpulse.operators import linkstats, messages, statslog
 from roadpulse.sources import stores
 from roadpulse.streaming.runner import await_all, session_settings
-from roadpulse.streaming.topic import read_topic_stream
+from roadpulse.streaming.topic import FILES_PER_TRIGGER, read_topic_stream
 
 
 #: Session settings of each place to keep the state of aggregates in.
@@ -113,6 +116,7 @@ def run_to_stores(
     max_files_per_trigger: int | None = None,
     store_fmt: str = "parquet",
     state_store: str = "memory",
+    decode_once: bool = False,
 ) -> StreamStores:
     """Run the raw sink and the statistics log over ``topic`` until the available data is processed.
 
@@ -120,16 +124,31 @@ def run_to_stores(
     drained; pass ``trigger={"processingTime": "1 second"}`` for a
     long-running job (then stop it with ``runner.stop_all``). All queries
     are awaited, and all are stopped if any one fails. A run that resumes keeps the
-    ``state_store`` it began with.
+    ``state_store`` and ``decode_once`` it began with.
     """
     st = StreamStores(root, store_fmt)
     source = read_topic_stream(spark, topic, fmt, options, max_files_per_trigger)
     with session_settings(spark, STATE_STORES[state_store]):
-        queries = start_stores(source, st, run_id, console, trigger)
+        if not decode_once:
+            queries = start_stores(source, st, run_id, console, trigger)
+        else:
+            queries = [start_raw_sink(messages.decode_positions(source, keep_key=False), st, trigger)]
+            if trigger is None or "availableNow" in trigger:
+                await_all(queries)  # what is available to the statistics is what the raw store then holds
+            stats = link_stats_stream(read_raw_stream(spark, st, max_files_per_trigger))
+            queries.append(start_stats_log(stats, st, run_id, trigger))
+            if console:
+                queries.append(start_console(stats, st, trigger))
     await_all(queries)
     return st
 
 
+def read_raw_stream(spark: SparkSession, st: StreamStores, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Positions as the raw sink stores them. Files of a batch that did not commit are not seen."""
+    reader = spark.readStream.schema(schemas.POSITION).format(st.fmt)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger or FILES_PER_TRIGGER).load(st.raw)
+
+
 def start_stores(
     source: DataFrame, st: StreamStores, run_id: int = 0, console: bool = False, trigger: dict | None = None
 ) -> list[StreamingQuery]:

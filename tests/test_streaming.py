@@ -1,5 +1,7 @@
 import json
 import os
+import subprocess
+import sys
 import time
 
 import pytest
@@ -70,6 +72,50 @@ def test_result_does_not_depend_on_batches(spark, scratch):
     assert pipeline.raw_rows(spark, st).count() == message_jobs.topic_snapshot(spark, d).count()
 
 
+def test_topic_is_parsed_once_for_both_stores(spark, scratch):
+    d, topic, root = sf_dir("odd"), os.path.join(scratch, "topic"), os.path.join(scratch, "run")
+    msgs = message_jobs.topic_snapshot(spark, d)
+    for late in (False, True):
+        msgs.where((F.col("offset") % 2 == 1) == late).write.mode("append").parquet(topic)
+        st = pipeline.run_to_stores(spark, topic, root, decode_once=True)
+    # Forget that the last batch of each query committed, as after a crash between write and commit.
+    before = sorted(rows_of_spark(stores.read_log(spark, st.log)), key=repr)
+    for query in ("raw", "stats"):
+        commits = os.path.join(st.checkpoint(query), "commits")
+        last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+        for f in (last, f".{last}.crc"):
+            os.remove(os.path.join(commits, f))
+    pipeline.run_to_stores(spark, topic, root, decode_once=True)
+    assert sorted(rows_of_spark(stores.read_log(spark, st.log)), key=repr) == before
+    assert_same_rows(pipeline.raw_rows(spark, st), d, jobs.STREAM_RAW_SINK_SQL)
+    assert_same_rows(pipeline.current_link_stats(spark, st), d, jobs.STREAM_LINK_STATS_SQL)
+    with open(os.path.join(st.checkpoint("stats"), "sources", "0", "0")) as f:
+        assert st.raw in f.read()  # the statistics query reads the raw store, not the topic
+
+
+CONSOLE_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from roadpulse.streaming import pipeline
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+for decode_once in (False, True):
+    pipeline.run_to_stores(spark, sys.argv[1], f"{sys.argv[2]}/{decode_once}", console=True, decode_once=decode_once)
+"""
+
+
+def test_console_prints_changed_groups(spark, scratch):
+    rows = [("0", 5, "E1", "W1", 5.0, "E1I4", 250.0, -1.0, 50.0), ("1", 5, "E1", "W1", 5.0, "E1I4", 100.0, 150.0, 20.0)]
+    topic = os.path.join(scratch, "topic")
+    publish(messages.encode_positions(spark.createDataFrame(rows, POSITION)), topic, "t")
+    # The console is that of Spark's own process, so the run needs one whose output can be read.
+    run = subprocess.run(
+        [sys.executable, "-c", CONSOLE_RUN, topic, os.path.join(scratch, "run")],
+        stdout=subprocess.PIPE, text=True, timeout=300, check=True,
+    )
+    shown = [[cell.strip() for cell in line.strip("|").split("|")] for line in run.stdout.splitlines() if "E1I4" in line]
+    assert shown == [["5.0", "E1I4", "2", "35.0"]] * 2
+
+
 def test_state_on_disk_survives_a_restart(spark, scratch):
     d, topic, root = sf_dir("odd"), os.path.join(scratch, "topic"), os.path.join(scratch, "run")
     msgs = message_jobs.topic_snapshot(spark, d)
