@@ -15,15 +15,13 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.repeats import signed, surplus_units
+from roadpulse.llm.repeats import FILTER_BITS, signed, surplus_units
 from roadpulse.llm.rolling import gear_hashes, sliding_minimum
 from roadpulse.llm.texts import free_name, read_table, row_function
 
 #: The least length of a chunk, unless the whole text is shorter; the mean is twice that.
 #: A passage of 50 words holds several chunks.
 MIN_CHUNK = 24
-#: Chunks are many, so their filters are larger than those of lines.
-FILTER_BITS = 1 << 28
 
 
 def chunks(text: bytes) -> list[bytes]:

@@ -1,7 +1,7 @@
 """Find text units (lines, chunks) that several documents share.
 
 Two Bloom filters, for units seen once and seen twice or more, are built from
-8-byte hashes. Only units that the second filter suspects are shuffled, and
+8-byte hashes, in as many parts as the input needs. Only units that the second filter suspects are shuffled, and
 only as 16-byte digests, to confirm the repeat and to choose the document that
 keeps it: the one with the smallest ``doc_id``.
 """
@@ -9,6 +9,8 @@ keeps it: the one with the smallest ``doc_id``.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import xxhash
@@ -18,11 +20,16 @@ from pyspark.sql import functions as F
 from roadpulse.llm.texts import ids_and_texts, map_rows
 from roadpulse.session import checkpoint_root
 
-#: Bits of each filter, in SEGMENTS parts. The size is fixed, so what is sent to
-#: every task is bounded; with more repeats than it can tell apart the filter lets
-#: more units through to the exact step, which changes cost but no result.
-FILTER_BITS = 1 << 27
-SEGMENTS = 64
+#: Text that one part of the filters is made for, so that their number follows the input, and the
+#: bits of a part while it is filled: over ten for each unit of 40 bytes.
+SEGMENT_TEXT = 1 << 23
+SEGMENT_BITS = 1 << 21
+#: Most tasks that fill parts; each holds one part at a time.
+FILLING_TASKS = 1 << 13
+#: Most bits of the filter that is sent to every task. Only repeated units are in it. With
+#: more of them than it can tell apart it lets more units through to the exact step, which
+#: changes cost but no result.
+FILTER_BITS = 1 << 28
 PROBES = 3
 #: Hashes that a task gathers before it passes them on.
 HASHES_AT_ONCE = 1 << 20
@@ -46,13 +53,20 @@ def _add(bits: np.ndarray, hashes: np.ndarray) -> None:
         bits[p] = True
 
 
-def _segment(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(34)) % np.uint64(SEGMENTS)
+def _segment(hashes: np.ndarray, segments: int) -> np.ndarray:
+    """The part of each hash, from other bits than its places there."""
+    return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) % np.uint64(segments)
+
+
+def _segments(texts: DataFrame) -> int:
+    """Parts that the filters of ``texts`` need: a power of two."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 << (-(-size // SEGMENT_TEXT) - 1).bit_length() if size else 1
 
 
 def maybe_repeated(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of ``hashes`` the filter made by :func:`seen_twice` may hold; it misses none."""
-    part = _segment(hashes).astype(np.int64)
+    part = _segment(hashes, len(bits)).astype(np.int64)
     hit = np.ones(len(hashes), bool)
     for p in _bits(hashes, bits.shape[1] * 8):
         hit &= (bits[part, p >> 3] >> (7 - (p & 7)).astype(np.uint8)) & 1 == 1
@@ -67,21 +81,24 @@ def seen_twice(
     With ``within``, also of those that stand twice in one document.
 
     ``texts`` has ``doc_id`` and the text's bytes. Each task sends the hashes
-    of its units, once each, in packed blobs; each segment is then filled by one
-    task that holds its two bit arrays and reads the blobs as a stream.
+    of its units, once each, in packed blobs; a segment is then filled by one
+    task that holds its two bit arrays and reads the blobs as a stream. The array of
+    repeated units is folded until all segments together have ``filter_bits`` at most.
     """
-    size = filter_bits // SEGMENTS
+    segments = _segments(texts)
+    width = min(SEGMENT_BITS, max(8, filter_bits // segments))
 
     def hashes(rows):
         held: list[int] = []
 
         def blobs():
             values, counts = np.unique(np.array(held, np.uint64), return_counts=True)
-            part = _segment(values)
-            for s in range(SEGMENTS):
-                mine = part == s
-                if mine.any():
-                    yield s, values[mine & (counts == 1)].tobytes(), values[mine & (counts > 1)].tobytes()
+            part = _segment(values, segments).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            values, single, part = values[order], counts[order] == 1, part[order]
+            edges = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(part)].tolist()
+            for a, b in zip(edges, edges[1:]):
+                yield int(part[a]), values[a:b][single[a:b]].tobytes(), values[a:b][~single[a:b]].tobytes()
 
         for _, text in rows:
             found = units(text or b"")
@@ -93,23 +110,21 @@ def seen_twice(
             yield from blobs()
 
     def fill(rows):
-        parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for s, single, several in rows:
-            if s not in parts:
-                parts[s] = np.zeros(size, bool), np.zeros(size, bool)
-            once, twice = parts[s]
-            single, several = np.frombuffer(single, np.uint64), np.frombuffer(several, np.uint64)
-            _add(twice, several)
-            _add(twice, single[_found(once, single)])
-            _add(once, single)
-            _add(once, several)
-        for s, (_, twice) in parts.items():
-            yield s, np.packbits(twice).tobytes()
+        for s, same in groupby(rows, itemgetter(0)):
+            once, twice = np.zeros(SEGMENT_BITS, bool), np.zeros(SEGMENT_BITS, bool)
+            for _, single, several in same:
+                single, several = np.frombuffer(single, np.uint64), np.frombuffer(several, np.uint64)
+                _add(twice, several)
+                _add(twice, single[_found(once, single)])
+                _add(once, single)
+                _add(once, several)
+            yield s, np.packbits(twice.reshape(-1, width).any(axis=0)).tobytes()
 
     blobs = map_rows(texts, "segment int, single binary, several binary", hashes)
-    filled = map_rows(blobs.repartition(SEGMENTS, "segment"), "segment int, bits binary", fill)
-    out = np.zeros((SEGMENTS, size // 8), np.uint8)
-    for segment, bits in filled.collect():  # FILTER_BITS / 8 bytes in all
+    by_segment = blobs.repartition(min(segments, FILLING_TASKS), "segment").sortWithinPartitions("segment")
+    filled = map_rows(by_segment, "segment int, bits binary", fill)
+    out = np.zeros((segments, width // 8), np.uint8)
+    for segment, bits in filled.collect():  # filter_bits / 8 bytes in all
         out[segment] = np.frombuffer(bits, np.uint8)
     return out
 

@@ -21,9 +21,11 @@ from roadpulse.llm import (
     packing,
     quality_rules,
     repeated_bytes,
+    repeats,
 )
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.line_quality import fit_field, good_marginals, log_slope, score_quality
+from roadpulse.llm.texts import ids_and_texts
 from roadpulse.llm.toxicity import score_toxicity
 
 LOWER = {i: i + 32 for i in range(65, 91)}
@@ -121,6 +123,28 @@ def test_line_dedup(docs, texts):
     assert rows(full) == rows(tiny) != {}
 
 
+@pytest.mark.parametrize("segment_text,filter_bits", [(1 << 23, 1 << 28), (1 << 12, 1 << 28), (1 << 12, 1 << 16), (50, 1 << 10)])
+def test_repeat_filter_of_any_size(docs, texts, monkeypatch, segment_text, filter_bits):
+    monkeypatch.setattr(repeats, "SEGMENT_TEXT", segment_text)
+    held = Counter(key for _, t in texts for key in set(line_dedup.line_keys((t or "").encode())))
+    bits = repeats.seen_twice(ids_and_texts(docs), line_dedup.line_keys, filter_bits)
+    size = sum(len((t or "").encode()) for _, t in texts)
+    assert size <= len(bits) * segment_text < max(2 * size, segment_text + 1)
+    assert bits.size * 8 <= max(filter_bits, 8 * len(bits))
+    passed = repeats.maybe_repeated(bits, np.array([xxhash.xxh3_64_intdigest(k) for k in held], np.uint64))
+    assert all(p for p, n in zip(passed, held.values()) if n > 1)
+    if filter_bits > 1 << 10:
+        assert sum(passed) <= sum(n > 1 for n in held.values()) + 2
+    full = {r.doc_id: set(r.surplus) for r in line_dedup.surplus_units(docs, line_dedup.line_keys, filter_bits).collect()}
+    keepers = {k: min(i for i, t in texts if k in line_dedup.line_keys((t or "").encode())) for k, n in held.items() if n > 1}
+    want = defaultdict(set)
+    for i, t in texts:
+        for k in line_dedup.line_keys((t or "").encode()):
+            if keepers.get(k, i) < i:
+                want[i].add(repeats.signed(xxhash.xxh3_64_intdigest(k)))
+    assert full == want
+
+
 def _fingerprint(text):
     words = SPACED.findall((text or "").translate(LOWER))
     shingles = [" ".join(words[k : k + 3]) for k in range(len(words) - 2)] or ([" ".join(words)] if words else [])
