@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.repeats import maybe_repeated, seen_twice, signed
+from roadpulse.llm.repeats import marked_cells, maybe_repeated, seen_twice, signed
 from roadpulse.llm.rolling import SPAN, gear_hashes, sliding_minimum
 from roadpulse.llm.texts import free_name, ids_and_texts, map_rows, read_table, row_function
 from roadpulse.session import checkpoint_root
@@ -177,14 +177,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
 def _crowded(stretches: DataFrame) -> bytes:
     """A bit for each cell of anchors, set if one of them has ``CROWDED`` different stretches or more."""
     several = stretches.distinct().groupBy("anchor").count().where(F.col("count") >= CROWDED)
-    cell = F.shiftrightunsigned("anchor", 64 - CELL_BITS)
-    parts = several.groupBy(F.shiftright(cell, 15).alias("part")).agg(
-        F.bitmap_construct_agg(cell.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
-    )
-    cells = bytearray(1 << CELL_BITS - 3)
-    for part, bits in parts.collect():  # 2 ** CELL_BITS bits in all
-        cells[part << 12 : (part + 1) << 12] = bits
-    return bytes(cells)
+    return marked_cells(several, "anchor", CELL_BITS)
 
 
 def _ranges(marks: np.ndarray) -> list[dict]:

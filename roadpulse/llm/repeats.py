@@ -173,6 +173,18 @@ def surplus_units(docs: DataFrame, units: Units, filter_bits: int = FILTER_BITS)
     )
 
 
+def marked_cells(hashes: DataFrame, column: str, cell_bits: int) -> bytes:
+    """A bit for each value of the first ``cell_bits`` bits of a hash, 15 or more, set if one of ``hashes`` has it."""
+    cell = F.shiftrightunsigned(column, 64 - cell_bits)
+    parts = hashes.groupBy(F.shiftright(cell, 15).alias("part")).agg(
+        F.bitmap_construct_agg(cell.bitwiseAND(F.lit((1 << 15) - 1))).alias("bits")
+    )
+    cells = bytearray(1 << cell_bits - 3)
+    for part, bits in parts.collect():  # 2 ** cell_bits bits in all
+        cells[part << 12 : (part + 1) << 12] = bits
+    return bytes(cells)
+
+
 def signed(value: int) -> int:
     """An unsigned 64-bit number as the ``bigint`` with the same bits."""
     return value - (1 << 64) if value >> 63 else value

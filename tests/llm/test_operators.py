@@ -213,8 +213,8 @@ def test_decontamination(spark, docs, texts):
                     ids |= held
         want[i] = (len(words), len(hit), sorted(ids))
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    for block in (1 << 20, 20):
-        found = decontamination.find_benchmark_passages(docs, benchmark, block_bytes=block).collect()
+    for size in (1 << 20, 20):  # sent to every task, and joined by a shuffle
+        found = decontamination.find_benchmark_passages(docs, benchmark, index_bytes=size).collect()
         got = {r.doc_id: (r.passages_.n_words, sum(s.until - s.first for s in r.passages_.spans), list(r.passages_.item_ids)) for r in found}
         assert got == want
 
