@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +16,8 @@ from roadpulse.llm.texts import LOWER
 #: Labelled documents of each class that a model is fitted on, and the longest of them in bytes.
 SAMPLE_ROWS = 2500
 SAMPLE_TEXT_BYTES = 1 << 17
+#: Most bytes of text in a sample: texts that would exceed it are passed over.
+SAMPLE_BYTES = 1 << 27
 
 
 def held_out(doc_id: str | Column = "doc_id") -> Column:
@@ -42,12 +44,20 @@ def labelled_sample(
         picked = part if picked is None else picked.unionByName(part)
     texts = docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("doc_id", "text")
     found = texts.join(F.broadcast(picked), "doc_id").orderBy(order)  # 2 * rows at most
-    texts = _one_of_each_family((r.text.encode(), r.label) for r in found.toLocalIterator())
+    texts = _one_of_each_family(_within(SAMPLE_BYTES, ((r.text.encode(), r.label) for r in found.toLocalIterator())))
     all_of = {r.label: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
     stands_for = [all_of.get(k, 0) / max(1, sum(label == k for _, label in texts)) for k in (0, 1)]
     return texts, stands_for[0] / (stands_for[1] or 1.0)
 
 
+def _within(limit: int, texts: Iterable[tuple[bytes, int]]) -> Iterator[tuple[bytes, int]]:
+    """Those of ``texts`` that together have ``limit`` bytes at most, in their order."""
+    for text, label in texts:
+        if len(text) <= limit:
+            limit -= len(text)
+            yield text, label
+
+
 def _one_of_each_family(texts: Iterable[tuple[bytes, int]]) -> list[tuple[bytes, int]]:
     """``texts`` without near copies of earlier ones, so that a much copied text has one vote.
 

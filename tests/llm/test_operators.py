@@ -15,6 +15,7 @@ import corpus_pipeline
 from roadpulse.llm import (
     chunk_dedup,
     decontamination,
+    fitting,
     licenses,
     line_dedup,
     near_duplicates,
@@ -355,6 +356,16 @@ def test_license_variants_and_quoted_clauses(spark, text, labels):
     assert {s.label for s in found.first().license.spans} == labels
 
 
+def test_samples_are_bounded_by_bytes(spark, monkeypatch):
+    docs = spark.createDataFrame([(k, f"text {k} " * 20) for k in range(40)], "doc_id int, text string")
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic")
+    whole, _ = fitting.labelled_sample(docs, labels, "toxic")
+    monkeypatch.setattr(fitting, "SAMPLE_BYTES", 1000)
+    few, _ = fitting.labelled_sample(docs, labels, "toxic")
+    assert few == whole[: len(few)] and 0 < len(few) < len(whole)
+    assert sum(len(t) for t, _ in few) <= 1000
+
+
 def test_slope_of_the_line_labels():
     """Against small steps of the log-likelihood, summed over all labellings."""
     rng = np.random.default_rng(3)
