@@ -12,6 +12,9 @@ from roadpulse.session import new_work_dir
 from roadpulse.sources import current, stores
 from roadpulse.sources.tables import read_stats_log, table_path
 
+# Batches of a run that share a folder where a whole log is written at once.
+BATCHES_PER_FOLDER = 1_000
+
 
 def stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stats_log(spark, table_path(data_dir, "stats_revisions"))
@@ -32,7 +35,7 @@ def idempotent_stats_log(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives under the session's shared checkpoint folder.
     """
     target = new_work_dir(spark, "stats-log") + "/log"
-    stores.write_log_batches(stats_log(spark, data_dir), target)
+    stores.write_log_batches(stats_log(spark, data_dir), target, span=BATCHES_PER_FOLDER)
     return stores.read_log(spark, target)
 
 
@@ -40,12 +43,14 @@ def merged_stats_log(spark: SparkSession, data_dir: str, steps: int = 4) -> Data
     """Current statistics from a table that is brought up to date while the log grows.
 
     The stored batches reach a fresh log in ``steps`` parts, and each part is merged on its own.
+    Each part of a run is one partition of that log.
     """
     folder, log = new_work_dir(spark, "current-stats"), stats_log(spark, data_dir)
     last = log.agg(F.max("batch_id")).first()[0] or 0
-    step = F.coalesce(F.floor(F.col("batch_id") * steps / (last + 1)), F.lit(0))
+    span = max(1, -(-(last + 1) // steps))
+    step = F.greatest(F.floor(F.col("batch_id") / span), F.lit(0))
     for k in range(steps):
-        stores.write_log_batches(log.where(step == k), f"{folder}/log")
+        stores.write_log_batches(log.where(step == k), f"{folder}/log", span=span)
         current.merge_log(spark, f"{folder}/log", f"{folder}/current")
     return current.read_current(spark, f"{folder}/current")
 

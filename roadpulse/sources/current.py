@@ -50,7 +50,8 @@ def merge_log(spark: SparkSession, log_path: str, path: str, fmt: str = "parquet
     before the table changes: after a merge that was cut short, the next one builds it anew too.
     Only names of files pass through the driver, as they do when Spark lists a table.
     """
-    files = {unquote(f) for f in stores.read_log(spark, log_path, fmt).inputFiles()}
+    log = stores.read_log(spark, log_path, fmt)
+    files = {unquote(f) for f in log.inputFiles()}
     listed = f"{path}/merged"
     merged = {r.file for r in spark.read.schema("file STRING").parquet(listed).collect()} if stores.path_exists(spark, listed) else set()
     anew = not merged or not merged <= files
@@ -59,8 +60,7 @@ def merge_log(spark: SparkSession, log_path: str, path: str, fmt: str = "parquet
         return 0
     spark.createDataFrame([], "file STRING").write.mode("overwrite").parquet(listed)
 
-    log = stores.read_log(spark, log_path, fmt) if anew else stores.read_log_files(spark, log_path, fresh, fmt)
-    rows = compact_stats_log(log)
+    rows = compact_stats_log(log if anew else stores.read_log_files(spark, log_path, fresh, fmt))
     if not anew:
         touched = rows.select(F.col("run_id").alias("run"), _period(F.col("time")).alias("hour")).distinct()
         first, last = touched.agg(F.min("hour"), F.max("hour")).first()

@@ -1,7 +1,7 @@
 """Result stores: the raw position store and the statistics revision log.
 
 Both are folders of Parquet (or any file format Spark writes). The log is
-partitioned by ``run_id`` and ``batch_id``, so writing a micro-batch with
+partitioned by ``run_id`` and ``batch_id`` (or spans of batches), so writing a micro-batch with
 dynamic partition overwrite replaces exactly that batch's earlier rows: a
 retried batch upserts on (run_id, batch_id, time, link) instead of
 duplicating them.
@@ -19,7 +19,7 @@ LOG_COLUMNS = ["run_id", "batch_id", "time", "link", "vcount", "vspeed"]
 _LOG_SCHEMA = "time DOUBLE, link STRING, vcount BIGINT, vspeed DOUBLE, run_id BIGINT, batch_id BIGINT"
 
 
-def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique: bool = False) -> None:
+def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique: bool = False, span: int = 1) -> None:
     """Upsert statistics rows into the log at ``path``, one partition per (run_id, batch_id).
 
     A row replaces the stored one of its (run_id, batch_id, time, link); all
@@ -27,21 +27,32 @@ def write_log_batches(rows: DataFrame, path: str, fmt: str = "parquet", unique:
     unchanged. Pass ``unique=True`` when the rows are whole batches with one row
     per key, as a micro-batch of an update-mode aggregate is: they then replace
     their batches without a look at what is stored.
+
+    In a log that is loaded in bulk, ``span`` batches of a run can share a partition: a folder
+    for each of very many small batches takes longer to list than to read. A log keeps
+    the span it began with.
     """
-    batch = (rows if unique else dedup_log_keys(rows)).select(*LOG_COLUMNS)
+    if unique and span > 1:
+        raise ValueError("whole batches can only be replaced where each has a partition of its own")
+    folder = ["run_id", "batch_id" if span == 1 else "batches"]
+    columns = list(dict.fromkeys([*LOG_COLUMNS, *folder]))
+
+    def placed(log: DataFrame) -> DataFrame:
+        return log.withColumn("batches", F.floor(F.col("batch_id") / span)).select(*columns)
+
+    batch = placed(rows if unique else dedup_log_keys(rows))
     if not unique and path_exists(rows.sparkSession, path):
-        stored = read_log(rows.sparkSession, path, fmt)
-        touched = stored.join(batch.select("run_id", "batch_id").distinct(), ["run_id", "batch_id"], "left_semi")
+        touched = placed(read_log(rows.sparkSession, path, fmt)).join(batch.select(*folder).distinct(), folder, "left_semi")
         new = batch.alias("new")
         same = [touched[c].eqNullSafe(F.col(f"new.{c}")) for c in LOG_COLUMNS[:4]]
-        batch = touched.join(new, same, "left_anti").select(*LOG_COLUMNS).unionByName(batch)
+        batch = touched.join(new, same, "left_anti").select(*columns).unionByName(batch)
     # Rebalance groups each batch's rows into few files, and lets adaptive
     # execution split a batch far larger than the rest across several tasks.
     (
-        batch.hint("rebalance", "run_id", "batch_id")
+        batch.hint("rebalance", *folder)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id", "batch_id")
+        .partitionBy(*folder)
         .format(fmt)
         .save(path)
     )

@@ -112,3 +112,22 @@ def test_congestion_across_runs(spark):
 def test_congestion_across_runs_of_stored_log(spark, folder):
     d = sf_dir(folder)
     assert_same_rows(jobs.congestion_across_runs(spark, d), d, statslog.CONGESTION_ACROSS_RUNS_SQL)
+
+
+def test_batches_of_a_bulk_load_share_folders(spark, scratch):
+    rows = [("", 7, k, 5.0 * (k % 4), "A", k, float(k)) for k in range(25)]
+    log, path = spark.createDataFrame(rows, STATS_LOG), os.path.join(scratch, "log")
+    stores.write_log_batches(log, path, span=10)
+    assert sorted(os.listdir(f"{path}/run_id=7")) == ["batches=0", "batches=1", "batches=2"]
+    # a single batch that is written again leaves the others of its folder alone
+    stores.write_log_batches(log.where("batch_id = 13"), path, span=10)
+    assert sorted((r.batch_id, r.time, r.vcount) for r in stores.read_log(spark, path).collect()) == [(k, 5.0 * (k % 4), k) for k in range(25)]
+
+
+def test_merged_log_has_a_folder_for_each_part(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "new_work_dir", lambda *_: scratch)
+    log = spark.createDataFrame([("", run, k, 5.0 * (k % 7), "A", k, 1.0) for run in (1, 2) for k in range(40)], STATS_LOG)
+    log.write.parquet(f"{scratch}/stats_revisions.parquet")
+    merged = jobs.merged_stats_log(spark, scratch)
+    assert sorted(rows_of_spark(merged)) == sorted(rows_of_spark(statslog.compact_stats_log(log)))
+    assert [len(os.listdir(f"{scratch}/log/run_id={run}")) for run in (1, 2)] == [4, 4]
