@@ -141,6 +141,33 @@ def decoded_columns(
     return [F.when(p.isNotNull(), typed_field(f, p[f], v)).alias(f) for f in fields]
 
 
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'(?:"[^"\\\x00-\x1F]*+"|null)'
+_INTEGER = r"(?:-?[1-9][0-9]{0,8}+|0|null)"
+# no negative number below 1, since variants drop the sign of -0.0
+_NUMBER = r"(?:(?:-?[1-9][0-9]{0,14}+|0)(?:\.[0-9]{1,17}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+|null)"
+_MEMBER = (
+    rf'{_SPACE}"(?:(?:name|orig|dest|link)"{_SPACE}:{_SPACE}{_STRING}|[txsv]"{_SPACE}:{_SPACE}{_NUMBER}'
+    rf'|dn"{_SPACE}:{_SPACE}{_INTEGER}){_SPACE}'
+)
+_PLAIN = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER}){{8}}\}}{_SPACE}\z"
+
+
+def _plain_fields(value: str | Column, fields: list[str] | tuple[str, ...]) -> Column:
+    """Typed struct of a message with nine members that all fit their fields as they are written, else null."""
+    text = text_of(value)
+    schema = T.StructType([schemas.POSITION[f] for f in fields])
+    return F.when(text.rlike(_PLAIN), F.from_json(text, schema))
+
+
+def decoded(value: str | Column = "value", fields: list[str] | tuple[str, ...] = tuple(schemas.POSITION_COLUMNS)) -> Column:
+    """Struct of the typed position ``fields``, or null when the value is not a single JSON object in UTF-8."""
+    v = F.col(value) if isinstance(value, str) else value
+    found = F.filter(F.array(parse(v, fields)), lambda p: p.isNotNull())
+    typed = F.transform(found, lambda p: F.struct(*[typed_field(f, p[f], v).alias(f) for f in fields]))
+    return F.coalesce(_plain_fields(v, fields), F.get(typed, F.lit(0)))
+
+
 STATUSES = ("empty", "malformed", "type", "missing", "ok")
 
 
@@ -205,5 +232,14 @@ def lenient_fields(value: str | Column = "value") -> Column:
         made["dn"] = F.when(dn == F.floor(dn), dn.try_cast("int"))
         return F.struct(*[made[c].alias(c) for c in schemas.POSITION_COLUMNS])
 
+    # nine members and nine values: each key stands once
+    once = F.filter(F.array(_plain_fields(value, schemas.POSITION_COLUMNS)), lambda p: _all_present(p))
     # the lambda binds the parsed map, so a message is parsed once for all fields
-    return F.get(F.transform(F.filter(F.array(found), lambda m: m.isNotNull()), typed), F.lit(0))
+    return F.coalesce(F.get(once, F.lit(0)), F.get(F.transform(F.filter(F.array(found), lambda m: m.isNotNull()), typed), F.lit(0)))
+
+
+def _all_present(fields: Column) -> Column:
+    present = fields.isNotNull()
+    for name in schemas.POSITION_COLUMNS:
+        present = present & fields[name].isNotNull()
+    return present

@@ -7,10 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from roadpulse.functions import messages as msg
 from roadpulse.operators import messages
 from roadpulse.plans import message_jobs as jobs
 from roadpulse.schemas import MESSAGE, POSITION
-from tests.conftest import assert_same_rows, sf_dir
+from tests.conftest import assert_same_rows, rows_of_spark, sf_dir
 
 CASES = [
     (jobs.decode_positions, messages.DECODE_POSITIONS_SQL),
@@ -169,3 +170,23 @@ def test_latest_messages_are_found_without_decoding_all(spark, n):
         return [(str(r.t), r.offset) for r in messages.decode_positions(df).orderBy(F.desc_nulls_last("t"), "offset").limit(n).collect()]
 
     assert latest(messages.maybe_latest(topic, n)) == latest(topic)
+
+
+def test_plain_messages_are_read_at_once_with_the_same_fields(spark):
+    # made up for the test
+    plain = '{"name":"é","dn":5,"orig":"x","dest":"","t":1e3,"link":" L","x":0.1,"s":-1.0,"v":12345.678}'
+    odd = [
+        plain.replace("0.1", "-0.0"), plain.replace("5,", "5.0,"), plain.replace('"x"', "3"), plain.replace("0.1", "NaN"),
+        plain.replace("1e3", "01"), plain + "}", f"[{plain}]", plain.replace('"s"', '"x"'), plain.replace('"x":0.1,', ""), "{}", "",
+    ]
+    values = [plain, plain.replace(":", " : "), plain.replace("5,", "null,"), *odd]
+    rows = spark.createDataFrame([(k, v.encode()) for k, v in enumerate(values)], "k int, value binary")
+    fields = POSITION.fieldNames()
+    general = rows.select("k", "value", msg.parse().alias("_p")).select("k", *msg.decoded_columns())
+    at_once = rows.select("k", msg.decoded().alias("d")).select("k", *[f"d.{f}" for f in fields])
+    assert rows_of_spark(at_once.orderBy("k")) == rows_of_spark(general.orderBy("k"))
+    read = rows.where(msg._plain_fields("value", fields).isNotNull())
+    assert [r.k for r in read.orderBy("k").collect()] == [0, 1, 2, 3 + odd.index(plain.replace('"s"', '"x"'))]
+    # of a key that stands twice, repair takes the first value
+    twice = rows.where(F.col("k") == 3 + odd.index(plain.replace('"s"', '"x"'))).select(msg.lenient_fields().alias("d")).first().d
+    assert (twice.x, twice.s) == (0.1, None)
