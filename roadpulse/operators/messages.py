@@ -26,15 +26,16 @@ def decode_positions(
     """One typed position row per message, with ``partition`` and ``offset`` when ``keep_key``.
 
     Name the ``fields`` that are needed where not all are: the others are then not parsed.
+    The fields come out of a generator, since the optimizer would parse a message again for
+    every condition that a later filter has on them.
     """
-    parsed = messages.select("partition", "offset", "value", msg.parse("value", fields).alias("_p"))
-    cols = (["partition", "offset"] if keep_key else []) + msg.decoded_columns("value", "_p", fields)
-    return parsed.select(*cols)
+    key = ["partition", "offset"] if keep_key else []
+    return messages.select(*key, F.inline_outer(F.array(msg.decoded("value", fields))))
 
 
 def decoded_field(value: str, field: str) -> Column:
     """One typed field of a message."""
-    return F.get(F.transform(F.array(msg.parse(value, [field])), lambda p: msg.typed_field(field, p[field], F.col(value))), F.lit(0))
+    return msg.decoded(value, [field])[field]
 
 
 def maybe_latest(messages: DataFrame, n: int) -> DataFrame:
@@ -120,11 +121,8 @@ def late_message_report(messages: DataFrame, lag: float = 30.0, block: int = OFF
     the (few) block numbers of each partition gives what earlier blocks had
     delivered, and a window inside each block adds the rest.
     """
-    parsed = messages.select("partition", "offset", msg.parse("value", ["t"]).alias("_p"), "value")
-    t = msg.typed_field("t", F.col("_p.t"), F.col("value"))
-    rows = parsed.select(
-        "partition", "offset", F.when(~F.isnan(t), t).alias("t"), F.floor(F.col("offset") / block).alias("block")
-    ).where(F.col("t").isNotNull())
+    decoded = decode_positions(messages, fields=["t"]).where(F.col("t").isNotNull() & ~F.isnan("t"))
+    rows = decoded.withColumn("block", F.floor(F.col("offset") / block))
     per_block = rows.groupBy("partition", "block").agg(F.max("t").alias("block_max"))
     earlier = Window.partitionBy("partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_block.select("partition", "block", F.max("block_max").over(earlier).alias("before_block"))

@@ -172,6 +172,16 @@ def test_latest_messages_are_found_without_decoding_all(spark, n):
     assert latest(messages.maybe_latest(topic, n)) == latest(topic)
 
 
+def test_a_filter_does_not_parse_messages_again(spark):
+    topic = spark.createDataFrame([], MESSAGE)
+
+    def parsers(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    decoded = messages.decode_positions(topic, fields=["name", "t", "link", "v"])
+    assert parsers(decoded.where("name IS NOT NULL AND link IS NOT NULL AND abs(t) < 9 AND v > 0")) == parsers(decoded)
+
+
 def test_plain_messages_are_read_at_once_with_the_same_fields(spark):
     # made up for the test
     plain = '{"name":"é","dn":5,"orig":"x","dest":"","t":1e3,"link":" L","x":0.1,"s":-1.0,"v":12345.678}'
