@@ -10,9 +10,19 @@ from roadpulse import schemas
 from roadpulse.session import bounded_broadcast
 
 
+def _copies_together(positions: DataFrame) -> DataFrame:
+    """The rows dealt out so that equal ones meet in one task, before anything is grouped.
+
+    Few rows are copies, so grouping where the rows are read would keep nearly all of a
+    task's input in memory and save next to nothing. Numbers with a fraction are left out of the key, as grouping
+    takes them in another form (one zero, one NaN) and would deal the rows out once more.
+    """
+    return positions.repartition(*[f.name for f in schemas.POSITION.fields if not isinstance(f.dataType, T.DoubleType)])
+
+
 def dedup_trajectories(positions: DataFrame) -> DataFrame:
     """One row per distinct row over all nine columns (null equals null, NaN equals NaN)."""
-    return positions.distinct()
+    return _copies_together(positions).distinct()
 
 
 DEDUP_TRAJECTORIES_SQL = "SELECT DISTINCT name, dn, orig, dest, t, link, x, s, v FROM trajectories"

@@ -4,6 +4,7 @@ import pytest
 
 from roadpulse.operators import quality, trips
 from roadpulse.plans import trip_jobs as jobs
+from roadpulse.schemas import POSITION
 from tests.conftest import assert_same_rows, rows_of_sql, sf_dir
 
 CASES = [
@@ -66,3 +67,13 @@ def test_writing_without_repeats_twice_keeps_each_row_once(spark, scratch):
     for _ in range(2):
         jobs.write_dedup_trajectories(spark, d, f"{scratch}/out")
     assert_same_rows(spark.read.parquet(f"{scratch}/out"), d, quality.DEDUP_TRAJECTORIES_SQL)
+
+
+@pytest.mark.parametrize("job", [quality.dedup_trajectories])
+def test_rows_are_not_grouped_where_they_are_read(spark, job):
+    row = ("a", 1, "x", "y", 5.0, "L", 0.0, float("nan"), 2.0)
+    rows = spark.createDataFrame([row, row[:6] + (-0.0,) + row[7:], row[:4] + (10.0,) + row[5:]], POSITION)
+    plan = job(rows)._jdf.queryExecution().sparkPlan().toString()
+    dealt = plan.index("REPARTITION_BY_COL")
+    assert "keys=[name" in plan[:dealt] and "keys=[name" not in plan[dealt:]
+    assert quality.dedup_trajectories(rows).count() == 2
