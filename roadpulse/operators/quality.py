@@ -91,7 +91,7 @@ def trajectory_quality_report(positions: DataFrame) -> DataFrame:
     pairs = ", ".join(f"'{c}', `{c}__nulls`, `{c}__nans`" for c in schemas.POSITION_COLUMNS)
     per_column = counts.selectExpr(f"stack({len(schemas.POSITION_COLUMNS)}, {pairs}) AS (column, nulls, nans)")
     repeats = (
-        positions.groupBy(*schemas.POSITION_COLUMNS)
+        _copies_together(positions).groupBy(*schemas.POSITION_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("nulls"))
         .select(F.lit("*").alias("column"), "nulls", F.lit(0).cast("bigint").alias("nans"))

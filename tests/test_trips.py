@@ -69,7 +69,7 @@ def test_writing_without_repeats_twice_keeps_each_row_once(spark, scratch):
     assert_same_rows(spark.read.parquet(f"{scratch}/out"), d, quality.DEDUP_TRAJECTORIES_SQL)
 
 
-@pytest.mark.parametrize("job", [quality.dedup_trajectories])
+@pytest.mark.parametrize("job", [quality.dedup_trajectories, quality.trajectory_quality_report])
 def test_rows_are_not_grouped_where_they_are_read(spark, job):
     row = ("a", 1, "x", "y", 5.0, "L", 0.0, float("nan"), 2.0)
     rows = spark.createDataFrame([row, row[:6] + (-0.0,) + row[7:], row[:4] + (10.0,) + row[5:]], POSITION)
