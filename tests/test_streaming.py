@@ -341,3 +341,12 @@ def test_interrupted_publication_is_completed(spark, scratch, monkeypatch):
     publish(values, scratch, "t", publication="a")
     rows = spark.read.parquet(scratch).collect()
     assert sorted(r.offset for r in rows) == list(range(10)) and len({bytes(r.value) for r in rows}) == 10
+
+
+def test_only_the_first_message_of_a_tick_is_parsed(spark):
+    # made up for the test
+    rows = [(1, tick, 10 * tick + k, f'{{"t": {5.0 * tick}}}'.encode()) for tick in (1, 3) for k in range(3)]
+    sent = jobs.sent_per_tick(spark.createDataFrame(rows, "run_id int, tick bigint, offset bigint, value binary"))
+    assert sorted(map(tuple, sent.collect())) == [(1, 1, 5.0, 3, 10, 12), (1, 3, 15.0, 3, 30, 32)]
+    plan = sent._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" in plan[:plan.index("Join")] and "from_json" not in plan[plan.index("Join"):]
