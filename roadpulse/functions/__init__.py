@@ -1 +1 @@
-"""Column expressions shared by operators (all JVM-side built-ins)."""
+"""Column expressions shared by operators: built-ins, and Arrow for parsing messages in batches."""

@@ -5,14 +5,21 @@ Decoding parses every field as a ``VARIANT`` in one ``from_json`` pass, so
 the JSON type of each field is known exactly (``5`` is an integer, ``5.0``
 a decimal, ``5e0`` a double, ``"7.5"`` a string) and a field whose type does
 not fit becomes null on its own, without nulling the rest of the row.
-Everything stays in JVM expressions; no Python runs per message.
+Plain messages, which nearly all are, need none of that care: Arrow parses them in
+whole batches, at a fraction of the time. No Python runs per message.
 """
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import json as arrow_json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from roadpulse import schemas
 
@@ -141,11 +148,11 @@ def decoded_columns(
     return [F.when(p.isNotNull(), typed_field(f, p[f], v)).alias(f) for f in fields]
 
 
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'(?:"[^"\\\x00-\x1F]*+"|null)'
-_INTEGER = r"(?:-?[1-9][0-9]{0,8}+|0|null)"
+_SPACE = r"[ \t]*"
+_STRING = r'(?:"[^"\\\x00-\x1F]*"|null)'
+_INTEGER = r"(?:-?[1-9][0-9]{0,8}|0|null)"
 # no negative number below 1, since variants drop the sign of -0.0
-_NUMBER = r"(?:(?:-?[1-9][0-9]{0,14}+|0)(?:\.[0-9]{1,17}+)?+(?:[eE][-+]?[0-9]{1,2}+)?+|null)"
+_NUMBER = r"(?:(?:-?[1-9][0-9]{0,14}|0)(?:\.[0-9]{1,17})?(?:[eE][-+]?[0-9]{1,2})?|null)"
 _MEMBER = (
     rf'{_SPACE}"(?:(?:name|orig|dest|link)"{_SPACE}:{_SPACE}{_STRING}|[txsv]"{_SPACE}:{_SPACE}{_NUMBER}'
     rf'|dn"{_SPACE}:{_SPACE}{_INTEGER}){_SPACE}'
@@ -155,9 +162,37 @@ _PLAIN = rf"\A{_SPACE}\{{{_MEMBER}(?:,{_MEMBER}){{8}}\}}{_SPACE}\z"
 
 def _plain_fields(value: str | Column, fields: list[str] | tuple[str, ...]) -> Column:
     """Typed struct of a message with nine members that all fit their fields as they are written, else null."""
-    text = text_of(value)
+    pattern, every = _PLAIN, to_arrow_schema(schemas.POSITION)
+    wanted = pa.struct([every.field(f) for f in fields])
+
+    # Both functions stand here so that workers get them with the job and need not import this library.
+    def parse_lines(lines: pa.Array) -> pa.Array:
+        text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), "\n")[0].as_buffer()
+        try:
+            table = arrow_json.read_json(
+                pa.BufferReader(text),
+                read_options=arrow_json.ReadOptions(use_threads=False, block_size=text.size + 1),
+                parse_options=arrow_json.ParseOptions(explicit_schema=every, unexpected_field_behavior="error"),
+            )
+        except pa.ArrowInvalid:  # somewhere a key stands twice; the last one counts
+            if len(lines) == 1:
+                return pa.array([json.loads(lines[0].as_py())], pa.struct(every))
+            half = len(lines) // 2
+            return pa.concat_arrays([parse_lines(lines[:half]), parse_lines(lines[half:])])
+        return table.to_struct_array().combine_chunks()
+
+    def parse_batch(texts: pa.Array) -> pa.Array:
+        plain = pc.fill_null(pc.match_substring_regex(texts, pattern), False)
+        lines = texts.filter(plain)
+        if not len(lines):
+            return pa.nulls(len(texts), wanted)
+        found = parse_lines(lines)
+        picked = pa.StructArray.from_arrays([pc.struct_field(found, f) for f in fields], fields=list(wanted))
+        places = pc.subtract(pc.cumulative_sum(plain.cast(pa.int32())), 1)
+        return picked.take(pc.if_else(plain, places, None))
+
     schema = T.StructType([schemas.POSITION[f] for f in fields])
-    return F.when(text.rlike(_PLAIN), F.from_json(text, schema))
+    return F.arrow_udf(parse_batch, schema)(text_of(value))
 
 
 def decoded(value: str | Column = "value", fields: list[str] | tuple[str, ...] = tuple(schemas.POSITION_COLUMNS)) -> Column:

@@ -200,3 +200,18 @@ def test_plain_messages_are_read_at_once_with_the_same_fields(spark):
     # of a key that stands twice, repair takes the first value
     twice = rows.where(F.col("k") == 3 + odd.index(plain.replace('"s"', '"x"'))).select(msg.lenient_fields().alias("d")).first().d
     assert (twice.x, twice.s) == (0.1, None)
+
+
+def test_plain_messages_are_parsed_in_batches(spark):
+    # made up for the test: every tenth message has a key twice, every seventh is cut short
+    def value(k):
+        text = f'{{"name":"{k}","dn":5,"orig":null,"dest":"é","t":{k}.5,"link":"L","x":null,"s":-1.0,"v":1e1}}'
+        return (text.replace('"s"', '"t"') if k % 10 == 0 else text[:-1] if k % 7 == 0 else text).encode()
+
+    rows = spark.createDataFrame([(k, value(k)) for k in range(1, 60)], "offset bigint, value binary").coalesce(1)
+    found = rows.select("offset", msg.decoded("value", ["t", "orig", "name"]).alias("d")).select("offset", "d.*")
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    for r in found.collect():
+        cut = r.offset % 10 and r.offset % 7 == 0
+        t = None if cut else -1.0 if r.offset % 10 == 0 else r.offset + 0.5
+        assert tuple(r)[1:] == (t, None, None if cut else str(r.offset))
