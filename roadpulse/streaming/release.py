@@ -36,10 +36,11 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return not fs.exists(new) and fs.rename(old, new)
 
 
-def stage(rows: DataFrame, folder: str) -> None:
+def stage(rows: DataFrame, folder: str, apart: bool = False) -> None:
     """Write ``rows`` to ``folder``, each value of ``step`` in files of its own; a folder that exists stays as it is.
 
-    The folder appears with all its files at once, so an interrupted call leaves none.
+    The folder appears with all its files at once, so an interrupted call leaves none. Rows are
+    shuffled by their step unless each has a partition of its own already (``apart``).
     """
     spark = rows.sparkSession
     if exists(spark, folder):
@@ -47,7 +48,7 @@ def stage(rows: DataFrame, folder: str) -> None:
     head, _, name = folder.rpartition("/")
     draft = f"{head}/.{name}-{uuid.uuid4().hex[:12]}"
     (
-        rows.repartition("step").sortWithinPartitions("step")
+        (rows if apart else rows.repartition("step")).sortWithinPartitions("step")
         .write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("step").parquet(draft)
     )
     if not move(spark, draft, folder) and not exists(spark, folder):

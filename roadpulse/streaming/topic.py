@@ -86,9 +86,11 @@ def stage_messages(rows: DataFrame, path: str, topic: str, publication: str, cou
 
     ``counts`` has the number of rows of each step. Offsets follow the steps, without gaps,
     from where the topic's last publication ends. Further columns are stored beside the
-    message, and messages of a step are in their order. A publication that is staged already is not staged again.
+    message, and messages of a step are in their order. Rows that lie in one partition for each step and
+    carry their ``place`` in it, from 0, need no sorting. A publication that is staged already is not staged again.
     """
-    spark, more = rows.sparkSession, [c for c in rows.columns if c not in ("value", "step")]
+    spark, placed = rows.sparkSession, "place" in rows.columns
+    more = [c for c in rows.columns if c not in ("value", "step", "place")]
     starts, at = [], reserve_offsets(spark, path, publication, sum(counts.values()))
     for step, count in sorted(counts.items()):
         starts.append((step, at))
@@ -96,7 +98,7 @@ def stage_messages(rows: DataFrame, path: str, topic: str, publication: str, cou
     folder = f"{path}/_staged/{publication}"
     if not exists(spark, folder):
         first = spark.createDataFrame(starts, "step bigint, first bigint")
-        within = F.row_number().over(Window.partitionBy("step").orderBy(*more, "value")) - 1
+        within = F.col("place") if placed else F.row_number().over(Window.partitionBy("step").orderBy(*more, "value")) - 1
         stage(
             rows.join(bounded_broadcast(first), "step").select(
                 F.lit(None).cast("binary").alias("key"),
@@ -110,6 +112,7 @@ def stage_messages(rows: DataFrame, path: str, topic: str, publication: str, cou
                 "step",
             ),
             folder,
+            apart=placed,
         )
     return Steps(spark, folder, path)
 
@@ -129,7 +132,10 @@ def publish(
             w = w.options(**options)
         w.save()
         return
-    rows = saved(values.select("value", F.spark_partition_id().cast("bigint").alias("step")))
+    number = F.monotonically_increasing_id()  # the partition, and the row's place in it in the lower 33 bits
+    rows = saved(values.select("value", number.alias("number"))).select(
+        "value", F.shiftright("number", 33).alias("step"), F.col("number").bitwiseAND(F.lit((1 << 33) - 1)).alias("place")
+    )
     counts = {r["step"]: r["count"] for r in rows.groupBy("step").count().collect()}
     steps = stage_messages(rows, path, topic, publication or uuid.uuid4().hex, counts)
     for step in sorted(steps.left):

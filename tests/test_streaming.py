@@ -324,6 +324,12 @@ def test_publications_share_no_offset_and_repeat_without_effect(spark, scratch):
         publish(values.limit(3), scratch, "t", publication="a")
 
 
+def test_published_messages_keep_the_order_of_their_rows(spark, scratch):
+    texts = ["c", "a", "d", "b", "a"]
+    publish(spark.createDataFrame([(t.encode(),) for t in texts], "value binary").coalesce(1), scratch, "t")
+    assert [bytes(r.value).decode() for r in spark.read.parquet(scratch).orderBy("offset").collect()] == texts
+
+
 def test_interrupted_publication_is_completed(spark, scratch, monkeypatch):
     values = spark.range(0, 10, 1, 5).select(F.col("id").cast("string").cast("binary").alias("value"))
     release, done = Steps.release, []
