@@ -117,6 +117,7 @@ def replay_to_stores(
 ) -> StreamStores:
     """Replay a recording to a topic while a streaming job reads it into the raw store and the statistics log.
 
+    Messages are parsed once: the statistics follow the raw store while it grows.
     The topic is a folder under ``root``, or with ``fmt="kafka"`` the one that the
     two sets of options reach. The job ends once the last snapshot is stored, and can be
     repeated after a failure; raises ``NotFoundError`` when a store was not written.
@@ -126,10 +127,11 @@ def replay_to_stores(
     st, topic = StreamStores(f"{root}/stores", store_fmt), f"{root}/topic"
     how = {"interval": interval, "batches_per_file": batches_per_file, "encode": True, "fmt": fmt, "options": publish_options}
     replay(spark, positions, topic, stop_after=0, **how)  # a stream can only watch a folder that is there
-    queries = start_stores(read_topic_stream(spark, topic, fmt, read_options), st, trigger={"processingTime": "1 second"})
+    source = read_topic_stream(spark, topic, fmt, read_options)
+    queries = start_stores(source, st, trigger={"processingTime": "1 second"}, decode_once=True)
     try:
         replay(spark, positions, topic, **how)
-        for q in queries:
+        for q in queries:  # in the order in which one store follows the other
             q.processAllAvailable()
     finally:
         for q in queries:

@@ -330,6 +330,15 @@ def test_published_messages_keep_the_order_of_their_rows(spark, scratch):
     assert [bytes(r.value).decode() for r in spark.read.parquet(scratch).orderBy("offset").collect()] == texts
 
 
+def test_replay_to_stores_parses_each_message_once(spark, scratch, monkeypatch):
+    decode, calls = messages.decode_positions, []
+    monkeypatch.setattr(messages, "decode_positions", lambda *a, **k: calls.append(k) or decode(*a, **k))
+    st = replay.replay_to_stores(spark, _recording(spark), scratch, interval=0.0)
+    assert len(calls) == 1
+    assert pipeline.raw_rows(spark, st).count() == 4
+    assert sum(r.vcount for r in pipeline.current_link_stats(spark, st).collect()) == 4
+
+
 def test_interrupted_publication_is_completed(spark, scratch, monkeypatch):
     values = spark.range(0, 10, 1, 5).select(F.col("id").cast("string").cast("binary").alias("value"))
     release, done = Steps.release, []
