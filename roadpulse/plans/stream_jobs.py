@@ -17,7 +17,7 @@ from roadpulse.operators import linkstats, messages
 from roadpulse.plans.message_jobs import topic_snapshot
 from roadpulse.plans.network_jobs import road_links
 from roadpulse.plans.trajectory_jobs import positions
-from roadpulse.session import bounded_broadcast, new_work_dir
+from roadpulse.session import bounded_broadcast, new_work_dir, saved
 from roadpulse.sources import stores
 from roadpulse.sources.tables import table_path
 from roadpulse.streaming import archive, live, pipeline, replay, usual, views
@@ -120,19 +120,19 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str, interval: float
     The rows come from the stored topic: ``run``, ``tick``, ``t``, ``sent_count`` and the first and last offset.
     """
     recording, topic = positions(spark, data_dir), f"{new_work_dir(spark, 'lasting')}/topic"
-    pace = _pace(interval)
-    midway = linkstats.timeline(recording).count() // pace["batches_per_file"] // 2
+    pace, times = _pace(interval), replay.timetable(recording)
+    midway = times.count() // pace["batches_per_file"] // 2
     for run, stop_after in ((1, midway), (1, None), (2, None)):
-        replay.replay(spark, recording, topic, f"run-{run}", encode=True, stop_after=stop_after, run_id=run, **pace)
+        replay.replay(spark, recording, topic, f"run-{run}", encode=True, stop_after=stop_after, times=times, run_id=run, **pace)
     stored = replay.read_published(spark, topic, "partition INT", "offset BIGINT", "run_id INT")
     return sent_per_tick(stored)
 
 
 def sent_per_tick(stored: DataFrame) -> DataFrame:
     """What each tick of a replayed topic sent. All its messages have one ``t``, so the first one tells it."""
-    sent = stored.groupBy(F.col("run_id").alias("run"), "tick").agg(
+    sent = saved(stored.groupBy(F.col("run_id").alias("run"), "tick").agg(
         F.count(F.lit(1)).alias("sent_count"), F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")
-    )
+    ))
     first = stored.select(F.col("offset").alias("first_offset"), "value").join(bounded_broadcast(sent), "first_offset")
     return first.select("run", "tick", messages.decoded_field("value", "t").alias("t"), "sent_count", "first_offset", "last_offset")
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from roadpulse import schemas
 from roadpulse.errors import NotFoundError
 from roadpulse.functions.messages import encode_value
+from roadpulse.functions.positions import is_moving
 from roadpulse.operators import linkstats
-from roadpulse.session import bounded_broadcast
+from roadpulse.session import bounded_broadcast, saved
 from roadpulse.sources.stores import path_exists
 from roadpulse.streaming.pipeline import StreamStores, start_stores
 from roadpulse.streaming.release import Steps, stage
@@ -36,6 +37,17 @@ def _log_sent(counts: list[tuple[float, int]]) -> None:
         log.info("t=%s sent=%d", t, n)
 
 
+def timetable(positions: DataFrame) -> DataFrame:
+    """Every instant of a recording: its ``tick``, its ``t`` and the ``count`` of rows that move then.
+
+    It is stored, so the recording is read for it once however often it is used.
+    """
+    if "t" not in positions.columns:
+        raise ValueError("source lacks required column t")
+    counts = saved(positions.groupBy("t").agg(F.count_if(is_moving("v")).alias("count")))
+    return saved(linkstats.timeline(counts).join(counts, "t"))
+
+
 def replay(
     spark: SparkSession,
     positions: DataFrame,
@@ -50,6 +62,7 @@ def replay(
     stop_after: int | None = None,
     fmt: str = "parquet",
     options: dict | None = None,
+    times: DataFrame | None = None,
     **columns: object,
 ) -> int:
     """Release the moving rows of ``ticks_per_batch`` instants at a time, one ``interval`` in seconds for each instant.
@@ -64,17 +77,16 @@ def replay(
     files: so many batches are then released at once.
 
     ``stop_after`` ends the replay after so many releases. Call it again with the same
-    ``path`` and ``run`` to go on; a run that is complete adds nothing. Returns the number
-    of releases that this call went through.
+    ``path`` and ``run`` to go on; a run that is complete adds nothing. Whoever replays a
+    recording several times can pass its ``timetable`` as ``times``, which is else made in
+    every call. Returns the number of releases that this call went through.
     """
-    if "t" not in positions.columns:
-        raise ValueError("source lacks required column t")
-    ticks = linkstats.timeline(positions).persist()
-    moving = linkstats.moving_positions(positions).join(bounded_broadcast(ticks), "t")
+    if times is None:
+        times = timetable(positions)
+    moving = linkstats.moving_positions(positions).join(bounded_broadcast(times.select("tick", "t")), "t")
     size = int(ticks_per_batch) * int(batches_per_file)
     batch, step = (F.floor((F.col("tick") - 1) / n).cast("bigint") for n in (int(ticks_per_batch), size))
-    # one row for each instant
-    sent = ticks.join(moving.groupBy("tick").count(), "tick", "left").select("tick", "t", "count").orderBy("tick").collect()
+    sent = times.orderBy("tick").collect()  # one row for each instant
     releases: list[list[tuple[float, int]]] = [[] for _ in range(-(-len(sent) // size))]
     for row in sent:
         if row["count"]:
@@ -88,7 +100,6 @@ def replay(
         folder = f"{path}/_staged/{run}"
         stage(moving.select(batch.alias("batch_id"), "tick", *schemas.POSITION_COLUMNS, step.alias("step")), folder)
         steps = Steps(spark, folder, path)
-    ticks.unpersist()
 
     first = min(steps.left, default=len(releases))
     until = len(releases) if stop_after is None else min(len(releases), first + stop_after)

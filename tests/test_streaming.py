@@ -269,6 +269,18 @@ def _recording(spark):
     return spark.createDataFrame(rows, POSITION)
 
 
+def _counted(spark, df):
+    """``df``, and a counter of the rows that are read from it."""
+    read = spark.sparkContext.accumulator(0)
+
+    def note(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(note, df.schema), read
+
+
 def _topic_rows(spark, topic):
     return sorted((r.offset, r.tick, json.loads(r.value)["name"]) for r in spark.read.parquet(topic).collect())
 
@@ -365,3 +377,22 @@ def test_only_the_first_message_of_a_tick_is_parsed(spark):
     assert sorted(map(tuple, sent.collect())) == [(1, 1, 5.0, 3, 10, 12), (1, 3, 15.0, 3, 30, 32)]
     plan = sent._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" in plan[:plan.index("Join")] and "from_json" not in plan[plan.index("Join"):]
+
+
+def test_timetable_counts_moving_rows_of_every_instant(spark):
+    # made-up positions: a repeated row, rows without a time, speeds that are null, NaN or negative
+    nan = float("nan")
+    seen = [(5.0, 1.0), (5.0, 1.0), (5.0, None), (None, 3.0), (7.0, nan), (7.0, -1.0), (-0.0, 2.0), (0.0, 2.0), (nan, 4.0)]
+    rows = spark.createDataFrame([("a", 5, "E1", "W1", t, "A", 1.0, -1.0, v) for t, v in seen], POSITION)
+    found = replay.timetable(rows).orderBy("tick").select("tick", F.col("t").cast("string"), "count").collect()
+    assert list(map(tuple, found)) == [(1, "0.0", 2), (2, "5.0", 2), (3, "7.0", 0), (4, "NaN", 1)]
+    assert replay.timetable(rows.limit(0)).collect() == []
+
+
+def test_replays_of_a_recording_share_its_timetable(spark, monkeypatch):
+    recording, read = _counted(spark, _recording(spark))
+    monkeypatch.setattr(jobs, "positions", lambda *_: recording)
+    found = jobs.replay_resume_after_stop(spark, "")
+    want = [(run, tick, n) for run in (1, 2) for tick, n in ((1, 2), (3, 1), (4, 1))]
+    assert sorted((r.run, r.tick, r.sent_count) for r in found.collect()) == want
+    assert read.value == 3 * 5  # for the timetable, and for the messages of each run
