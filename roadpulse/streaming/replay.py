@@ -133,10 +133,9 @@ def replay_to_stores(
     two sets of options reach. The job ends once the last snapshot is stored, and can be
     repeated after a failure; raises ``NotFoundError`` when a store was not written.
     """
-    if "t" not in positions.columns:
-        raise ValueError("source lacks required column t")
+    pace = {"interval": interval, "batches_per_file": batches_per_file, "times": timetable(positions)}
     st, topic = StreamStores(f"{root}/stores", store_fmt), f"{root}/topic"
-    how = {"interval": interval, "batches_per_file": batches_per_file, "encode": True, "fmt": fmt, "options": publish_options}
+    how = {"encode": True, "fmt": fmt, "options": publish_options} | pace
     replay(spark, positions, topic, stop_after=0, **how)  # a stream can only watch a folder that is there
     source = read_topic_stream(spark, topic, fmt, read_options)
     queries = start_stores(source, st, trigger={"processingTime": "1 second"}, decode_once=True)

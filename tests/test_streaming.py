@@ -396,3 +396,12 @@ def test_replays_of_a_recording_share_its_timetable(spark, monkeypatch):
     want = [(run, tick, n) for run in (1, 2) for tick, n in ((1, 2), (3, 1), (4, 1))]
     assert sorted((r.run, r.tick, r.sent_count) for r in found.collect()) == want
     assert read.value == 3 * 5  # for the timetable, and for the messages of each run
+
+
+def test_replay_to_stores_reads_the_recording_twice(spark, scratch):
+    recording, read = _counted(spark, _recording(spark))
+    st = replay.replay_to_stores(spark, recording, scratch, interval=0.0)
+    assert pipeline.raw_rows(spark, st).count() == 4
+    assert read.value == 2 * 5  # for the timetable, and for the messages
+    with pytest.raises(ValueError):
+        replay.replay_to_stores(spark, recording.drop("t"), f"{scratch}/without")
