topic_roundtrip: publish messages without sorting them

Symptom: Publishing spilled to disk once a task had a large share of the messages.
Evidence: Each task writes one step, yet sorted all its messages by that constant step first, because Spark orders rows for a partitioned write. With 12.1 million recorded positions in 4 tasks and a 3 GB heap, the stage spilled 268 MB and its largest task held 421 MB.
Fix: Where each step has a partition of its own, the task may keep its files open, and Spark then writes the rows as they come. Should a task have more steps after all, Spark sorts the rest as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 1058 s, shuffle 0.00 -> 0.00 GB, spill 1.41 -> 0.00 GB, read 2.65 -> 2.63 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 5580 -> 5341 s, shuffle 0.00 -> 0.00 GB, spill 8.10 -> 0.00 GB, read 15.94 -> 15.81 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 1107 -> 34 MB; with hot keys, at 1 GB of input CPU 1362 -> 1065 s, shuffle 0.00 -> 0.00 GB, spill 1.56 -> 0.00 GB, read 2.81 -> 2.78 GB, longest task 42 -> 35 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -14,6 +14,8 @@ from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.streaming.runner import session_settings
+
 # A step of more rows than this is split into several files.
 ROWS_PER_FILE = 5_000_000
 
@@ -40,17 +42,17 @@ def stage(rows: DataFrame, folder: str, apart: bool = False) -> None:
     """Write ``rows`` to ``folder``, each value of ``step`` in files of its own; a folder that exists stays as it is.
 
     The folder appears with all its files at once, so an interrupted call leaves none. Rows are
-    shuffled by their step unless each has a partition of its own already (``apart``).
+    shuffled and sorted by their step unless each step has a partition of its own already (``apart``).
     """
     spark = rows.sparkSession
     if exists(spark, folder):
         return
     head, _, name = folder.rpartition("/")
     draft = f"{head}/.{name}-{uuid.uuid4().hex[:12]}"
-    (
-        (rows if apart else rows.repartition("step")).sortWithinPartitions("step")
-        .write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("step").parquet(draft)
-    )
+    placed = rows if apart else rows.repartition("step").sortWithinPartitions("step")
+    # Spark sorts the rows of a task by step before it writes them, unless fewer files than this are open at a time.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "2"} if apart else {}):
+        placed.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("step").parquet(draft)
     if not move(spark, draft, folder) and not exists(spark, folder):
         raise OSError(f"cannot move prepared rows to {folder}")
 

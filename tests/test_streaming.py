@@ -405,3 +405,32 @@ def test_replay_to_stores_reads_the_recording_twice(spark, scratch):
     assert read.value == 2 * 5  # for the timetable, and for the messages
     with pytest.raises(ValueError):
         replay.replay_to_stores(spark, recording.drop("t"), f"{scratch}/without")
+
+
+PUBLISH_RUN = """
+import sys
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from roadpulse.streaming.topic import publish
+# A sort that gets more than 100 rows spills them to disk.
+spark = (
+    SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+    .config("spark.shuffle.spill.numElementsForceSpillThreshold", "100")
+    .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", f"file://{sys.argv[1]}")
+    .config("spark.eventLog.compress", "false").config("spark.eventLog.rolling.enabled", "false").getOrCreate()
+)
+values = spark.range(0, 3000, 1, 3).select(F.col("id").cast("string").cast("binary").alias("value"))
+publish(values, sys.argv[2], "t")
+spark.stop()
+"""
+
+
+def test_publishing_spills_nothing(spark, scratch):
+    events, topic = os.path.join(scratch, "events"), os.path.join(scratch, "topic")
+    os.makedirs(events)
+    subprocess.run([sys.executable, "-c", PUBLISH_RUN, events, topic], timeout=300, check=True)
+    with open(os.path.join(events, os.listdir(events)[0])) as log:
+        tasks = [e["Task Metrics"] for e in map(json.loads, log) if e["Event"] == "SparkListenerTaskEnd"]
+    assert tasks and sum(t["Disk Bytes Spilled"] + t["Memory Bytes Spilled"] for t in tasks) == 0
+    rows = spark.read.parquet(topic).orderBy("offset").collect()
+    assert [(r.offset, bytes(r.value)) for r in rows] == [(k, str(k).encode()) for k in range(3000)]
